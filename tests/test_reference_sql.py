@@ -1,0 +1,19 @@
+"""Every catalog job returns the rows its DuckDB reference SQL states."""
+
+import pytest
+
+from tarmac.plans import catalog
+from tarmac.plans.reference_sql import reference_sql
+
+from conftest import assert_same_rows, run_duckdb
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, folder, name):
+    data_dir = request.getfixturevalue(folder)
+    actual = getattr(catalog, name)(spark, data_dir).toPandas()
+    expected = run_duckdb(SQL[name], data_dir)
+    assert_same_rows(actual, expected)
