@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import analyses as A
 from tarmac.operators import summaries as S
-from tarmac.sources import landing
+from tarmac.sources import landing, warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -199,3 +199,9 @@ def raw_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing year file: lines, lines of the wrong width, unparsable fields, headers."""
     return landing.parse_audit(read_table(spark, data_dir, "raw_files"),
                                read_table(spark, data_dir, "raw_lines"))
+
+
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, committed data files and bytes per loaded year of the fact table, and in total."""
+    return warehouse.load_report(flights(spark, data_dir), read_table(spark, data_dir,
+                                                                      "fact_files"))

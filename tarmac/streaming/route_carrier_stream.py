@@ -1,0 +1,68 @@
+"""Keeping the route-and-carrier summary current while flights arrive as a stream.
+
+The running aggregate lives in Spark's checkpointed state store, one entry
+per (origin, dest, carrier, year) group, so state grows with the key space
+and not with the number of flights.  Each micro-batch emits only the groups
+it changed (update mode); they are written to a change log under the batch
+id, overwriting that batch's folder, so a batch replayed after a restart
+leaves the same files.  The current table is the latest change of each group.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tarmac import schema
+from tarmac.operators import summaries as S
+
+KEYS = list(S.ROUTE_CARRIER_STATS.keys)
+
+
+def flight_stream(spark: SparkSession, source_dir: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Fact rows appended as Parquet files to ``source_dir``, read as a stream."""
+    reader = spark.readStream.schema(schema.FACT_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(source_dir)
+
+
+def running_stats(flights: DataFrame) -> DataFrame:
+    """The route_carrier_stats aggregate over a (streaming or static) flight frame."""
+    return S.aggregate(flights, S.ROUTE_CARRIER_STATS)
+
+
+def _write_changes(changes_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+         .repartition(1).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(changes_dir))
+    return write
+
+
+def start_route_carrier_stream(spark: SparkSession, source_dir: str, out_dir: str,
+                               checkpoint: str, available_now: bool = True,
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stateful aggregate; changed groups go to ``{out_dir}/changes``."""
+    stats = running_stats(flight_stream(spark, source_dir, max_files_per_trigger))
+    w = (stats.writeStream.outputMode("update")
+         .option("checkpointLocation", checkpoint)
+         .foreachBatch(_write_changes(f"{out_dir.rstrip('/')}/changes")))
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
+
+
+def current_stats(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The summary as of the last committed batch: each group's latest change.
+
+    Groups are at most a few per batch each, so the per-key pick is a plain
+    aggregate (max_by on the batch id), not a sort.
+    """
+    changes = spark.read.parquet(f"{out_dir.rstrip('/')}/changes")
+    measures = S.ROUTE_CARRIER_STATS.measure_names
+    latest = changes.groupBy(*KEYS).agg(
+        F.max_by(F.struct(*measures), F.col("batch_id")).alias("m"))
+    return latest.select(*KEYS, *[F.col(f"m.{m}").alias(m) for m in measures])
