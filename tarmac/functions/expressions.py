@@ -123,7 +123,7 @@ def fixed_text(x: Column | str, digits: int) -> Column:
     up = (d > 0) | ((d == 0) & (err > 0)) | ((d == 0) & (err == 0) & ~base_even)
     units = (base + F.when(up, F.lit(1.0)).otherwise(F.lit(0.0))).cast("long")
     mag = F.abs(units)
-    negative = (v < 0) | ((v == 0) & (F.lit(1.0) / v < 0))
+    negative = v.cast("string").startswith("-")
     sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
     if digits == 0:
         body = mag.cast("string")

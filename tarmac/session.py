@@ -42,11 +42,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
     return root.rstrip("/")
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        return False
+    return True
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tarmac/{name}-{uuid.uuid4().hex[:12]}"

@@ -5,7 +5,7 @@ import pytest
 from tarmac.plans import catalog
 from tarmac.plans.reference_sql import reference_sql
 
-from conftest import assert_same_rows, run_duckdb
+from support import assert_same_rows, run_duckdb
 
 SQL = reference_sql()
 
