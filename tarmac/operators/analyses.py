@@ -47,45 +47,68 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     return ranked(df.orderBy(*order).limit(_check_n(n)), order)
 
 
-def choose_origin(rows: DataFrame, preferred: str = DEFAULT_AIRPORT) -> DataFrame:
-    """One-row frame: ``preferred`` if it is a non-NULL origin of rows, else the smallest origin."""
+def default_origin(rows: DataFrame, preferred: str = DEFAULT_AIRPORT) -> str | None:
+    """``preferred`` if it is a non-NULL origin of rows, else the smallest origin (None if none).
+
+    One small aggregate over the origin column; the answer is a single value.
+    """
     o = F.col("origin")
-    return (rows.where(o.isNotNull())
-            .agg(F.coalesce(F.max(F.when(o == preferred, o)), F.min(o)).alias("origin"))
-            .where(F.col("origin").isNotNull()))
+    row = (rows.where(o.isNotNull())
+           .agg(F.coalesce(F.max(F.when(o == preferred, o)), F.min(o)).alias("origin"))
+           .first())
+    return None if row is None else row["origin"]
 
 
-def choose_route(rows: DataFrame, origin: str | None = None, dest: str | None = None,
-                 preferred_origin: str = DEFAULT_AIRPORT,
-                 preferred_dest: str = DEFAULT_DEST) -> DataFrame:
-    """One-row frame (origin, dest) picking defaults the way the route view does.
+def default_route(rows: DataFrame, origin: str | None = None, dest: str | None = None,
+                  preferred_origin: str = DEFAULT_AIRPORT,
+                  preferred_dest: str = DEFAULT_DEST) -> tuple[str, str] | None:
+    """The (origin, dest) a route view shows when some of it is not given.
 
     A missing origin defaults to ``preferred_origin`` if it is an origin, else
     the smallest origin; a missing dest to ``preferred_dest`` if it is a
-    destination of that origin, else its smallest destination.
+    destination of that origin, else its smallest destination.  One aggregate
+    per origin (at most one row per airport) answers both questions.
     """
-    spark = rows.sparkSession
+    if origin is not None and dest is not None:
+        return origin, dest
+    o, d = F.col("origin"), F.col("dest")
+    per_origin = (rows.where(o.isNotNull()).groupBy("origin")
+                  .agg(F.max(F.when(d == preferred_dest, d)).alias("preferred"),
+                       F.min(d).alias("smallest")))
     if origin is None:
-        chosen = choose_origin(rows, preferred_origin)
+        pick = per_origin.agg(
+            F.coalesce(F.max(F.when(o == preferred_origin, o)), F.min(o)).alias("origin"))
+        per_origin = per_origin.join(F.broadcast(pick), "origin")
     else:
-        chosen = spark.range(1).select(F.lit(origin).alias("origin"))
-    if dest is not None:
-        return chosen.select("origin", F.lit(dest).alias("dest"))
-    d = F.col("dest")
-    dests = rows.join(F.broadcast(chosen), "origin").where(d.isNotNull())
-    return (dests.groupBy("origin")
-            .agg(F.coalesce(F.max(F.when(d == preferred_dest, d)), F.min(d)).alias("dest")))
+        per_origin = per_origin.where(o == F.lit(origin))
+    row = per_origin.select("origin", F.coalesce("preferred", "smallest").alias("dest")).first()
+    if row is None:
+        return None
+    chosen_dest = dest if dest is not None else row["dest"]
+    return None if chosen_dest is None else (row["origin"], chosen_dest)
+
+
+def _nothing(rows: DataFrame) -> DataFrame:
+    return rows.where(F.lit(False))
 
 
 def _select_origin(rows: DataFrame, airport: str | None,
                    choices: DataFrame | None = None) -> DataFrame:
     """Rows of one origin; ``None`` picks the default among the origins of ``choices``."""
     if airport is None:
-        pick = choose_origin(rows if choices is None else choices)
-        return rows.join(F.broadcast(pick), "origin")
+        airport = default_origin(rows if choices is None else choices)
+        if airport is None:
+            return _nothing(rows)
     return rows.where(F.col("origin") == F.lit(airport))
 
 
+def _select_route(rows: DataFrame, origin: str | None, dest: str | None) -> DataFrame:
+    route = default_route(rows, origin, dest)
+    if route is None:
+        return _nothing(rows)
+    return rows.where((F.col("origin") == F.lit(route[0])) & (F.col("dest") == F.lit(route[1])))
+
+
 # Carriers -------------------------------------------------------------------
 
 CARRIER_RANKING_COLUMNS = ["op_carrier", "carrier", "n_flights", "avg_dep_delay",
@@ -347,7 +370,7 @@ def _risk_ranked(route_carrier_stats: DataFrame, years, origin, dest, min_flight
     check_years(years)
     rows = route_carrier_stats
     if not all_routes:
-        rows = rows.join(F.broadcast(choose_route(rows, origin, dest)), ["origin", "dest"])
+        rows = _select_route(rows, origin, dest)
     m = merge_years(rows, S.ROUTE_CARRIER_STATS, ["origin", "dest", "op_carrier"], years)
     m = m.where(F.col("n_flights") >= F.lit(min_flights))
     m = (m.withColumn("p_delayed", X.ratio("n_delayed", "n_with_delay_data"))
