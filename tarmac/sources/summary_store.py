@@ -8,6 +8,8 @@ untouched.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -49,6 +51,34 @@ def manifest(spark: SparkSession, root: str, names=None) -> DataFrame:
     return out
 
 
+def _persisted_bases(flights: DataFrame) -> dict[str, DataFrame]:
+    return {b: S.base_table(flights, b).persist(StorageLevel.MEMORY_AND_DISK)
+            for b in ("legs", "calendar")}
+
+
+def _rollup(bases: dict[str, DataFrame], name: str) -> DataFrame:
+    base = bases["legs"] if name in S.LEG_SUMMARIES else bases["calendar"]
+    return S.rollup_from_base(base, name)
+
+
+def _write_each(bases: dict[str, DataFrame], write) -> None:
+    """Run one small write job per summary, all submitted at once.
+
+    The jobs are independent and each is small, so submitting them together
+    keeps every executor busy instead of waiting on eight short jobs in turn.
+    The bases are released when all writes are done, whether they succeeded
+    or not; the first failure is raised.
+    """
+    try:
+        with ThreadPoolExecutor(max_workers=len(S.SUMMARIES)) as pool:
+            futures = [pool.submit(write, name, _rollup(bases, name)) for name in S.SUMMARIES]
+            for f in futures:
+                f.result()
+    finally:
+        for b in bases.values():
+            b.unpersist()
+
+
 def compute_all(spark: SparkSession, flights: DataFrame, root: str) -> DataFrame:
     """Compute the eight summaries from the fact table and store each by name.
 
@@ -58,15 +88,8 @@ def compute_all(spark: SparkSession, flights: DataFrame, root: str) -> DataFrame
     are written (recomputable from their short lineage if an executor is lost)
     and released afterwards.  Returns the manifest of the stored summaries.
     """
-    bases = {b: S.base_table(flights, b).persist(StorageLevel.MEMORY_AND_DISK)
-             for b in ("legs", "calendar")}
-    try:
-        for name in S.SUMMARIES:
-            base = bases["legs"] if name in S.LEG_SUMMARIES else bases["calendar"]
-            save_summary(S.rollup_from_base(base, name), root, name)
-    finally:
-        for b in bases.values():
-            b.unpersist()
+    _write_each(_persisted_bases(flights),
+                lambda name, df: save_summary(df, root, name))
     return manifest(spark, root)
 
 
@@ -74,13 +97,15 @@ def refresh_year(spark: SparkSession, flights: DataFrame, root: str, year: int)
     """Recompute one year of every stored summary after that year was reloaded.
 
     Only the ``year=Y`` folder of each summary is rewritten; other years keep
-    their files.  A year with no flights ends up with no rows.  Returns the
-    manifest of the refreshed store.
+    their files.  A year with no flights ends up with no rows.  With a
+    year-partitioned fact table the scan reads only that year's folder.
+    Returns the manifest of the refreshed store.
     """
     year = int(year)
-    rows = flights.where(F.col("year") == year)
-    for name, s in S.SUMMARIES.items():
-        out = S.aggregate(rows, s).drop("year")
-        (out.repartition(1).write.mode("overwrite")
+
+    def write(name: str, df: DataFrame) -> None:
+        (df.drop("year").repartition(1).write.mode("overwrite")
          .parquet(f"{summary_path(root, name)}/year={year}"))
+
+    _write_each(_persisted_bases(flights.where(F.col("year") == year)), write)
     return manifest(spark, root)
