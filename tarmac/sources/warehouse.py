@@ -27,15 +27,18 @@ def read_fact_table(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*schema.FACT_COLUMNS)
 
 
-def storage_listing(spark: SparkSession, root: str) -> DataFrame:
-    """(path, size_bytes, modified_at) of the data files under the fact table's folder.
+def storage_listing(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """(path, size_bytes, modified_at) of the files under a folder, at any depth.
 
     Only file metadata is read, never file contents.  Hidden and ``_``-prefixed
     entries (checksums, ``_temporary`` attempts) are skipped by Spark's listing,
-    which is what the committed-year rule wants anyway.
+    which is what the committed-year rule wants anyway.  ``glob`` keeps only
+    file names matching it.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(root))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(root)
     return files.select(F.col("path"), F.col("length").alias("size_bytes"),
                         F.col("modificationTime").alias("modified_at"))
 
@@ -142,3 +145,31 @@ def load_report(flights: DataFrame, listing: DataFrame) -> DataFrame:
     return (per_year.rollup("year")
             .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
                    for c in ("n_rows", "n_files", "n_bytes")]))
+
+
+LANDING_GLOB = "[0-9][0-9][0-9][0-9].csv"
+
+
+def ingest_new_files(spark: SparkSession, landing_dir: str, root: str) -> list[int]:
+    """Load every ``{yyyy}.csv`` under ``landing_dir`` whose year is not committed in ``root``.
+
+    The landing and storage listings are file metadata only; the CSV files of
+    the new years are then read in one job and written as their own
+    partitions.  Rerunning after a stop loads the uncommitted years again in
+    full; with nothing new, nothing is read or written.
+    """
+    files = landing.year_files(storage_listing(spark, landing_dir, LANDING_GLOB))
+    committed = (committed_years(storage_listing(spark, root)) if _exists(spark, root)
+                 else spark.createDataFrame([], "year int"))
+    todo = files.join(committed, "year", "left_anti").select("path", "year")
+    paths = sorted((r["year"], r["path"]) for r in todo.collect())
+    if paths:
+        write_years(landing.read_csv_files(spark, [p for _, p in paths]), root)
+    return sorted({y for y, _ in paths})
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

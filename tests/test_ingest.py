@@ -192,3 +192,31 @@ def test_parse_audit_counts(spark):
     assert a["n_bad_fields"] == 23 + 1 + 1 + 1
     assert got["in/2018.csv"] == {"path": "in/2018.csv", "year": 2018, "n_lines": 0,
                                   "n_bad_width": 0, "n_bad_fields": 0, "n_header_lines": 0}
+
+
+def test_ingest_new_files_from_a_landing_folder(spark, tmp):
+    land, root = os.path.join(tmp, "land"), os.path.join(tmp, "fact")
+    write_csv(land, "b0/2016.csv", [HEADER, _with(GOOD, fl_date="2016-01-01")])
+    write_csv(land, "b0/manifest.txt", ["not data"])
+    write_csv(land, "b0/_partial/2017.csv.tmp", [HEADER, GOOD])
+    assert warehouse.ingest_new_files(spark, land, root) == [2016]
+    write_csv(land, "b1/2017.csv", [HEADER, GOOD, GOOD])
+    digest = tree_digest(root)
+    assert warehouse.ingest_new_files(spark, land, root) == [2017]
+    assert {k: v for k, v in tree_digest(root).items() if "2016" in k} == digest
+    assert warehouse.ingest_new_files(spark, land, root) == []
+    counts = dict(warehouse.read_fact_table(spark, root).groupBy("year").count().collect())
+    assert counts == {2016: 1, 2017: 2}
+
+
+def test_command_line_jobs(spark, tmp, capsys):
+    from tarmac.plans import jobs
+    land, root, store = (os.path.join(tmp, d) for d in ("land", "fact", "store"))
+    write_csv(land, "b0/2016.csv", [HEADER, _with(GOOD, fl_date="2016-01-01"), GOOD])
+    write_csv(land, "b0/2017.csv", [HEADER, GOOD])
+    assert jobs.main(["ingest-new", "--landing", land, "--warehouse", root]) == 0
+    assert jobs.main(["report", "--warehouse", root]) == 0
+    assert jobs.main(["summaries", "--warehouse", root, "--store", store]) == 0
+    assert jobs.main(["refresh", "--warehouse", root, "--store", store, "--year", "2017"]) == 0
+    out = capsys.readouterr().out
+    assert "loaded years: [2016, 2017]" in out and "route_carrier_stats" in out
