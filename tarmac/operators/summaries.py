@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from tarmac import schema
 from tarmac.functions import expressions as X
@@ -126,6 +126,22 @@ class Summary:
     def columns(self) -> list[str]:
         return list(self.keys) + self.measure_names
 
+    @property
+    def schema(self) -> T.StructType:
+        """Column types of the stored summary, in column order."""
+        fields = [T.StructField(k, KEY_TYPES[k], True) for k in self.keys]
+        for m in self.measures:
+            t = T.DoubleType() if m.kind in ("mean", "total") else T.LongType()
+            fields.append(T.StructField(m.name, t, True))
+        return T.StructType(fields)
+
+
+KEY_TYPES = {
+    "year": T.IntegerType(), "month": T.IntegerType(), "day_of_week": T.IntegerType(),
+    "op_carrier": T.StringType(), "origin": T.StringType(), "dest": T.StringType(),
+    "cancellation_code": T.StringType(), "distance_bucket": T.StringType(),
+}
+
 
 # Keys computed from fact columns rather than read directly.
 DERIVED_KEYS = ("month", "day_of_week", "distance_bucket")

@@ -29,8 +29,8 @@ def save_summary(df: DataFrame, root: str, name: str) -> None:
 def load_summary(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored summary by name, with its columns in declared order and types."""
     s = S.SUMMARIES[name]
-    df = spark.read.parquet(summary_path(root, name))
-    return df.withColumn("year", F.col("year").cast("int")).select(*s.columns)
+    df = spark.read.schema(s.schema).parquet(summary_path(root, name))
+    return df.select(*s.columns)
 
 
 def manifest(spark: SparkSession, root: str, names=None) -> DataFrame:
