@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_sql() -> dict[str, str]:
     """Query name to DuckDB SQL text."""
     folder = resources.files("tarmac.plans") / "sql"
     return {p.name[:-4]: p.read_text() for p in sorted(folder.iterdir(), key=lambda p: p.name)

@@ -1,18 +1,18 @@
-"""Every catalog job returns the rows its DuckDB reference SQL states."""
+"""Every catalog job returns the rows its DuckDB SQL states."""
 
 import pytest
 
 from tarmac.plans import catalog
-from tarmac.plans.reference_sql import reference_sql
+from tarmac.plans.duckdb_sql import duckdb_sql
 
 from support import assert_same_rows, run_duckdb
 
-SQL = reference_sql()
+SQL = duckdb_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, name):
+def test_matches_duckdb_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     actual = getattr(catalog, name)(spark, data_dir).toPandas()
     expected = run_duckdb(SQL[name], data_dir)
