@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tarmac import schema
+from tarmac.session import path_exists
 from tarmac.sources import landing
 
 # A committed data file: directly inside a year=YYYY folder, named part-*.
@@ -159,17 +160,10 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, root: str) -> list[i
     full; with nothing new, nothing is read or written.
     """
     files = landing.year_files(storage_listing(spark, landing_dir, LANDING_GLOB))
-    committed = (committed_years(storage_listing(spark, root)) if _exists(spark, root)
+    committed = (committed_years(storage_listing(spark, root)) if path_exists(spark, root)
                  else spark.createDataFrame([], "year int"))
     todo = files.join(committed, "year", "left_anti").select("path", "year")
     paths = sorted((r["year"], r["path"]) for r in todo.collect())
     if paths:
         write_years(landing.read_csv_files(spark, [p for _, p in paths]), root)
     return sorted({y for y, _ in paths})
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))

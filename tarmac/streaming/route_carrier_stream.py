@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac import schema
 from tarmac.operators import summaries as S
+from tarmac.session import path_exists
 
 KEYS = list(S.ROUTE_CARRIER_STATS.keys)
 
@@ -55,14 +56,55 @@ def start_route_carrier_stream(spark: SparkSession, source_dir: str, out_dir: st
     return w.start()
 
 
+def _changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    measures = S.ROUTE_CARRIER_STATS.schema
+    schema = measures.add("batch_id", "long")
+    return spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/changes")
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """Batch id up to which the newest snapshot is complete (None when there is none)."""
+    path = f"{out_dir.rstrip('/')}/snapshots"
+    if not path_exists(spark, path):
+        return None
+    schema = S.ROUTE_CARRIER_STATS.schema.add("upto", "long")
+    row = spark.read.schema(schema).parquet(path).select(F.max("upto")).first()
+    return None if row is None else row[0]
+
+
 def current_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     """The summary as of the last committed batch: each group's latest change.
 
-    Groups are at most a few per batch each, so the per-key pick is a plain
+    Reads the newest snapshot and only the change folders after it (a
+    partition filter on batch_id), then keeps each group's latest row with an
     aggregate (max_by on the batch id), not a sort.
     """
-    changes = spark.read.parquet(f"{out_dir.rstrip('/')}/changes")
     measures = S.ROUTE_CARRIER_STATS.measure_names
+    changes = _changes(spark, out_dir)
+    upto = _latest_snapshot(spark, out_dir)
+    if upto is not None:
+        snap = (spark.read.schema(S.ROUTE_CARRIER_STATS.schema.add("upto", "long"))
+                .parquet(f"{out_dir.rstrip('/')}/snapshots")
+                .where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id"))
+        changes = snap.unionByName(changes.where(F.col("batch_id") > upto))
     latest = changes.groupBy(*KEYS).agg(
         F.max_by(F.struct(*measures), F.col("batch_id")).alias("m"))
     return latest.select(*KEYS, *[F.col(f"m.{m}").alias(m) for m in measures])
+
+
+def compact(spark: SparkSession, out_dir: str) -> int | None:
+    """Write the current summary as a snapshot up to the newest committed batch.
+
+    Later reads start from the snapshot and skip older change folders, so the
+    cost of a read follows the key space, not the age of the stream.  The
+    snapshot folder is named by its batch id and overwritten on a rerun, so
+    compacting twice is harmless.  Returns that batch id (None if no batch yet).
+    """
+    row = _changes(spark, out_dir).select(F.max("batch_id")).first()
+    upto = None if row is None else row[0]
+    if upto is None:
+        return None
+    state = current_stats(spark, out_dir)
+    (state.repartition(1).write.mode("overwrite")
+     .parquet(f"{out_dir.rstrip('/')}/snapshots/upto={int(upto)}"))
+    return int(upto)

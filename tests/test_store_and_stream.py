@@ -86,15 +86,20 @@ def test_route_carrier_stream_survives_restarts(spark, flights):
     base = tempfile.mkdtemp(prefix="tarmac-stream-")
     src, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
     waves = flights.randomSplit([0.3, 0.3, 0.4], seed=11)
-    for wave in waves:
+    for i, wave in enumerate(waves):
         wave.repartition(3).write.mode("append").parquet(src)
         q = route_carrier_stream.start_route_carrier_stream(spark, src, out, ckpt,
                                                             max_files_per_trigger=2)
         q.awaitTermination()
+        if i == 1:
+            assert route_carrier_stream.compact(spark, out) is not None
     # A run with nothing new changes nothing.
     route_carrier_stream.start_route_carrier_stream(spark, src, out, ckpt).awaitTermination()
     got = route_carrier_stream.current_stats(spark, out).toPandas()
     assert_same_rows(got, S.summarize(flights, "route_carrier_stats").toPandas())
+    route_carrier_stream.compact(spark, out)
+    again = route_carrier_stream.current_stats(spark, out).toPandas()
+    assert_same_rows(again, S.summarize(flights, "route_carrier_stats").toPandas())
 
 
 def test_landing_stream_reads_each_year_file_once(spark, sf001):
