@@ -72,20 +72,23 @@ def parse_audit(raw_files: DataFrame, raw_lines: DataFrame) -> DataFrame:
     n_lines counts lines after the first; n_bad_width those without exactly
     27 commas; n_bad_fields the non-empty fields among the first 27 that the
     typed parser rejects (string fields never count); n_header_lines the lines
-    equal to the file's first line.  Per-file counts are partial aggregates, so
-    a very large file does not land in one task; header lines are matched on
-    (path, line), which spreads even one file's lines over many tasks.
+    equal to the file's first line.  Each line meets its file's first line
+    through a join with one row per file (broadcast by adaptive execution when
+    small; otherwise a shuffle join whose skewed partitions are split), and all
+    four counts come from one aggregate, partial on the map side, so a very
+    large file does not land in one task.  Each line is split and parsed once.
     """
     files = year_files(raw_files).select("path", "year")
-    lines = data_lines(raw_lines).select("path", "line")
-    tokens = F.split(F.col("line"), ",", -1)
-    parsed = parse_line("line")
+    headers = raw_lines.where(F.col("line_no") == 1).select("path", F.col("line").alias("header"))
+    lines = (data_lines(raw_lines).select("path", "line").join(headers, "path", "left")
+             .select("path", "line", "header", F.split("line", ",", -1).alias("tokens"),
+                     parse_line("line").alias("parsed")))
     bad = []
     for i, (name, dtype) in enumerate(schema.CSV_FIELDS[:27]):
         if dtype.simpleString() == "string":
             continue
-        tok = F.try_element_at(tokens, F.lit(i + 1))
-        bad.append(F.when((tok != "") & parsed.getField(name).isNull(), 1).otherwise(0))
+        tok = F.try_element_at(F.col("tokens"), F.lit(i + 1))
+        bad.append(F.when((tok != "") & F.col(f"parsed.{name}").isNull(), 1).otherwise(0))
     n_bad = bad[0]
     for b in bad[1:]:
         n_bad = n_bad + b
@@ -93,15 +96,11 @@ def parse_audit(raw_files: DataFrame, raw_lines: DataFrame) -> DataFrame:
     per_file = lines.groupBy("path").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(commas != 27).alias("n_bad_width"),
-        F.sum(n_bad).cast("long").alias("n_bad_fields"))
-    headers = raw_lines.where(F.col("line_no") == 1).select("path", "line")
-    n_headers = (lines.join(headers, ["path", "line"])
-                 .groupBy("path").agg(F.count(F.lit(1)).alias("n_header_lines")))
-    out = files.join(per_file, "path", "left").join(n_headers, "path", "left")
+        F.sum(n_bad).cast("long").alias("n_bad_fields"),
+        F.count_if(F.col("line") == F.col("header")).alias("n_header_lines"))
+    out = files.join(per_file, "path", "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "path", "year",
-        F.coalesce("n_lines", zero).alias("n_lines"),
-        F.coalesce("n_bad_width", zero).alias("n_bad_width"),
-        F.coalesce("n_bad_fields", zero).alias("n_bad_fields"),
-        F.coalesce("n_header_lines", zero).alias("n_header_lines"))
+        *[F.coalesce(c, zero).alias(c)
+          for c in ("n_lines", "n_bad_width", "n_bad_fields", "n_header_lines")])
