@@ -21,9 +21,9 @@ def summary_path(root: str, name: str) -> str:
 
 
 def save_summary(df: DataFrame, root: str, name: str) -> None:
-    """Store a summary under its name, replacing any earlier copy."""
-    (df.repartition(1).write.mode("overwrite").partitionBy("year")
-     .parquet(summary_path(root, name)))
+    """Store a summary under its name, replacing any earlier copy (every year of it)."""
+    (df.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year").parquet(summary_path(root, name)))
 
 
 def load_summary(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -72,6 +72,16 @@ def test_store_reload_and_year_refresh(spark, flights):
     assert set(folder_digest(root)) >= {k for k in after_first if "year=2015" not in k}
 
 
+def test_compute_all_replaces_every_year_of_an_earlier_store(spark, flights):
+    root = tempfile.mkdtemp(prefix="tarmac-store-")
+    summary_store.compute_all(spark, flights, root)
+    summary_store.compute_all(spark, flights.where(F.col("year") >= 2012), root)
+    for name in S.SUMMARIES:
+        years = {r[0] for r in summary_store.load_summary(spark, root, name)
+                 .select("year").distinct().collect()}
+        assert years and min(years) >= 2012
+
+
 def test_refresh_of_a_year_without_flights_empties_it(spark, flights):
     root = tempfile.mkdtemp(prefix="tarmac-store-")
     summary_store.compute_all(spark, flights, root)
