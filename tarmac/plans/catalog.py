@@ -6,6 +6,10 @@ DataFrame with its documented columns, using the default parameters of the
 analysis it runs; call the operator functions directly for other parameters.
 The summaries are computed from the fact table inside the same plan, so each
 job scans only the columns it uses, with the year filter pushed to the scan.
+
+Defaults: years 2009-2018; the default airport is JFK when it is an origin,
+else the smallest origin code; the default route runs from that airport to LAX
+when LAX is served from it, else to its smallest destination.
 """
 
 from __future__ import annotations
@@ -74,122 +78,152 @@ def route_carrier_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # Analyses ---------------------------------------------------------------------
 
 def carrier_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers with 50,000+ flights in 2009-2018, worst mean arrival delay first."""
     return A.carrier_ranking(carrier_delays(spark, data_dir))
 
 
 def carrier_delayed_share_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same carriers, highest share of flights 15+ minutes late first."""
     return A.carrier_ranking(carrier_delays(spark, data_dir), by="pct_delayed")
 
 
 def carrier_delay_ranking_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier ranking by mean arrival delay with true means over the flights."""
     return A.carrier_ranking_exact(flights(spark, data_dir))
 
 
 def carrier_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly mean arrival delay of AA, DL, UA and WN, one row per carrier and year."""
     return A.carrier_trend(carrier_delays(spark, data_dir))
 
 
 def cancellation_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of flights cancelled per calendar month over 2009-2018."""
     return A.cancellations_by_month(cancellations_time(spark, data_dir))
 
 
 def cancellation_rate_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of flights cancelled per weekday, ranked Monday to Sunday."""
     return A.cancellations_by_weekday(cancellations_time(spark, data_dir))
 
 
 def cancellation_cause_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each cancellation cause among coded cancellations."""
     return A.cancellation_mix(cancellation_causes(spark, data_dir))
 
 
 def longest_taxi_out_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 15 origins with 20,000+ departures by mean taxi-out time."""
     return A.worst_taxi_out(airport_taxi_out(spark, data_dir))
 
 
 def longest_taxi_out_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 15 origins by true mean taxi-out time."""
     return A.worst_taxi_out_exact(flights(spark, data_dir))
 
 
 def airport_delay_cause_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay minutes by cause at the default airport, with each cause's share."""
     return A.delay_cause_mix(airport_delay_causes(spark, data_dir))
 
 
 def airport_delay_cause_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly delay minutes by cause at the default airport."""
     return A.delay_cause_trend(airport_delay_causes(spark, data_dir))
 
 
 def delay_cause_mix_all_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay minutes by cause and their shares for every origin at once."""
     return A.delay_cause_mix(airport_delay_causes(spark, data_dir), all_airports=True)
 
 
 def delay_cause_trend_all_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly delay minutes by cause for every origin at once."""
     return A.delay_cause_trend(airport_delay_causes(spark, data_dir), all_airports=True)
 
 
 def haul_mix_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and mean delay per carrier and distance band, for big carriers."""
     return A.haul_mix(distance_carriers(spark, data_dir))
 
 
 def haul_mix_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier and distance band with true means, for big carriers."""
     return A.haul_mix_exact(flights(spark, data_dir))
 
 
 def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 directed routes with most flights, with punctuality and distance."""
     return A.busiest_routes(routes(spark, data_dir))
 
 
 def busiest_routes_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 busiest directed routes with true means."""
     return A.busiest_routes_exact(flights(spark, data_dir))
 
 
 def busiest_routes_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each origin's 20 busiest routes, ranked within the origin."""
     return A.busiest_routes_per_origin(routes(spark, data_dir))
 
 
 def route_carrier_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers on the default route ranked by risk score, lowest first."""
     return A.route_risk(route_carrier_stats(spark, data_dir))
 
 
 def route_carrier_risk_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier risk ranking for every directed route at once."""
     return A.route_risk(route_carrier_stats(spark, data_dir), all_routes=True)
 
 
 def route_carrier_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest-risk carrier on the default route with its summary line."""
     return A.recommend(route_carrier_stats(spark, data_dir))
 
 
 def recommendations_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommended carrier and summary line for every qualifying route."""
     return A.recommend(route_carrier_stats(spark, data_dir), all_routes=True)
 
 
 def route_risk_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default route's risk table as displayed: percentages, rounded."""
     return A.route_risk_display(route_carrier_stats(spark, data_dir))
 
 
 def carrier_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every carrier code in code order with its label."""
     return A.carrier_codes(flights(spark, data_dir))
 
 
 def carrier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every carrier code with its label and whether it is a known carrier."""
     return A.carrier_labels(flights(spark, data_dir))
 
 
 def origin_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every origin airport code in code order."""
     return A.origin_codes(flights(spark, data_dir))
 
 
 def destinations_from_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destinations served from the default origin, in code order."""
     return A.destinations(flights(spark, data_dir))
 
 
 def delay_threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: flights delayed, not delayed, and without arrival data."""
     return A.delay_threshold_counts(flights(spark, data_dir))
 
 
 def distance_band_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distance value with its band and flight count."""
     return A.distance_band_values(flights(spark, data_dir))
 
 
 def flight_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flight date: month and weekday numbers and names, and flights."""
     return A.flight_calendar(flights(spark, data_dir))
 
 

@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--warehouse", required=True)
     a.add_argument("--checkpoint", required=True)
     a.add_argument("--every", default=None, help="keep running, polling at this interval")
+    a.add_argument("--max-files", type=int, default=None,
+                   help="files per micro-batch, to bound a batch when a backlog arrives")
     args = p.parse_args(argv)
 
     spark = build_session(f"tarmac-{args.job}")
@@ -63,7 +65,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "stream-landing":
         q = landing_stream.start_landing_stream(
             spark, args.landing, args.warehouse, args.checkpoint,
-            available_now=args.every is None, processing_time=args.every)
+            available_now=args.every is None, processing_time=args.every,
+            max_files_per_trigger=args.max_files)
         q.awaitTermination()
     return 0
 
