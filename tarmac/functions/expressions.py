@@ -109,6 +109,8 @@ def fixed_text(x: Column | str, digits: int) -> Column:
     x * 10^d is split into its rounded value and exact error (Dekker's
     two-product), which tells on which side of a half the exact value lies.
     NULL and NaN give "nan"; negative values keep their sign, even at zero.
+    Values with x * 10^d from 2^50 up, far beyond any delay or percentage, fall
+    back to Java's formatting, where the split no longer decides halves exactly.
     """
     v = col_(x)
     scale = float(10 ** digits)
@@ -135,6 +137,7 @@ def fixed_text(x: Column | str, digits: int) -> Column:
     return (F.when(v.isNull() | F.isnan(v), F.lit("nan"))
             .when(v == F.lit(float("inf")), F.lit("inf"))
             .when(v == F.lit(float("-inf")), F.lit("-inf"))
+            .when(F.abs(y) >= F.lit(float(2 ** 50)), F.format_string(f"%.{digits}f", v))
             .otherwise(text))
 
 

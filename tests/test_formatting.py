@@ -51,3 +51,10 @@ def test_round_display_is_half_even_in_doubles(spark):
     assert got[2] == 0.0 and math.copysign(1.0, got[2]) == 1.0
     assert got[3] is None
     assert df.select(round_display(F.col("x"), 0)).collect()[4][0] == 2.0
+
+
+def test_fixed_text_huge_values_do_not_overflow(spark):
+    df = spark.createDataFrame([(1e20,), (-3e300,), (123456789012.25,)], "x double")
+    got = [r[0] for r in df.select(fixed_text("x", 1)).collect()]
+    assert got[0].startswith("100000000000000000000") and got[1].startswith("-3")
+    assert got[2] == f"{123456789012.25:.1f}"
