@@ -363,6 +363,17 @@ RISK_COLUMNS = ["op_carrier", "carrier", "n_flights", "p_delayed", "p_cancelled"
                 "avg_arr_delay", "risk_score"]
 
 
+def _score_and_rank(m: DataFrame, min_flights, w_delay, w_cancel, w_avg) -> DataFrame:
+    m = m.where(F.col("n_flights") >= F.lit(min_flights))
+    m = (m.withColumn("p_delayed", X.ratio("n_delayed", "n_with_delay_data"))
+         .withColumn("p_cancelled", X.ratio("n_cancelled", "n_flights"))
+         .withColumn("risk_score", X.risk_score("p_delayed", "p_cancelled", "avg_arr_delay",
+                                                w_delay, w_cancel, w_avg))
+         .withColumn("carrier", X.carrier_label()))
+    order = [F.col("risk_score").asc_nulls_last(), F.col("op_carrier").asc()]
+    return ranked(m, order, partition=["origin", "dest"])
+
+
 def _risk_ranked(route_carrier_stats: DataFrame, years, origin, dest, min_flights,
                  w_delay, w_cancel, w_avg, all_routes) -> DataFrame:
     _check_non_negative(min_flights=min_flights, w_delay=w_delay, w_cancel=w_cancel,
@@ -372,14 +383,23 @@ def _risk_ranked(route_carrier_stats: DataFrame, years, origin, dest, min_flight
     if not all_routes:
         rows = _select_route(rows, origin, dest)
     m = merge_years(rows, S.ROUTE_CARRIER_STATS, ["origin", "dest", "op_carrier"], years)
-    m = m.where(F.col("n_flights") >= F.lit(min_flights))
-    m = (m.withColumn("p_delayed", X.ratio("n_delayed", "n_with_delay_data"))
-         .withColumn("p_cancelled", X.ratio("n_cancelled", "n_flights"))
-         .withColumn("risk_score", X.risk_score("p_delayed", "p_cancelled", "avg_arr_delay",
-                                                w_delay, w_cancel, w_avg))
-         .withColumn("carrier", X.carrier_label()))
-    order = [F.col("risk_score").asc_nulls_last(), F.col("op_carrier").asc()]
-    return ranked(m, order, partition=["origin", "dest"])
+    return _score_and_rank(m, min_flights, w_delay, w_cancel, w_avg)
+
+
+def route_risk_exact(flights: DataFrame, years=schema.DEFAULT_YEARS, min_flights: int = 50,
+                     w_delay: float = 1.0, w_cancel: float = 2.0,
+                     w_avg: float = 0.5) -> DataFrame:
+    """Carrier risk ranking of every route, with the true mean arrival delay of its flights.
+
+    Counts and rates are those of route_risk; only the mean delay differs, being
+    the mean over all the carrier's flights on the route with an arrival delay
+    rather than a weighted mean of yearly means.
+    """
+    _check_non_negative(min_flights=min_flights, w_delay=w_delay, w_cancel=w_cancel,
+                        w_avg=w_avg)
+    m = _exact(flights, S.ROUTE_CARRIER_STATS, ["origin", "dest", "op_carrier"], years)
+    out = _score_and_rank(m, min_flights, w_delay, w_cancel, w_avg)
+    return out.select("origin", "dest", *RISK_COLUMNS, "rank")
 
 
 def route_risk(route_carrier_stats: DataFrame, years=schema.DEFAULT_YEARS,

@@ -177,6 +177,11 @@ def route_carrier_risk_all_routes(spark: SparkSession, data_dir: str) -> DataFra
     return A.route_risk(route_carrier_stats(spark, data_dir), all_routes=True)
 
 
+def route_carrier_risk_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier risk ranking for every route, scored with the true mean arrival delay."""
+    return A.route_risk_exact(flights(spark, data_dir))
+
+
 def route_carrier_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest-risk carrier on the default route with its summary line."""
     return A.recommend(route_carrier_stats(spark, data_dir))
