@@ -126,10 +126,11 @@ def _carrier_ranking_from_merged(merged: DataFrame, min_flights: int, by: str) -
 
 
 def carrier_ranking(carrier_delays: DataFrame, years=schema.DEFAULT_YEARS,
-                    min_flights: int = 50_000, by: str = "avg_arr_delay") -> DataFrame:
+                    min_flights: int = 50_000, by: str = "avg_arr_delay",
+                    weighting: str = "weighted") -> DataFrame:
     """Carriers merged over the years, worst first by mean delay (or by delayed share)."""
     _check_non_negative(min_flights=min_flights)
-    merged = merge_years(carrier_delays, S.CARRIER_DELAYS, ["op_carrier"], years)
+    merged = merge_years(carrier_delays, S.CARRIER_DELAYS, ["op_carrier"], years, weighting)
     return _carrier_ranking_from_merged(merged, min_flights, by)
 
 
@@ -212,10 +213,11 @@ def _taxi_order() -> list[Column]:
 
 
 def worst_taxi_out(airport_taxi_out: DataFrame, years=schema.DEFAULT_YEARS,
-                   min_flights: int = 20_000, n: int = 15) -> DataFrame:
+                   min_flights: int = 20_000, n: int = 15,
+                   weighting: str = "weighted") -> DataFrame:
     """Top n airports by taxi-out time, merged (flight-weighted) over the years."""
     _check_non_negative(min_flights=min_flights)
-    m = merge_years(airport_taxi_out, S.AIRPORT_TAXI_OUT, ["origin"], years)
+    m = merge_years(airport_taxi_out, S.AIRPORT_TAXI_OUT, ["origin"], years, weighting)
     m = m.where(F.col("n_flights") >= F.lit(min_flights))
     return top_n(m, _taxi_order(), n).select(*TAXI_COLUMNS)
 
@@ -276,11 +278,11 @@ def _haul_from_merged(m: DataFrame, min_flights: int) -> DataFrame:
 
 
 def haul_mix(distance_carriers: DataFrame, years=schema.DEFAULT_YEARS,
-             min_flights: int = 50_000) -> DataFrame:
+             min_flights: int = 50_000, weighting: str = "weighted") -> DataFrame:
     """Per carrier and distance band, for carriers with enough flights over all bands."""
     _check_non_negative(min_flights=min_flights)
     m = merge_years(distance_carriers, S.DISTANCE_CARRIERS, ["op_carrier", "distance_bucket"],
-                    years)
+                    years, weighting)
     return _haul_from_merged(m, min_flights)
 
 
@@ -319,10 +321,10 @@ def _filter_origin_text(df: DataFrame, origin: str | None) -> DataFrame:
 
 
 def busiest_routes(routes: DataFrame, years=schema.DEFAULT_YEARS, origin: str | None = "",
-                   n: int = 20) -> DataFrame:
+                   n: int = 20, weighting: str = "weighted") -> DataFrame:
     """Top n directed routes by flights, optionally from one origin, merged over the years."""
     rows = _filter_origin_text(routes, origin)
-    m = merge_years(rows, S.ROUTES, ["origin", "dest"], years)
+    m = merge_years(rows, S.ROUTES, ["origin", "dest"], years, weighting)
     return _busiest(m, n)
 
 
@@ -335,10 +337,10 @@ def busiest_routes_exact(flights: DataFrame, years=schema.DEFAULT_YEARS,
 
 
 def busiest_routes_per_origin(routes: DataFrame, years=schema.DEFAULT_YEARS,
-                              n: int = 20) -> DataFrame:
+                              n: int = 20, weighting: str = "weighted") -> DataFrame:
     """For every origin, its n busiest routes (ties by dest), ranked within the origin."""
     n = _check_n(n)
-    m = _route_measures(merge_years(routes, S.ROUTES, ["origin", "dest"], years))
+    m = _route_measures(merge_years(routes, S.ROUTES, ["origin", "dest"], years, weighting))
     out = ranked(m, [F.col("n_flights").desc(), F.col("dest").asc()], partition=["origin"])
     return out.where(F.col("rank") <= n).select(*ROUTE_COLUMNS)
 
@@ -375,14 +377,15 @@ def _score_and_rank(m: DataFrame, min_flights, w_delay, w_cancel, w_avg) -> Data
 
 
 def _risk_ranked(route_carrier_stats: DataFrame, years, origin, dest, min_flights,
-                 w_delay, w_cancel, w_avg, all_routes) -> DataFrame:
+                 w_delay, w_cancel, w_avg, all_routes, weighting="weighted") -> DataFrame:
     _check_non_negative(min_flights=min_flights, w_delay=w_delay, w_cancel=w_cancel,
                         w_avg=w_avg)
     check_years(years)
     rows = route_carrier_stats
     if not all_routes:
         rows = _select_route(rows, origin, dest)
-    m = merge_years(rows, S.ROUTE_CARRIER_STATS, ["origin", "dest", "op_carrier"], years)
+    m = merge_years(rows, S.ROUTE_CARRIER_STATS, ["origin", "dest", "op_carrier"], years,
+                    weighting)
     return _score_and_rank(m, min_flights, w_delay, w_cancel, w_avg)
 
 
@@ -405,14 +408,14 @@ def route_risk_exact(flights: DataFrame, years=schema.DEFAULT_YEARS, min_flights
 def route_risk(route_carrier_stats: DataFrame, years=schema.DEFAULT_YEARS,
                origin: str | None = None, dest: str | None = None, min_flights: int = 50,
                w_delay: float = 1.0, w_cancel: float = 2.0, w_avg: float = 0.5,
-               all_routes: bool = False) -> DataFrame:
+               all_routes: bool = False, weighting: str = "weighted") -> DataFrame:
     """Carriers on a directed route ranked by risk score, lowest first.
 
     ``all_routes=True`` ranks every route at once (rank restarts per route);
     otherwise one route is chosen, with JFK -> LAX style defaults.
     """
     out = _risk_ranked(route_carrier_stats, years, origin, dest, min_flights, w_delay,
-                       w_cancel, w_avg, all_routes)
+                       w_cancel, w_avg, all_routes, weighting)
     cols = (["origin", "dest"] if all_routes else []) + RISK_COLUMNS + ["rank"]
     return out.select(*cols)
 
@@ -432,13 +435,13 @@ def recommendation_text(years, origin="origin", dest="dest") -> Column:
 def recommend(route_carrier_stats: DataFrame, years=schema.DEFAULT_YEARS,
               origin: str | None = None, dest: str | None = None, min_flights: int = 50,
               w_delay: float = 1.0, w_cancel: float = 2.0, w_avg: float = 0.5,
-              all_routes: bool = False) -> DataFrame:
+              all_routes: bool = False, weighting: str = "weighted") -> DataFrame:
     """The rank-1 carrier of route_risk with its summary line; no row when none qualifies.
 
     A carrier whose score is NULL is still returned when it is the only one.
     """
     ranked_rows = _risk_ranked(route_carrier_stats, years, origin, dest, min_flights,
-                               w_delay, w_cancel, w_avg, all_routes)
+                               w_delay, w_cancel, w_avg, all_routes, weighting)
     best = ranked_rows.where(F.col("rank") == 1).withColumn("text", recommendation_text(years))
     cols = (["origin", "dest"] if all_routes else []) + RISK_COLUMNS + ["text"]
     return best.select(*cols)
@@ -447,10 +450,10 @@ def recommend(route_carrier_stats: DataFrame, years=schema.DEFAULT_YEARS,
 def route_risk_display(route_carrier_stats: DataFrame, years=schema.DEFAULT_YEARS,
                        origin: str | None = None, dest: str | None = None,
                        min_flights: int = 50, w_delay: float = 1.0, w_cancel: float = 2.0,
-                       w_avg: float = 0.5) -> DataFrame:
+                       w_avg: float = 0.5, weighting: str = "weighted") -> DataFrame:
     """The route's risk table as shown: percentages and rounded values, ranked unrounded."""
     r = route_risk(route_carrier_stats, years, origin, dest, min_flights, w_delay, w_cancel,
-                   w_avg)
+                   w_avg, weighting=weighting)
     return r.select(
         "carrier", "n_flights",
         X.round_display(F.lit(100.0) * F.col("p_delayed"), 1).alias("pct_delayed"),

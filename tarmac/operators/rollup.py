@@ -39,19 +39,31 @@ def weighted_mean(avg_col: str, weight_col: str) -> Column:
 
 
 def merge_years(summary_rows: DataFrame, summary: Summary, keys: Sequence[str],
-                years: Sequence[int] = schema.DEFAULT_YEARS) -> DataFrame:
+                years: Sequence[int] = schema.DEFAULT_YEARS,
+                weighting: str = "weighted") -> DataFrame:
     """Regroup per-year summary rows of a year range by ``keys`` (NULL keys dropped).
 
-    Counts (n_*) and totals (sum_*) are summed with NULL as 0; means (avg_*) are
-    weighted means of the yearly means by the summary's weight column.
+    Counts (n_*) and totals (sum_*) are summed with NULL as 0.  Means (avg_*)
+    are, with ``weighting="weighted"``, weighted means of the yearly means by
+    the summary's weight column; with ``weighting="exact"``, true means from the
+    sums and non-NULL counts kept by ``summarize(..., with_state=True)``.
     """
+    if weighting not in ("weighted", "exact"):
+        raise ValueError(f"unknown weighting {weighting!r}")
     keys = list(keys)
     rows = in_years(summary_rows, years)
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
+    missing = [c for c in summary.state_columns if c not in rows.columns]
+    if weighting == "exact" and missing:
+        raise ValueError(f"exact merge needs state columns {missing}; "
+                         "summarize with with_state=True")
     aggs = []
     for m in summary.measures:
-        if m.kind == "mean":
+        if m.kind == "mean" and weighting == "exact":
+            aggs.append(F.try_divide(F.sum(f"st_sum_{m.column}"),
+                                     F.sum(f"st_cnt_{m.column}").cast("double")).alias(m.name))
+        elif m.kind == "mean":
             if summary.weight is None:
                 raise ValueError(f"{summary.name} declares no merge weight")
             aggs.append(weighted_mean(m.name, summary.weight).alias(m.name))

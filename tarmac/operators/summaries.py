@@ -127,14 +127,30 @@ class Summary:
         return list(self.keys) + self.measure_names
 
     @property
-    def schema(self) -> T.StructType:
-        """Column types of the stored summary, in column order."""
+    def state_columns(self) -> list[str]:
+        """Sum and non-NULL count behind each mean, kept on request for exact merges."""
+        cols: list[str] = []
+        for m in self.measures:
+            if m.kind == "mean":
+                cols += [f"st_sum_{m.column}", f"st_cnt_{m.column}"]
+        return list(dict.fromkeys(cols))
+
+    def schema_with(self, with_state: bool = False) -> T.StructType:
+        """Column types of the stored summary, in column order (state columns last)."""
         fields = [T.StructField(k, KEY_TYPES[k], True) for k in self.keys]
         for m in self.measures:
             t = T.DoubleType() if m.kind in ("mean", "total") else T.LongType()
             fields.append(T.StructField(m.name, t, True))
+        if with_state:
+            for c in self.state_columns:
+                t = T.DoubleType() if c.startswith("st_sum_") else T.LongType()
+                fields.append(T.StructField(c, t, True))
         return T.StructType(fields)
 
+    @property
+    def schema(self) -> T.StructType:
+        return self.schema_with(False)
+
 
 KEY_TYPES = {
     "year": T.IntegerType(), "month": T.IntegerType(), "day_of_week": T.IntegerType(),
@@ -199,22 +215,34 @@ def _rows_of(flights: DataFrame, summary: Summary) -> DataFrame:
 
 
 def aggregate(flights: DataFrame, summary: Summary, keys=None,
-              threshold: float = schema.DELAY_THRESHOLD_MIN) -> DataFrame:
+              threshold: float = schema.DELAY_THRESHOLD_MIN,
+              with_state: bool = False) -> DataFrame:
     """The summary's measures over fact rows, grouped by ``keys``.
 
     With the default keys this is the stored per-year summary; with keys that
     leave out ``year`` it gives true means over all rows of each group.
+    ``with_state`` also keeps the sum and non-NULL count behind each mean.
     """
     keys = list(summary.keys if keys is None else keys)
     rows = _with_keys(_rows_of(flights, summary), keys)
-    out = rows.groupBy(*keys).agg(*[m.direct(threshold) for m in summary.measures])
-    return out.select(*keys, *summary.measure_names)
+    aggs = [m.direct(threshold) for m in summary.measures]
+    state = summary.state_columns if with_state else []
+    for c in state:
+        col = c.split("_", 2)[2]
+        aggs.append((F.sum(col) if c.startswith("st_sum_") else F.count(col)).alias(c))
+    out = rows.groupBy(*keys).agg(*aggs)
+    return out.select(*keys, *summary.measure_names, *state)
 
 
 def summarize(flights: DataFrame, name: str,
-              threshold: float = schema.DELAY_THRESHOLD_MIN) -> DataFrame:
-    """The stored per-year summary ``name`` computed from the fact table."""
-    return aggregate(flights, SUMMARIES[name], threshold=threshold)
+              threshold: float = schema.DELAY_THRESHOLD_MIN,
+              with_state: bool = False) -> DataFrame:
+    """The stored per-year summary ``name`` computed from the fact table.
+
+    ``with_state`` keeps, next to each mean, its sum and non-NULL count, so
+    that years can later be merged into true means (``weighting="exact"``).
+    """
+    return aggregate(flights, SUMMARIES[name], threshold=threshold, with_state=with_state)
 
 
 # Shared bases: a fine-grained additive state from which several summaries roll
@@ -249,7 +277,7 @@ def base_table(flights: DataFrame, base: str,
     return rows.groupBy(*keys).agg(*[c.alias(k) for k, c in aggs.items()])
 
 
-def rollup_from_base(base: DataFrame, name: str) -> DataFrame:
+def rollup_from_base(base: DataFrame, name: str, with_state: bool = False) -> DataFrame:
     """One summary computed from a shared base table instead of the fact rows."""
     s = SUMMARIES[name]
     if s.cancelled_only:
@@ -260,4 +288,5 @@ def rollup_from_base(base: DataFrame, name: str) -> DataFrame:
     for m in s.measures:
         merges.update(m.merge_states())
     out = base.groupBy(*s.keys).agg(*[c.alias(k) for k, c in merges.items()])
-    return out.select(*s.keys, *[m.finish() for m in s.measures])
+    state = s.state_columns if with_state else []
+    return out.select(*s.keys, *[m.finish() for m in s.measures], *state)

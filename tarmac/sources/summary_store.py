@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tarmac.operators import summaries as S
+from tarmac.session import path_exists
 
 
 def summary_path(root: str, name: str) -> str:
@@ -26,11 +27,25 @@ def save_summary(df: DataFrame, root: str, name: str) -> None:
      .partitionBy("year").parquet(summary_path(root, name)))
 
 
-def load_summary(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored summary by name, with its columns in declared order and types."""
+def load_summary(spark: SparkSession, root: str, name: str,
+                 with_state: bool = False) -> DataFrame:
+    """A stored summary by name, with its columns in declared order and types.
+
+    ``with_state`` also returns the sums and counts behind the means, for
+    exact year merges; the store must have been computed with them.
+    """
     s = S.SUMMARIES[name]
-    df = spark.read.schema(s.schema).parquet(summary_path(root, name))
-    return df.select(*s.columns)
+    schema = s.schema_with(with_state)
+    df = spark.read.schema(schema).parquet(summary_path(root, name))
+    return df.select(*schema.fieldNames())
+
+
+def _stored_with_state(spark: SparkSession, root: str, name: str) -> bool:
+    state = S.SUMMARIES[name].state_columns
+    if not state or not path_exists(spark, summary_path(root, name)):
+        return False
+    stored = spark.read.parquet(summary_path(root, name)).columns
+    return all(c in stored for c in state)
 
 
 def manifest(spark: SparkSession, root: str, names=None) -> DataFrame:
@@ -56,12 +71,12 @@ def _persisted_bases(flights: DataFrame) -> dict[str, DataFrame]:
             for b in ("legs", "calendar")}
 
 
-def _rollup(bases: dict[str, DataFrame], name: str) -> DataFrame:
+def _rollup(bases: dict[str, DataFrame], name: str, with_state: bool) -> DataFrame:
     base = bases["legs"] if name in S.LEG_SUMMARIES else bases["calendar"]
-    return S.rollup_from_base(base, name)
+    return S.rollup_from_base(base, name, with_state)
 
 
-def _write_each(bases: dict[str, DataFrame], write) -> None:
+def _write_each(bases: dict[str, DataFrame], write, with_state) -> None:
     """Run one small write job per summary, all submitted at once.
 
     The jobs are independent and each is small, so submitting them together
@@ -71,7 +86,8 @@ def _write_each(bases: dict[str, DataFrame], write) -> None:
     """
     try:
         with ThreadPoolExecutor(max_workers=len(S.SUMMARIES)) as pool:
-            futures = [pool.submit(write, name, _rollup(bases, name)) for name in S.SUMMARIES]
+            futures = [pool.submit(write, name, _rollup(bases, name, with_state(name)))
+                       for name in S.SUMMARIES]
             for f in futures:
                 f.result()
     finally:
@@ -79,17 +95,20 @@ def _write_each(bases: dict[str, DataFrame], write) -> None:
             b.unpersist()
 
 
-def compute_all(spark: SparkSession, flights: DataFrame, root: str) -> DataFrame:
+def compute_all(spark: SparkSession, flights: DataFrame, root: str,
+                with_state: bool = False) -> DataFrame:
     """Compute the eight summaries from the fact table and store each by name.
 
     Two scans of the fact table build two shared fine-grained bases of
     additive state; all eight summaries roll up from them, so the fact table
     is never read eight times.  The bases are persisted while the summaries
     are written (recomputable from their short lineage if an executor is lost)
-    and released afterwards.  Returns the manifest of the stored summaries.
+    and released afterwards.  ``with_state`` also stores the sums and counts
+    behind each mean, for exact year merges.  Returns the manifest of the
+    stored summaries.
     """
     _write_each(_persisted_bases(flights),
-                lambda name, df: save_summary(df, root, name))
+                lambda name, df: save_summary(df, root, name), lambda name: with_state)
     return manifest(spark, root)
 
 
@@ -99,13 +118,15 @@ def refresh_year(spark: SparkSession, flights: DataFrame, root: str, year: int)
     Only the ``year=Y`` folder of each summary is rewritten; other years keep
     their files.  A year with no flights ends up with no rows.  With a
     year-partitioned fact table the scan reads only that year's folder.
+    Summaries stored with their mean state get it for the new year too.
     Returns the manifest of the refreshed store.
     """
     year = int(year)
+    stateful = {name: _stored_with_state(spark, root, name) for name in S.SUMMARIES}
 
     def write(name: str, df: DataFrame) -> None:
         (df.drop("year").repartition(1).write.mode("overwrite")
          .parquet(f"{summary_path(root, name)}/year={year}"))
 
-    _write_each(_persisted_bases(flights.where(F.col("year") == year)), write)
+    _write_each(_persisted_bases(flights.where(F.col("year") == year)), write, stateful.get)
     return manifest(spark, root)

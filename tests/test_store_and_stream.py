@@ -127,3 +127,46 @@ def test_landing_stream_reads_each_year_file_once(spark, sf001):
     year_lines = raw_lines.where(F.col("path").rlike(r"(^|/)\d{4}\.csv$") & (F.col("line_no") > 1))
     assert got.count() == year_lines.count()
     assert got.select("year").distinct().count() == 4
+
+
+def test_exact_weighting_from_state_equals_direct_true_means(spark, flights):
+    from tarmac.operators import analyses as A
+    years = (2010, 2013)
+    with_state = S.summarize(flights, "carrier_delays", with_state=True)
+    exact = A.carrier_ranking(with_state, years, min_flights=0, weighting="exact")
+    direct = A.carrier_ranking_exact(flights, years, min_flights=0)
+    assert_same_rows(exact.toPandas(), direct.toPandas())
+    routes = S.summarize(flights, "routes", with_state=True)
+    assert_same_rows(A.busiest_routes(routes, years, n=25, weighting="exact").toPandas(),
+                     A.busiest_routes_exact(flights, years, n=25).toPandas())
+    taxi = S.summarize(flights, "airport_taxi_out", with_state=True)
+    assert_same_rows(A.worst_taxi_out(taxi, years, 0, 9, weighting="exact").toPandas(),
+                     A.worst_taxi_out_exact(flights, years, 0, 9).toPandas())
+    bands = S.summarize(flights, "distance_carriers", with_state=True)
+    assert_same_rows(A.haul_mix(bands, years, 0, weighting="exact").toPandas(),
+                     A.haul_mix_exact(flights, years, 0).toPandas())
+    stats = S.summarize(flights, "route_carrier_stats", with_state=True)
+    assert_same_rows(A.route_risk(stats, years, min_flights=3, all_routes=True,
+                                  weighting="exact").toPandas(),
+                     A.route_risk_exact(flights, years, min_flights=3).toPandas())
+    with pytest.raises(ValueError):
+        A.carrier_ranking(S.summarize(flights, "carrier_delays"), weighting="exact")
+
+
+def test_state_from_shared_base_equals_direct(spark, flights):
+    base = S.base_table(flights, "legs")
+    for name in ("carrier_delays", "routes", "route_carrier_stats"):
+        assert_same_rows(S.rollup_from_base(base, name, with_state=True).toPandas(),
+                         S.summarize(flights, name, with_state=True).toPandas())
+
+
+def test_store_with_state_refreshes_with_state(spark, flights):
+    from tarmac.operators import analyses as A
+    root = tempfile.mkdtemp(prefix="tarmac-store-")
+    summary_store.compute_all(spark, flights.where(F.col("year") != 2013), root, with_state=True)
+    summary_store.refresh_year(spark, flights, root, 2013)
+    stored = summary_store.load_summary(spark, root, "carrier_delays", with_state=True)
+    assert_same_rows(stored.toPandas(),
+                     S.summarize(flights, "carrier_delays", with_state=True).toPandas())
+    assert_same_rows(A.carrier_ranking(stored, min_flights=0, weighting="exact").toPandas(),
+                     A.carrier_ranking_exact(flights, min_flights=0).toPandas())
