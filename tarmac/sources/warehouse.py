@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tarmac import schema
 from tarmac.session import path_exists
@@ -78,15 +78,25 @@ def _landing_years(raw_files: DataFrame) -> DataFrame:
 
 
 def ingest_year(spark: SparkSession, raw_files: DataFrame, raw_lines: DataFrame, year: int,
-                root: str) -> None:
+                root: str) -> int:
     """Load all landing files of one year, replacing that year in the fact table.
 
-    Raises before writing anything when no landing file ``{year}.csv`` exists.
+    The new rows replace the old ones only when the job commits (dynamic
+    partition overwrite), so a job that fails leaves the year as it was.  If
+    the year's files hold no data lines, the year is emptied.  Raises before
+    writing anything when no landing file ``{year}.csv`` exists.  Returns the
+    number of rows loaded, counted while writing.
     """
     year = int(year)
     if landing.year_files(raw_files).where(F.col("year") == year).isEmpty():
         raise ValueError(f"no landing file named {year}.csv")
-    write_one_year(landing.fact_rows(raw_lines, [year]), root, year)
+    rows = landing.fact_rows(raw_lines, [year])
+    seen = Observation(f"ingest_{year}")
+    write_years(rows.observe(seen, F.count(F.lit(1)).alias("rows")), root)
+    loaded = int(seen.get["rows"])
+    if loaded == 0:
+        write_one_year(rows, root, year)
+    return loaded
 
 
 def years_to_load(raw_files: DataFrame, listing: DataFrame) -> list[int]:

@@ -220,3 +220,15 @@ def test_command_line_jobs(spark, tmp, capsys):
     assert jobs.main(["refresh", "--warehouse", root, "--store", store, "--year", "2017"]) == 0
     out = capsys.readouterr().out
     assert "loaded years: [2016, 2017]" in out and "route_carrier_stats" in out
+
+
+def test_ingest_year_of_header_only_files_empties_the_year(spark, tmp):
+    root = os.path.join(tmp, "fact")
+    full = {"in/2017.csv": [HEADER, GOOD, GOOD], "in/2016.csv": [HEADER, GOOD]}
+    raw_files, raw_lines = _raw(spark, full)
+    assert warehouse.ingest_year(spark, raw_files, raw_lines, 2017, root) == 2
+    warehouse.ingest_year(spark, raw_files, raw_lines, 2016, root)
+    empty_files, empty_lines = _raw(spark, {"in/2017.csv": [HEADER]})
+    assert warehouse.ingest_year(spark, empty_files, empty_lines, 2017, root) == 0
+    fact = warehouse.read_fact_table(spark, root)
+    assert dict(fact.groupBy("year").count().collect()) == {2016: 1}
