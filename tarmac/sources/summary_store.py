@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tarmac.operators import summaries as S
 from tarmac.session import path_exists
@@ -115,8 +115,9 @@ def compute_all(spark: SparkSession, flights: DataFrame, root: str,
 def refresh_year(spark: SparkSession, flights: DataFrame, root: str, year: int) -> DataFrame:
     """Recompute one year of every stored summary after that year was reloaded.
 
-    Only the ``year=Y`` folder of each summary is rewritten; other years keep
-    their files.  A year with no flights ends up with no rows.  With a
+    Only the ``year=Y`` folder of each summary is rewritten, and its new files
+    replace the old ones when the job commits; other years keep their files.
+    A year with no flights ends up with no rows.  With a
     year-partitioned fact table the scan reads only that year's folder.
     Summaries stored with their mean state get it for the new year too.
     Returns the manifest of the refreshed store.
@@ -125,8 +126,13 @@ def refresh_year(spark: SparkSession, flights: DataFrame, root: str, year: int)
     stateful = {name: _stored_with_state(spark, root, name) for name in S.SUMMARIES}
 
     def write(name: str, df: DataFrame) -> None:
-        (df.drop("year").repartition(1).write.mode("overwrite")
-         .parquet(f"{summary_path(root, name)}/year={year}"))
+        seen = Observation(f"refresh_{name}_{year}")
+        (df.observe(seen, F.count(F.lit(1)).alias("rows")).repartition(1)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year").parquet(summary_path(root, name)))
+        if seen.get["rows"] == 0:
+            (df.drop("year").write.mode("overwrite")
+             .parquet(f"{summary_path(root, name)}/year={year}"))
 
     _write_each(_persisted_bases(flights.where(F.col("year") == year)), write, stateful.get)
     return manifest(spark, root)
