@@ -164,16 +164,20 @@ LANDING_GLOB = "[0-9][0-9][0-9][0-9].csv"
 def ingest_new_files(spark: SparkSession, landing_dir: str, root: str) -> list[int]:
     """Load every ``{yyyy}.csv`` under ``landing_dir`` whose year is not committed in ``root``.
 
-    The landing and storage listings are file metadata only; the CSV files of
-    the new years are then read in one job and written as their own
-    partitions.  Rerunning after a stop loads the uncommitted years again in
-    full; with nothing new, nothing is read or written.
+    The listings read file metadata only, and only the years to load (at most
+    one entry per calendar year) come back to the driver.  The landing folder
+    is then read with the file-name pattern and a filter on the year taken
+    from each file's name, and the new years are written as their own
+    partitions in one job.  Rerunning after a stop loads the uncommitted years
+    again in full; with nothing new, nothing is read or written.
     """
     files = landing.year_files(storage_listing(spark, landing_dir, LANDING_GLOB))
     committed = (committed_years(storage_listing(spark, root)) if path_exists(spark, root)
                  else spark.createDataFrame([], "year int"))
-    todo = files.join(committed, "year", "left_anti").select("path", "year")
-    paths = sorted((r["year"], r["path"]) for r in todo.collect())
-    if paths:
-        write_years(landing.read_csv_files(spark, [p for _, p in paths]), root)
-    return sorted({y for y, _ in paths})
+    todo = files.select("year").distinct().join(committed, "year", "left_anti")
+    years = sorted(r["year"] for r in todo.collect())
+    if years:
+        rows = landing.read_csv_files(spark, landing_dir, recursiveFileLookup="true",
+                                      pathGlobFilter=LANDING_GLOB)
+        write_years(rows.where(F.col("year").isin(years)), root)
+    return years
