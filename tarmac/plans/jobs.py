@@ -2,6 +2,7 @@
 
     python -m tarmac.plans.jobs ingest-new    --landing L --warehouse W
     python -m tarmac.plans.jobs ingest-files  --warehouse W FILE.csv ...
+    python -m tarmac.plans.jobs audit         --landing L
     python -m tarmac.plans.jobs report        --warehouse W
     python -m tarmac.plans.jobs summaries     --warehouse W --store S
     python -m tarmac.plans.jobs refresh       --warehouse W --store S --year Y
@@ -29,6 +30,8 @@ def main(argv: list[str] | None = None) -> int:
     a = sub.add_parser("ingest-files", help="load these {year}.csv files, replacing their years")
     a.add_argument("--warehouse", required=True)
     a.add_argument("files", nargs="+")
+    a = sub.add_parser("audit", help="per landing file: bad widths, bad fields, headers")
+    a.add_argument("--landing", required=True)
     a = sub.add_parser("report", help="rows, files and bytes per committed year")
     a.add_argument("--warehouse", required=True)
     a = sub.add_parser("summaries", help="compute and store the eight summaries")
@@ -52,6 +55,9 @@ def main(argv: list[str] | None = None) -> int:
         print("loaded years:", warehouse.ingest_new_files(spark, args.landing, args.warehouse))
     elif args.job == "ingest-files":
         print("loaded years:", warehouse.ingest_csv_files(spark, args.files, args.warehouse))
+    elif args.job == "audit":
+        (warehouse.parse_audit_files(spark, args.landing).orderBy("path")
+         .show(1000, truncate=False))
     elif args.job == "report":
         listing = warehouse.storage_listing(spark, args.warehouse)
         fact = warehouse.read_fact_table(spark, args.warehouse)

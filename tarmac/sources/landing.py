@@ -10,7 +10,7 @@ The year comes from the file name, never from the flight date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tarmac import schema
 from tarmac.functions.expressions import file_year
@@ -104,3 +104,30 @@ def parse_audit(raw_files: DataFrame, raw_lines: DataFrame) -> DataFrame:
         "path", "year",
         *[F.coalesce(c, zero).alias(c)
           for c in ("n_lines", "n_bad_width", "n_bad_fields", "n_header_lines")])
+
+
+def read_lines(spark: SparkSession, landing_dir: str,
+               glob: str = "[0-9][0-9][0-9][0-9].csv") -> DataFrame:
+    """(path, line_no, line) of every file under ``landing_dir`` whose name matches ``glob``.
+
+    Files are read as text, split like any text input.  Rows of one split come
+    out consecutively and in file order, so a line's number is its position
+    in its split plus the lines of the file's earlier splits; those offsets
+    come from one small aggregate per split and a window over the splits of
+    each file.  No file is ever read by a single task as a whole.
+    """
+    text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+            .text(landing_dir)
+            .select(F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_block_start").alias("block"),
+                    F.monotonically_increasing_id().alias("seq"),
+                    F.col("value").alias("line")))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = (text.groupBy("path", "block")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"))
+              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    lines = text.join(splits.select("path", "block", "first_seq", "before"), ["path", "block"])
+    return lines.select(
+        "path", (F.col("before") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"),
+        "line")

@@ -181,3 +181,9 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, root: str) -> list[i
                                       pathGlobFilter=LANDING_GLOB)
         write_years(rows.where(F.col("year").isin(years)), root)
     return years
+
+
+def parse_audit_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The pre-load parse audit of the ``{yyyy}.csv`` files under a landing folder."""
+    listing = storage_listing(spark, landing_dir, LANDING_GLOB)
+    return landing.parse_audit(listing, landing.read_lines(spark, landing_dir, LANDING_GLOB))

@@ -232,3 +232,42 @@ def test_ingest_year_of_header_only_files_empties_the_year(spark, tmp):
     assert warehouse.ingest_year(spark, empty_files, empty_lines, 2017, root) == 0
     fact = warehouse.read_fact_table(spark, root)
     assert dict(fact.groupBy("year").count().collect()) == {2016: 1}
+
+
+def test_lines_of_files_keep_their_numbers_across_splits(spark, tmp):
+    land = os.path.join(tmp, "land")
+    # Made-up landing files for the test, big enough to be cut into several splits.
+    big = [HEADER] + [_with(GOOD, op_carrier_fl_num=str(i)) for i in range(400)] + [HEADER]
+    write_csv(land, "b0/2017.csv", big)
+    write_csv(land, "b1/2018.csv", [HEADER, "junk", GOOD])
+    write_csv(land, "b1/notes.txt", ["not data"])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = landing.read_lines(spark, land).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(os.path.basename(r["path"]), {})[r["line_no"]] = r["line"]
+    assert set(by_file) == {"2017.csv", "2018.csv"}
+    assert [by_file["2017.csv"][i + 1] for i in range(len(big))] == big
+    assert by_file["2018.csv"] == {1: HEADER, 2: "junk", 3: GOOD}
+
+
+def test_parse_audit_of_files_matches_the_lines_table(spark, tmp):
+    land = os.path.join(tmp, "land")
+    files = {"b0/2017.csv": [HEADER, GOOD, HEADER, _with(GOOD, dep_delay="n/a"), "x" * 300],
+             "b1/2018.csv": [HEADER]}
+    for name, lines in files.items():
+        write_csv(land, name, lines)
+    from_files = {os.path.basename(r["path"]): r.asDict()
+                  for r in warehouse.parse_audit_files(spark, land).collect()}
+    raw_files, raw_lines = _raw(spark, files)
+    from_table = {os.path.basename(r["path"]): r.asDict()
+                  for r in landing.parse_audit(raw_files, raw_lines).collect()}
+    assert set(from_files) == set(from_table) == {"2017.csv", "2018.csv"}
+    for k in from_files:
+        a, b = dict(from_files[k]), dict(from_table[k])
+        a.pop("path"), b.pop("path")
+        assert a == b
