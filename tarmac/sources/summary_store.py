@@ -11,6 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tarmac.operators import summaries as S
@@ -41,10 +42,20 @@ def load_summary(spark: SparkSession, root: str, name: str,
 
 
 def _stored_with_state(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether the stored summary keeps the sums and counts behind its means.
+
+    A summary stored without rows has no data file to read a schema from; it
+    then counts as stored without state.
+    """
     state = S.SUMMARIES[name].state_columns
     if not state or not path_exists(spark, summary_path(root, name)):
         return False
-    stored = spark.read.parquet(summary_path(root, name)).columns
+    try:
+        stored = spark.read.parquet(summary_path(root, name)).columns
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return False
     return all(c in stored for c in state)
 
 

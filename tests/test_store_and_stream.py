@@ -170,3 +170,13 @@ def test_store_with_state_refreshes_with_state(spark, flights):
                      S.summarize(flights, "carrier_delays", with_state=True).toPandas())
     assert_same_rows(A.carrier_ranking(stored, min_flights=0, weighting="exact").toPandas(),
                      A.carrier_ranking_exact(flights, min_flights=0).toPandas())
+
+
+def test_refresh_works_when_stored_summaries_are_empty(spark, flights):
+    root = tempfile.mkdtemp(prefix="tarmac-store-")
+    summary_store.compute_all(spark, flights.where(F.lit(False)), root, with_state=True)
+    assert summary_store.load_summary(spark, root, "carrier_delays").count() == 0
+    summary_store.refresh_year(spark, flights, root, 2012)
+    for name in S.SUMMARIES:
+        stored = summary_store.load_summary(spark, root, name)
+        assert {r[0] for r in stored.select("year").distinct().collect()} == {2012}
