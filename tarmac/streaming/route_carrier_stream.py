@@ -57,9 +57,12 @@ def start_route_carrier_stream(spark: SparkSession, source_dir: str, out_dir: st
 
 
 def _changes(spark: SparkSession, out_dir: str) -> DataFrame:
-    measures = S.ROUTE_CARRIER_STATS.schema
-    schema = measures.add("batch_id", "long")
-    return spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/changes")
+    """The change log; empty before the first batch has been written."""
+    schema = S.ROUTE_CARRIER_STATS.schema.add("batch_id", "long")
+    path = f"{out_dir.rstrip('/')}/changes"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:

@@ -95,6 +95,8 @@ def test_refresh_of_a_year_without_flights_empties_it(spark, flights):
 def test_route_carrier_stream_survives_restarts(spark, flights):
     base = tempfile.mkdtemp(prefix="tarmac-stream-")
     src, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
+    assert route_carrier_stream.current_stats(spark, out).count() == 0
+    assert route_carrier_stream.compact(spark, out) is None
     waves = flights.randomSplit([0.3, 0.3, 0.4], seed=11)
     for i, wave in enumerate(waves):
         wave.repartition(3).write.mode("append").parquet(src)
