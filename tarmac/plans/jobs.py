@@ -2,9 +2,9 @@
 
     python -m tarmac.plans.jobs ingest-new    --landing L --warehouse W
     python -m tarmac.plans.jobs ingest-files  --warehouse W FILE.csv ...
-    python -m tarmac.plans.jobs audit         --landing L
+    python -m tarmac.plans.jobs audit         --landing L [--out A]
     python -m tarmac.plans.jobs report        --warehouse W
-    python -m tarmac.plans.jobs summaries     --warehouse W --store S
+    python -m tarmac.plans.jobs summaries     --warehouse W --store S [--with-state]
     python -m tarmac.plans.jobs refresh       --warehouse W --store S --year Y
     python -m tarmac.plans.jobs stream-landing --landing L --warehouse W --checkpoint C
 
@@ -32,11 +32,14 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("files", nargs="+")
     a = sub.add_parser("audit", help="per landing file: bad widths, bad fields, headers")
     a.add_argument("--landing", required=True)
+    a.add_argument("--out", default=None, help="write the audit here as Parquet, not print it")
     a = sub.add_parser("report", help="rows, files and bytes per committed year")
     a.add_argument("--warehouse", required=True)
     a = sub.add_parser("summaries", help="compute and store the eight summaries")
     a.add_argument("--warehouse", required=True)
     a.add_argument("--store", required=True)
+    a.add_argument("--with-state", action="store_true",
+                   help="also store each mean's sum and count, for exact year merges")
     a = sub.add_parser("refresh", help="recompute one year of every stored summary")
     a.add_argument("--warehouse", required=True)
     a.add_argument("--store", required=True)
@@ -56,15 +59,19 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "ingest-files":
         print("loaded years:", warehouse.ingest_csv_files(spark, args.files, args.warehouse))
     elif args.job == "audit":
-        (warehouse.parse_audit_files(spark, args.landing).orderBy("path")
-         .show(1000, truncate=False))
+        audit = warehouse.parse_audit_files(spark, args.landing)
+        if args.out:
+            audit.write.mode("overwrite").parquet(args.out)
+        else:
+            audit.orderBy("path").show(1000, truncate=False)
     elif args.job == "report":
         listing = warehouse.storage_listing(spark, args.warehouse)
         fact = warehouse.read_fact_table(spark, args.warehouse)
         warehouse.load_report(fact, listing).orderBy("year").show(100, truncate=False)
     elif args.job == "summaries":
         fact = warehouse.read_fact_table(spark, args.warehouse)
-        summary_store.compute_all(spark, fact, args.store).show(truncate=False)
+        summary_store.compute_all(spark, fact, args.store,
+                                  with_state=args.with_state).show(truncate=False)
     elif args.job == "refresh":
         fact = warehouse.read_fact_table(spark, args.warehouse)
         summary_store.refresh_year(spark, fact, args.store, args.year).show(truncate=False)

@@ -216,7 +216,9 @@ def test_command_line_jobs(spark, tmp, capsys):
     write_csv(land, "b0/2017.csv", [HEADER, GOOD])
     assert jobs.main(["ingest-new", "--landing", land, "--warehouse", root]) == 0
     assert jobs.main(["report", "--warehouse", root]) == 0
-    assert jobs.main(["summaries", "--warehouse", root, "--store", store]) == 0
+    assert jobs.main(["audit", "--landing", land, "--out", os.path.join(tmp, "audit")]) == 0
+    assert spark.read.parquet(os.path.join(tmp, "audit")).count() == 2
+    assert jobs.main(["summaries", "--warehouse", root, "--store", store, "--with-state"]) == 0
     assert jobs.main(["refresh", "--warehouse", root, "--store", store, "--year", "2017"]) == 0
     out = capsys.readouterr().out
     assert "loaded years: [2016, 2017]" in out and "route_carrier_stats" in out
