@@ -2,7 +2,8 @@
 SELECT op_carrier, op_carrier || ' - ' || coalesce(l.name, 'other carrier') AS carrier,
        CAST(row_number() OVER (ORDER BY op_carrier COLLATE "binary") AS INTEGER) AS rank
 FROM (SELECT DISTINCT op_carrier FROM flights WHERE op_carrier IS NOT NULL) c
-LEFT JOIN (VALUES
+LEFT JOIN (  -- carrier display names by code
+    VALUES
     ('AA', 'American Airlines'), ('AS', 'Alaska Airlines'), ('B6', 'JetBlue Airways'),
     ('CO', 'Continental Airlines (until 2011)'), ('DL', 'Delta Air Lines'), ('EV', 'ExpressJet'),
     ('F9', 'Frontier Airlines'), ('FL', 'AirTran Airways'), ('G4', 'Allegiant Air'),

@@ -18,7 +18,8 @@ SELECT op_carrier, op_carrier || ' - ' || coalesce(l.name, 'other carrier') AS c
        n_flights, avg_dep_delay, avg_arr_delay,
        100.0 * n_delayed / nullif(n_with_delay_data, 0) AS pct_delayed, n_cancelled,
        CAST(row_number() OVER (ORDER BY avg_arr_delay DESC NULLS LAST, op_carrier) AS INTEGER) AS rank
-FROM merged LEFT JOIN (VALUES
+FROM merged LEFT JOIN (  -- carrier display names by code
+    VALUES
     ('AA', 'American Airlines'), ('AS', 'Alaska Airlines'), ('B6', 'JetBlue Airways'),
     ('CO', 'Continental Airlines (until 2011)'), ('DL', 'Delta Air Lines'), ('EV', 'ExpressJet'),
     ('F9', 'Frontier Airlines'), ('FL', 'AirTran Airways'), ('G4', 'Allegiant Air'),

@@ -16,7 +16,8 @@ merged AS (
 t AS (SELECT *, sum(n_flights) OVER (PARTITION BY op_carrier) AS carrier_flights FROM merged)
 SELECT op_carrier, op_carrier || ' - ' || coalesce(l.name, 'other carrier') AS carrier,
        distance_bucket, n_flights, avg_arr_delay, avg_distance
-FROM t LEFT JOIN (VALUES
+FROM t LEFT JOIN (  -- carrier display names by code
+    VALUES
     ('AA', 'American Airlines'), ('AS', 'Alaska Airlines'), ('B6', 'JetBlue Airways'),
     ('CO', 'Continental Airlines (until 2011)'), ('DL', 'Delta Air Lines'), ('EV', 'ExpressJet'),
     ('F9', 'Frontier Airlines'), ('FL', 'AirTran Airways'), ('G4', 'Allegiant Air'),

@@ -31,7 +31,8 @@ SELECT origin, dest, op_carrier, op_carrier || ' - ' || coalesce(l.name, 'other
        CAST(p_delayed AS DOUBLE) AS p_delayed, CAST(p_cancelled AS DOUBLE) AS p_cancelled,
        avg_arr_delay, risk_score,
        CAST(row_number() OVER (PARTITION BY origin, dest ORDER BY risk_score ASC NULLS LAST, op_carrier) AS INTEGER) AS rank
-FROM ranked LEFT JOIN (VALUES
+FROM ranked LEFT JOIN (  -- carrier display names by code
+    VALUES
     ('AA', 'American Airlines'), ('AS', 'Alaska Airlines'), ('B6', 'JetBlue Airways'),
     ('CO', 'Continental Airlines (until 2011)'), ('DL', 'Delta Air Lines'), ('EV', 'ExpressJet'),
     ('F9', 'Frontier Airlines'), ('FL', 'AirTran Airways'), ('G4', 'Allegiant Air'),
