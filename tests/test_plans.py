@@ -32,9 +32,10 @@ def partitioned(spark, sf001):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_no_python_in_plans(spark, sf001, name):
+def test_no_python_or_pairwise_joins_in_plans(spark, sf001, name):
     text = plan(getattr(catalog, name)(spark, sf001))
-    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
+                   "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert marker not in text
 
 
