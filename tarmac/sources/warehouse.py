@@ -105,8 +105,8 @@ def years_to_load(raw_files: DataFrame, listing: DataFrame) -> list[int]:
     The result has at most one entry per calendar year, so it is safe to bring
     to the driver.
     """
-    todo = _landing_years(raw_files).join(committed_years(listing), "year", "left_anti")
-    return sorted(r["year"] for r in todo.collect())
+    new = _landing_years(raw_files).join(committed_years(listing), "year", "left_anti")
+    return sorted(r["year"] for r in new.collect())
 
 
 def ingest_new_years(spark: SparkSession, raw_files: DataFrame, raw_lines: DataFrame,
@@ -174,8 +174,8 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, root: str) -> list[i
     files = landing.year_files(storage_listing(spark, landing_dir, LANDING_GLOB))
     committed = (committed_years(storage_listing(spark, root)) if path_exists(spark, root)
                  else spark.createDataFrame([], "year int"))
-    todo = files.select("year").distinct().join(committed, "year", "left_anti")
-    years = sorted(r["year"] for r in todo.collect())
+    new = files.select("year").distinct().join(committed, "year", "left_anti")
+    years = sorted(r["year"] for r in new.collect())
     if years:
         rows = landing.read_csv_files(spark, landing_dir, recursiveFileLookup="true",
                                       pathGlobFilter=LANDING_GLOB)
