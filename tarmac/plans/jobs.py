@@ -65,9 +65,8 @@ def main(argv: list[str] | None = None) -> int:
         else:
             audit.orderBy("path").show(1000, truncate=False)
     elif args.job == "report":
-        listing = warehouse.storage_listing(spark, args.warehouse)
-        fact = warehouse.read_fact_table(spark, args.warehouse)
-        warehouse.load_report(fact, listing).orderBy("year").show(100, truncate=False)
+        (warehouse.partition_report(spark, args.warehouse).orderBy("year")
+         .show(100, truncate=False))
     elif args.job == "summaries":
         fact = warehouse.read_fact_table(spark, args.warehouse)
         summary_store.compute_all(spark, fact, args.store,

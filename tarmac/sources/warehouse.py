@@ -187,3 +187,8 @@ def parse_audit_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The pre-load parse audit of the ``{yyyy}.csv`` files under a landing folder."""
     listing = storage_listing(spark, landing_dir, LANDING_GLOB)
     return landing.parse_audit(listing, landing.read_lines(spark, landing_dir, LANDING_GLOB))
+
+
+def partition_report(spark: SparkSession, root: str) -> DataFrame:
+    """The load report of a fact table folder: its committed years, rows, files and bytes."""
+    return load_report(read_fact_table(spark, root), storage_listing(spark, root))

@@ -207,6 +207,10 @@ def test_ingest_new_files_from_a_landing_folder(spark, tmp):
     assert warehouse.ingest_new_files(spark, land, root) == []
     counts = dict(warehouse.read_fact_table(spark, root).groupBy("year").count().collect())
     assert counts == {2016: 1, 2017: 2}
+    report = {r["year"]: r for r in warehouse.partition_report(spark, root).collect()}
+    assert report[2016]["n_rows"] == 1 and report[2017]["n_rows"] == 2
+    assert report[None]["n_rows"] == 3 and report[None]["n_files"] >= 2
+    assert report[None]["n_bytes"] == report[2016]["n_bytes"] + report[2017]["n_bytes"]
 
 
 def test_command_line_jobs(spark, tmp, capsys):
