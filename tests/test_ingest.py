@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tarmac import schema
 from tarmac.sources import landing, warehouse
 
+# A header and a well-formed landing line, made up for the tests.
 HEADER = ",".join(n.upper() for n, _ in schema.CSV_FIELDS)
 GOOD = ("2017-02-03,AA,1234,JFK,LAX,1305.0,1310.0,5.0,12.0,1322.0,1610.0,6.0,1600.0,1616.0,"
         "16.0,0.0,,0.0,355.0,366.0,348.0,2475.0,10.0,0.0,6.0,0.0,0.0,")
