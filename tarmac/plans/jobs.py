@@ -5,7 +5,7 @@
     python -m tarmac.plans.jobs audit         --landing L [--out A]
     python -m tarmac.plans.jobs report        --warehouse W
     python -m tarmac.plans.jobs summaries     --warehouse W --store S [--with-state]
-    python -m tarmac.plans.jobs refresh       --warehouse W --store S --year Y
+    python -m tarmac.plans.jobs refresh       --warehouse W --store S --year Y [--year Y2 ...]
     python -m tarmac.plans.jobs stream-landing --landing L --warehouse W --checkpoint C
 
 Paths may be on any file system Spark can reach (HDFS, object stores, local).
@@ -40,10 +40,11 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--store", required=True)
     a.add_argument("--with-state", action="store_true",
                    help="also store each mean's sum and count, for exact year merges")
-    a = sub.add_parser("refresh", help="recompute one year of every stored summary")
+    a = sub.add_parser("refresh", help="recompute some years of every stored summary")
     a.add_argument("--warehouse", required=True)
     a.add_argument("--store", required=True)
-    a.add_argument("--year", type=int, required=True)
+    a.add_argument("--year", type=int, action="append", required=True,
+                   help="a year to recompute; repeat for several")
     a = sub.add_parser("stream-landing", help="append arriving landing files to a table")
     a.add_argument("--landing", required=True)
     a.add_argument("--warehouse", required=True)
@@ -73,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
                                   with_state=args.with_state).show(truncate=False)
     elif args.job == "refresh":
         fact = warehouse.read_fact_table(spark, args.warehouse)
-        summary_store.refresh_year(spark, fact, args.store, args.year).show(truncate=False)
+        summary_store.refresh_years(spark, fact, args.store, args.year).show(truncate=False)
     elif args.job == "stream-landing":
         q = landing_stream.start_landing_stream(
             spark, args.landing, args.warehouse, args.checkpoint,

@@ -123,27 +123,42 @@ def compute_all(spark: SparkSession, flights: DataFrame, root: str,
     return manifest(spark, root)
 
 
-def refresh_year(spark: SparkSession, flights: DataFrame, root: str, year: int) -> DataFrame:
-    """Recompute one year of every stored summary after that year was reloaded.
-
-    Only the ``year=Y`` folder of each summary is rewritten, and its new files
-    replace the old ones when the job commits; other years keep their files.
-    A year with no flights ends up with no rows.  With a
-    year-partitioned fact table the scan reads only that year's folder.
-    Summaries stored with their mean state get it for the new year too.
+def refresh_years(spark: SparkSession, flights: DataFrame, root: str, years) -> DataFrame:
+    """Recompute some years of every stored summary, e.g. after those years were (re)loaded.
+
+    One pass over the fact rows of those years builds the shared bases.  Only
+    the ``year=Y`` folders of those years are rewritten in each summary, and
+    their new files replace the old ones when the job commits; other years keep
+    their files.  A year with no flights ends up with no rows.  With a
+    year-partitioned fact table the scan reads only those years' folders.
+    Summaries stored with their mean state get it for the new years too.
     Returns the manifest of the refreshed store.
     """
-    year = int(year)
+    years = sorted({int(y) for y in years})
+    if not years:
+        return manifest(spark, root)
     stateful = {name: _stored_with_state(spark, root, name) for name in S.SUMMARIES}
 
     def write(name: str, df: DataFrame) -> None:
-        seen = Observation(f"refresh_{name}_{year}")
-        (df.observe(seen, F.count(F.lit(1)).alias("rows")).repartition(1)
+        seen = Observation(f"refresh_{name}_{'_'.join(map(str, years))}")
+        counts = [F.count_if(F.col("year") == y).alias(str(y)) for y in years]
+        (df.observe(seen, *counts).repartition(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(summary_path(root, name)))
-        if seen.get["rows"] == 0:
-            (df.drop("year").write.mode("overwrite")
-             .parquet(f"{summary_path(root, name)}/year={year}"))
+        for y in years:
+            if seen.get[str(y)] == 0:
+                (df.where(F.col("year") == y).drop("year").write.mode("overwrite")
+                 .parquet(f"{summary_path(root, name)}/year={y}"))
 
-    _write_each(_persisted_bases(flights.where(F.col("year") == year)), write, stateful.get)
+    rows = flights.where(F.col("year").isin(years))
+    _write_each(_persisted_bases(rows), write, stateful.get)
     return manifest(spark, root)
+
+
+def refresh_year(spark: SparkSession, flights: DataFrame, root: str, year: int) -> DataFrame:
+    """Recompute one year of every stored summary after that year was reloaded.
+
+    Only the ``year=Y`` folder of each summary is rewritten, at job commit; a
+    year with no flights ends up with no rows.  See ``refresh_years``.
+    """
+    return refresh_years(spark, flights, root, [year])

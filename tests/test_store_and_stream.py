@@ -15,13 +15,14 @@ from tarmac.streaming import landing_stream, route_carrier_stream
 from support import assert_same_rows
 
 
-def folder_digest(root, skip=None):
+def folder_digest(root, skip=()):
+    skip = (skip,) if isinstance(skip, str) else tuple(skip)
     out = {}
     for d, _, files in os.walk(root):
         for f in files:
             p = os.path.join(d, f)
             rel = os.path.relpath(p, root)
-            if f.startswith("part-") and not (skip and skip in rel):
+            if f.startswith("part-") and not any(k in rel for k in skip):
                 out[rel] = hashlib.md5(open(p, "rb").read()).hexdigest()
     return out
 
@@ -182,3 +183,17 @@ def test_refresh_works_when_stored_summaries_are_empty(spark, flights):
     for name in S.SUMMARIES:
         stored = summary_store.load_summary(spark, root, name)
         assert {r[0] for r in stored.select("year").distinct().collect()} == {2012}
+
+
+def test_refresh_of_several_years_in_one_pass(spark, flights):
+    root = tempfile.mkdtemp(prefix="tarmac-store-")
+    summary_store.compute_all(spark, flights.where(F.col("year") < 2013), root)
+    refreshed = [f"year={y}" for y in (2011, 2013, 2014, 2015)]
+    before = folder_digest(root, skip=refreshed)
+    assert any("year=2012" in k for k in before)
+    current = flights.where(F.col("year") != 2011)
+    summary_store.refresh_years(spark, current, root, [2011, 2013, 2014, 2015])
+    assert folder_digest(root, skip=refreshed) == before
+    for name in S.SUMMARIES:
+        stored = summary_store.load_summary(spark, root, name).toPandas()
+        assert_same_rows(stored, S.summarize(current, name).toPandas())
