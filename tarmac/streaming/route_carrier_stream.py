@@ -1,113 +1,42 @@
-"""Keeping the route-and-carrier summary current while flights arrive as a stream.
+"""Keeping the route-and-carrier per-year summary current while flights arrive as a stream.
 
-The running aggregate lives in Spark's checkpointed state store, one entry
-per (origin, dest, carrier, year) group, so state grows with the key space
-and not with the number of flights.  Each micro-batch emits only the groups
-it changed (update mode); they are written to a change log under the batch
-id, overwriting that batch's folder, so a batch replayed after a restart
-leaves the same files.  The current table is the latest change of each group.
+The stream of ``summary_stream`` for ``route_carrier_stats``: one state entry
+per (origin, dest, carrier, year), a change log written under each batch id,
+and the current table read as each group's latest change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac import schema
-from tarmac.operators import summaries as S
-from tarmac.session import path_exists
+from tarmac.streaming import summary_stream
+from tarmac.streaming.summary_stream import flight_stream
 
-KEYS = list(S.ROUTE_CARRIER_STATS.keys)
+NAME = "route_carrier_stats"
 
-
-def flight_stream(spark: SparkSession, source_dir: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Fact rows appended as Parquet files to ``source_dir``, read as a stream."""
-    reader = spark.readStream.schema(schema.FACT_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+__all__ = ["flight_stream", "running_stats", "start_route_carrier_stream", "current_stats",
+           "compact"]
 
 
 def running_stats(flights: DataFrame) -> DataFrame:
     """The route_carrier_stats aggregate over a (streaming or static) flight frame."""
-    return S.aggregate(flights, S.ROUTE_CARRIER_STATS)
-
-
-def _write_changes(changes_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .repartition(1).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(changes_dir))
-    return write
+    return summary_stream.running_summary(flights, NAME)
 
 
 def start_route_carrier_stream(spark: SparkSession, source_dir: str, out_dir: str,
                                checkpoint: str, available_now: bool = True,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stateful aggregate; changed groups go to ``{out_dir}/changes``."""
-    stats = running_stats(flight_stream(spark, source_dir, max_files_per_trigger))
-    w = (stats.writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(_write_changes(f"{out_dir.rstrip('/')}/changes")))
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
-
-
-def _changes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The change log; empty before the first batch has been written."""
-    schema = S.ROUTE_CARRIER_STATS.schema.add("batch_id", "long")
-    path = f"{out_dir.rstrip('/')}/changes"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
-    """Batch id up to which the newest snapshot is complete (None when there is none)."""
-    path = f"{out_dir.rstrip('/')}/snapshots"
-    if not path_exists(spark, path):
-        return None
-    schema = S.ROUTE_CARRIER_STATS.schema.add("upto", "long")
-    row = spark.read.schema(schema).parquet(path).select(F.max("upto")).first()
-    return None if row is None else row[0]
+    return summary_stream.start_summary_stream(spark, NAME, source_dir, out_dir, checkpoint,
+                                               available_now, max_files_per_trigger)
 
 
 def current_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The summary as of the last committed batch: each group's latest change.
-
-    Reads the newest snapshot and only the change folders after it (a
-    partition filter on batch_id), then keeps each group's latest row with an
-    aggregate (max_by on the batch id), not a sort.
-    """
-    measures = S.ROUTE_CARRIER_STATS.measure_names
-    changes = _changes(spark, out_dir)
-    upto = _latest_snapshot(spark, out_dir)
-    if upto is not None:
-        snap = (spark.read.schema(S.ROUTE_CARRIER_STATS.schema.add("upto", "long"))
-                .parquet(f"{out_dir.rstrip('/')}/snapshots")
-                .where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id"))
-        changes = snap.unionByName(changes.where(F.col("batch_id") > upto))
-    latest = changes.groupBy(*KEYS).agg(
-        F.max_by(F.struct(*measures), F.col("batch_id")).alias("m"))
-    return latest.select(*KEYS, *[F.col(f"m.{m}").alias(m) for m in measures])
+    """The summary as of the last committed batch."""
+    return summary_stream.current_summary(spark, NAME, out_dir)
 
 
 def compact(spark: SparkSession, out_dir: str) -> int | None:
-    """Write the current summary as a snapshot up to the newest committed batch.
-
-    Later reads start from the snapshot and skip older change folders, so the
-    cost of a read follows the key space, not the age of the stream.  The
-    snapshot folder is named by its batch id and overwritten on a rerun, so
-    compacting twice is harmless.  Returns that batch id (None if no batch yet).
-    """
-    row = _changes(spark, out_dir).select(F.max("batch_id")).first()
-    upto = None if row is None else row[0]
-    if upto is None:
-        return None
-    state = current_stats(spark, out_dir)
-    (state.repartition(1).write.mode("overwrite")
-     .parquet(f"{out_dir.rstrip('/')}/snapshots/upto={int(upto)}"))
-    return int(upto)
+    """Snapshot the current summary so later reads skip older change folders."""
+    return summary_stream.compact(spark, NAME, out_dir)

@@ -197,3 +197,17 @@ def test_refresh_of_several_years_in_one_pass(spark, flights):
     for name in S.SUMMARIES:
         stored = summary_store.load_summary(spark, root, name).toPandas()
         assert_same_rows(stored, S.summarize(current, name).toPandas())
+
+
+@pytest.mark.parametrize("name", ["cancellations_time", "distance_carriers",
+                                  "cancellation_causes"])
+def test_any_summary_can_be_kept_by_a_stream(spark, flights, name):
+    from tarmac.streaming import summary_stream
+    base = tempfile.mkdtemp(prefix="tarmac-stream-")
+    src, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
+    for wave in flights.randomSplit([0.5, 0.5], seed=3):
+        wave.repartition(2).write.mode("append").parquet(src)
+        summary_stream.start_summary_stream(spark, name, src, out, ckpt).awaitTermination()
+    summary_stream.compact(spark, name, out)
+    got = summary_stream.current_summary(spark, name, out).toPandas()
+    assert_same_rows(got, S.summarize(flights, name).toPandas())
