@@ -19,6 +19,11 @@ from tarmac.functions.expressions import file_year
 
 YEAR_FILE_GLOB = "[0-9][0-9][0-9][0-9].csv"
 
+# The file source skips files whose modification time lies more than this
+# before the newest file it has seen.  A late re-delivery copied with its
+# original timestamp must still be read, so the window is made very wide.
+MAX_FILE_AGE = "36500d"
+
 
 def landing_rows(spark: SparkSession, landing_dir: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,7 +32,8 @@ def landing_rows(spark: SparkSession, landing_dir: str,
               .options(**schema.CSV_OPTIONS)
               .option("header", "true")
               .option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", YEAR_FILE_GLOB))
+              .option("pathGlobFilter", YEAR_FILE_GLOB)
+              .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     rows = reader.csv(landing_dir)

@@ -17,12 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac import schema
 from tarmac.operators import summaries as S
 from tarmac.session import path_exists
+from tarmac.streaming.landing_stream import MAX_FILE_AGE
 
 
 def flight_stream(spark: SparkSession, source_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Fact rows appended as Parquet files to ``source_dir``, read as a stream."""
-    reader = spark.readStream.schema(schema.FACT_SCHEMA)
+    reader = spark.readStream.schema(schema.FACT_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source_dir)

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac import schema
 from tarmac.operators import summaries as S
 from tarmac.plans.catalog import flights as read_flights, read_table
 from tarmac.sources import summary_store, warehouse
@@ -211,3 +212,22 @@ def test_any_summary_can_be_kept_by_a_stream(spark, flights, name):
     summary_stream.compact(spark, name, out)
     got = summary_stream.current_summary(spark, name, out).toPandas()
     assert_same_rows(got, S.summarize(flights, name).toPandas())
+
+
+def test_landing_stream_reads_a_late_file_with_an_old_timestamp(spark, tmp_path):
+    land, fact, ckpt = (str(tmp_path / d) for d in ("in", "fact", "ckpt"))
+    header = ",".join(n.upper() for n, _ in schema.CSV_FIELDS)
+    # Made-up landing files for the test: one new, then one delivered late with an old date.
+    line = "2017-02-03,AA,1,JFK,LAX" + "," * 23
+    os.makedirs(f"{land}/b1")
+    with open(f"{land}/b1/2017.csv", "w") as fh:
+        fh.write(f"{header}\n{line}\n")
+    landing_stream.start_landing_stream(spark, land, fact, ckpt).awaitTermination()
+    os.makedirs(f"{land}/b0")
+    with open(f"{land}/b0/2016.csv", "w") as fh:
+        fh.write(f"{header}\n{line}\n{line}\n")
+    old = os.path.getmtime(f"{land}/b1/2017.csv") - 400 * 86400
+    os.utime(f"{land}/b0/2016.csv", (old, old))
+    landing_stream.start_landing_stream(spark, land, fact, ckpt).awaitTermination()
+    counts = dict(warehouse.read_fact_table(spark, fact).groupBy("year").count().collect())
+    assert counts == {2016: 2, 2017: 1}
