@@ -137,7 +137,10 @@ def refresh_years(spark: SparkSession, flights: DataFrame, root: str, years) ->
     years = sorted({int(y) for y in years})
     if not years:
         return manifest(spark, root)
-    stateful = {name: _stored_with_state(spark, root, name) for name in S.SUMMARIES}
+    # compute_all stores every summary with or without mean state alike, so one
+    # summary that has means tells for the whole store.
+    with_state = _stored_with_state(spark, root, "carrier_delays")
+    stateful = {name: with_state for name in S.SUMMARIES}
 
     def write(name: str, df: DataFrame) -> None:
         seen = Observation(f"refresh_{name}_{'_'.join(map(str, years))}")
