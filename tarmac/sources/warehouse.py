@@ -189,6 +189,32 @@ def parse_audit_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return landing.parse_audit(listing, landing.read_lines(spark, landing_dir, LANDING_GLOB))
 
 
+def read_files_report(fact: DataFrame) -> DataFrame:
+    """Rows, data files and bytes per year of the files a read of the table actually uses.
+
+    Built from each row's ``_metadata`` (file path and size), so for a table
+    written by a streaming file sink only the files in its commit log count.
+    Files without rows do not appear.  Adds a total row with year NULL.
+    """
+    per_file = (fact.select("year", F.col("_metadata.file_path").alias("file"),
+                            F.col("_metadata.file_size").alias("size"))
+                .groupBy("year", "file", "size").agg(F.count(F.lit(1)).alias("rows")))
+    per_year = per_file.groupBy("year").agg(
+        F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_files"),
+        F.sum("size").alias("n_bytes"))
+    return (per_year.rollup("year")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+                   for c in ("n_rows", "n_files", "n_bytes")]))
+
+
 def partition_report(spark: SparkSession, root: str) -> DataFrame:
-    """The load report of a fact table folder: its committed years, rows, files and bytes."""
-    return load_report(read_fact_table(spark, root), storage_listing(spark, root))
+    """The load report of a fact table folder: its committed years, rows, files and bytes.
+
+    A folder written by batch loads is judged by its listing (committed
+    ``part-`` files per year folder); a folder written by a streaming file sink
+    by the files its commit log names.
+    """
+    fact = read_fact_table(spark, root)
+    if path_exists(spark, f"{root.rstrip('/')}/_spark_metadata"):
+        return read_files_report(fact)
+    return load_report(fact, storage_listing(spark, root))

@@ -231,3 +231,25 @@ def test_landing_stream_reads_a_late_file_with_an_old_timestamp(spark, tmp_path)
     landing_stream.start_landing_stream(spark, land, fact, ckpt).awaitTermination()
     counts = dict(warehouse.read_fact_table(spark, fact).groupBy("year").count().collect())
     assert counts == {2016: 2, 2017: 1}
+
+
+def test_report_of_a_stream_written_table_counts_committed_files(spark, sf001):
+    from _staging import write_landing_files
+    base = tempfile.mkdtemp(prefix="tarmac-landing-")
+    landing_dir, fact, ckpt = f"{base}/in", f"{base}/fact", f"{base}/ckpt"
+    write_landing_files(read_table(spark, sf001, "raw_files"), read_table(spark, sf001, "raw_lines"),
+                        landing_dir)
+    landing_stream.start_landing_stream(spark, landing_dir, fact, ckpt).awaitTermination()
+    # A data file left by a failed batch, made up for the test: not in the commit log.
+    os.makedirs(f"{fact}/year=2017", exist_ok=True)
+    spark.range(3).write.parquet(f"{base}/stray")
+    stray = [f for f in os.listdir(f"{base}/stray") if f.startswith("part-")][0]
+    with open(f"{base}/stray/{stray}", "rb") as src, \
+            open(f"{fact}/year=2017/part-99999-stray.parquet", "wb") as dst:
+        dst.write(src.read())
+    report = {r["year"]: r for r in warehouse.partition_report(spark, fact).collect()}
+    rows = warehouse.read_fact_table(spark, fact)
+    assert report[None]["n_rows"] == rows.count()
+    committed = {f for f in rows.inputFiles()}
+    assert report[None]["n_files"] == len(committed)
+    assert not any("stray" in f for f in committed)
