@@ -278,3 +278,17 @@ def test_parse_audit_of_files_matches_the_lines_table(spark, tmp):
         a, b = dict(from_files[k]), dict(from_table[k])
         a.pop("path"), b.pop("path")
         assert a == b
+
+
+def test_command_line_landing_stream(spark, tmp, capsys):
+    from tarmac.plans import jobs
+    land, fact, ckpt = (os.path.join(tmp, d) for d in ("land", "fact", "ckpt"))
+    write_csv(land, "b0/2016.csv", [HEADER, GOOD, GOOD])
+    args = ["stream-landing", "--landing", land, "--warehouse", fact, "--checkpoint", ckpt,
+            "--max-files", "1"]
+    assert jobs.main(args) == 0
+    write_csv(land, "b1/2017.csv", [HEADER, GOOD])
+    assert jobs.main(args) == 0
+    assert jobs.main(args) == 0
+    counts = dict(warehouse.read_fact_table(spark, fact).groupBy("year").count().collect())
+    assert counts == {2016: 2, 2017: 1}
