@@ -17,3 +17,11 @@ def test_matches_duckdb_sql(spark, request, folder, name):
     actual = getattr(catalog, name)(spark, data_dir).toPandas()
     expected = run_duckdb(SQL[name], data_dir)
     assert_same_rows(actual, expected)
+
+
+def test_every_catalog_job_has_sql():
+    import inspect
+    jobs = {n for n, f in inspect.getmembers(catalog, inspect.isfunction)
+            if f.__module__ == catalog.__name__ and not n.startswith("_")
+            and n not in ("read_table", "flights")}
+    assert jobs == set(SQL)
