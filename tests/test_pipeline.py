@@ -14,11 +14,11 @@ from support import assert_same_rows
 def test_landing_to_views(spark, data_root):
     sf = f"{data_root}/sf0.001"
     base = tempfile.mkdtemp(prefix="tarmac-pipeline-")
-    landing, root, store = f"{base}/landing", f"{base}/flights", f"{base}/summaries"
+    landing_dir, root, store = f"{base}/landing", f"{base}/flights", f"{base}/summaries"
     raw_files, raw_lines = read_table(spark, sf, "raw_files"), read_table(spark, sf, "raw_lines")
-    write_landing_files(raw_files, raw_lines, landing)
+    write_landing_files(raw_files, raw_lines, landing_dir)
 
-    loaded = warehouse.ingest_new_files(spark, landing, root)
+    loaded = warehouse.ingest_new_files(spark, landing_dir, root)
     assert loaded == sorted({r["year"] for r in landing.year_files(raw_files)
                              .select("year").collect()})
     report = {r["year"]: r for r in warehouse.partition_report(spark, root).collect()}
