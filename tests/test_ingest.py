@@ -292,3 +292,14 @@ def test_command_line_landing_stream(spark, tmp, capsys):
     assert jobs.main(args) == 0
     counts = dict(warehouse.read_fact_table(spark, fact).groupBy("year").count().collect())
     assert counts == {2016: 2, 2017: 1}
+
+
+def test_command_line_ingest_files(spark, tmp, capsys):
+    from tarmac.plans import jobs
+    root = os.path.join(tmp, "fact")
+    p17 = write_csv(tmp, "land/2017.csv", [HEADER, GOOD, GOOD])
+    p16 = write_csv(tmp, "land/2016.csv", [HEADER, GOOD])
+    assert jobs.main(["ingest-files", "--warehouse", root, p17, p16]) == 0
+    assert "loaded years: [2016, 2017]" in capsys.readouterr().out
+    counts = dict(warehouse.read_fact_table(spark, root).groupBy("year").count().collect())
+    assert counts == {2016: 1, 2017: 2}
