@@ -237,8 +237,8 @@ def test_report_of_a_stream_written_table_counts_committed_files(spark, sf001):
     from _staging import write_landing_files
     base = tempfile.mkdtemp(prefix="tarmac-landing-")
     landing_dir, fact, ckpt = f"{base}/in", f"{base}/fact", f"{base}/ckpt"
-    write_landing_files(read_table(spark, sf001, "raw_files"), read_table(spark, sf001, "raw_lines"),
-                        landing_dir)
+    write_landing_files(read_table(spark, sf001, "raw_files"),
+                        read_table(spark, sf001, "raw_lines"), landing_dir)
     landing_stream.start_landing_stream(spark, landing_dir, fact, ckpt).awaitTermination()
     # A data file left by a failed batch, made up for the test: not in the commit log.
     os.makedirs(f"{fact}/year=2017", exist_ok=True)
