@@ -33,9 +33,13 @@ def load_summary(spark: SparkSession, root: str, name: str,
     """A stored summary by name, with its columns in declared order and types.
 
     ``with_state`` also returns the sums and counts behind the means, for
-    exact year merges; the store must have been computed with them.
+    exact year merges; raises if the store was computed without them (a read
+    would otherwise fill them with NULL).
     """
     s = S.SUMMARIES[name]
+    if with_state and s.state_columns and not _stored_with_state(spark, root, name):
+        raise ValueError(f"summary {name} in {root} was stored without mean state; "
+                         "compute it with with_state=True")
     schema = s.schema_with(with_state)
     df = spark.read.schema(schema).parquet(summary_path(root, name))
     return df.select(*schema.fieldNames())

@@ -68,3 +68,11 @@ def test_views_match_analyses_over_flights(spark, store, flights, sf001):
     same(V.carrier_codes(spark, store), A.carrier_codes(f))
     same(V.origin_codes(spark, store), A.origin_codes(f))
     same(V.destinations_from_origin(spark, store), A.destinations(f))
+
+
+def test_exact_view_needs_a_store_with_state(spark, flights):
+    root = tempfile.mkdtemp(prefix="tarmac-views-")
+    summary_store.compute_all(spark, flights, root)
+    with pytest.raises(ValueError, match="without mean state"):
+        V.busiest_routes(spark, root, exact=True)
+    assert V.busiest_routes(spark, root).count() == 20
