@@ -10,8 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tarmac.llm import language_id, quality, toxicity, word_bpe
-from tarmac.llm.frames import held_out, read_table
+from tarmac.llm import (archives, language_id, main_text, quality, simhash, source_mix, toxicity, url_trust,
+                        voronoi_knn, word_bpe)
+from tarmac.llm.frames import held_out, read_table, written
+from tarmac.session import scratch_path
 
 
 def vocabulary(name: str) -> str:
@@ -54,3 +56,67 @@ def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return (toxicity.rate(docs, model)
             .select("doc_id", held_out("doc_id").alias("held_out"), F.col("toxicity").alias("score"),
                     (F.col("toxicity") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted")))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and the smallest document of its near-duplicates."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeating_weights(sources) -> dict[str | None, float]:
+    """Weights 1, 2, 3, 1, 2, 3 and so on, in the order of the sources."""
+    return {s: float(i % 3 + 1) for i, s in enumerate(sources)}
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources."""
+    placed = written(source_mix.place_documents(read_table(spark, data_dir, "documents")), "mix-places")
+    sizes = source_mix.source_sizes(placed)
+    sources = source_mix.set_targets(sizes, repeating_weights(sizes))
+    taken = source_mix.words_taken(placed, source_mix.draw_slots(spark, sources))
+    targets = spark.createDataFrame([(s.name, s.size, s.target) for s in sources],
+                                    "source string, source_size long, target double")
+    return (placed.join(taken, ["doc_id", "copy"], "left").alias("d")
+            .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
+            .select("doc_id", "size", "source_size", "target",
+                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+
+
+#: Which hosts and paths to take pages from.
+URL_RULES = (
+    url_trust.rule("allow", "com/"),
+    url_trust.rule("block", "example.com/en/"),
+    url_trust.rule("allow", "www.example.com/en/"),
+    url_trust.rule("block", "net/es/"),
+    url_trust.rule("block", "net/fr/"),
+)
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block every page, by rule or else by the trust in its host."""
+    return url_trust.judge(read_table(spark, data_dir, "pages"), list(URL_RULES))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return (main_text.extract_pages(pages)
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, read them back and describe each capture's payload."""
+    path = scratch_path(spark, "archives")
+    archives.write_archives(read_table(spark, data_dir, "pages"), path, "2024-01-01T00:00:00Z")
+    page = archives.metadata_field("page").cast("long")
+    return (archives.read_captures(spark, path)
+            .select(page.alias("page_id"), "response.payload_bytes", "response.payload_digest",
+                    "response.record_type", archives.metadata_field("same-as-page").cast("long").alias("refers_to")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", voronoi_knn.whole_numbers(F.col("embedding")).alias("vector"))
+    return voronoi_knn.search(vectors, F.col("vec_id") % 50 == 0, k=5)
