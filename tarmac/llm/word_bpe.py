@@ -1,9 +1,10 @@
 """Byte-pair encoding and decoding with word ends, from a public vocabulary file.
 
-Each word keeps a contiguous array of part boundaries and, beside it, the merge rank of
-every pair of neighbouring parts.  The lowest rank is found by scanning, its boundary is
-deleted, and the two ranks next to it are refreshed.  For short words this beats any heap;
-words above ``LONG_WORD`` symbols use a heap so that they don't take quadratic time.
+Each short word keeps a contiguous row of parts and, beside it, the merge rank of every pair of
+neighbouring parts.  The lowest rank is found by scanning the row, the boundary there is deleted,
+and the two ranks next to it are refreshed, until no pair can merge.  Many words take each step
+at once, as rows of one numpy matrix.  Words above ``SHORT_WORD`` bytes use a heap, so that they
+don't take quadratic time.
 """
 
 from __future__ import annotations
@@ -11,19 +12,21 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from itertools import chain
+from itertools import chain, islice
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, SparkSession, functions as F
 
-from tarmac.llm.frames import Recent, share
+from tarmac.llm.frames import share
 
-LONG_WORD = 400
-#: Distinct words in each of the two generations that a Python worker remembers.
-CACHED_WORDS = 150_000
+SHORT_WORD = 48
+#: Distinct stretches of text that a Python worker remembers.
+CACHED = 500_000
+#: Texts encoded together.
+TEXTS = 128
 WORD_END = "</w>"
-NO_MERGE = 1 << 60
 
 
 def _byte_letters() -> list[str]:
@@ -39,82 +42,130 @@ class WordBpe:
     def __init__(self, spec: str):
         self.spec = spec
         parts = json.loads(spec)
-        self.ids = dict(parts["model"]["vocab"])
-        self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i
-                      for i, m in enumerate(parts["model"]["merges"])}
+        vocabulary = parts["model"]["vocab"]
+        merges = [m if isinstance(m, list) else m.split(" ") for m in parts["model"]["merges"]]
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.tokens = [""] * (max([*self.ids.values(), *self.special.values()]) + 1)
-        for token, i in [*self.ids.items(), *self.special.items()]:
+        self.tokens = [""] * (max([*vocabulary.values(), *self.special.values()]) + 1)
+        for token, i in [*vocabulary.items(), *self.special.items()]:
             self.tokens[i] = token
         self.split_special = regex.compile(
             "(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
-        words = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.words = regex.compile(words).findall
-        self.letters = _byte_letters()
-        self.known = Recent(self.merge, CACHED_WORDS)
+        self.find_words = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        letters = _byte_letters()
+        self.inner = np.array([vocabulary[x] for x in letters])
+        self.last = np.array([vocabulary[x + WORD_END] for x in letters])
+        #: Pairs of token ids as one number, sorted, with the rank of each; one more rank for none.
+        pairs = np.array([vocabulary[a] * len(self.tokens) + vocabulary[b] for a, b in merges])
+        order = np.argsort(pairs)
+        self.pairs, self.pair_ranks = pairs[order], order
+        self.no_merge = len(merges)
+        self.merged = np.array([vocabulary[a + b] for a, b in merges])
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def __reduce__(self):
         return WordBpe, (self.spec,)
 
-    def merge(self, word: str) -> list[int]:
-        """Token ids of one word."""
-        letters = "".join([self.letters[b] for b in word.encode("utf-8", "replace")])
-        text = letters + WORD_END
-        if len(letters) > LONG_WORD:
-            return self._merge_long(text, len(letters))
-        cut = [*range(len(letters)), len(text)]
-        rank = self.ranks.get
-        ranks = [rank((text[a:b], text[b:c]), NO_MERGE)
-                 for a, b, c in zip(cut, cut[1:], cut[2:])]
-        while ranks and (low := min(ranks)) != NO_MERGE:
-            i = ranks.index(low)
-            del cut[i + 1], ranks[i]
-            if i < len(ranks):
-                ranks[i] = rank((text[cut[i]:cut[i + 1]], text[cut[i + 1]:cut[i + 2]]), NO_MERGE)
-            if i:
-                ranks[i - 1] = rank((text[cut[i - 1]:cut[i]], text[cut[i]:cut[i + 1]]), NO_MERGE)
-        return [self.ids[text[a:b]] for a, b in zip(cut, cut[1:])]
-
-    def _merge_long(self, text: str, n: int) -> list[int]:
-        """The same merges for a long word: a heap of pairs over linked parts."""
-        end = [*range(1, n), len(text)]  # of the part that starts at each position
-        before = list(range(-1, n - 1))
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge rank of each pair of parts, ``no_merge`` where the vocabulary has none."""
+        pair = left * len(self.tokens) + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], self.no_merge)
+
+    def merge_short(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        """Token ids of short words, all of them merged side by side."""
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        column = np.arange(size.max())
+        inside = column < size[:, None]
+        raw = np.frombuffer(b"".join(words), dtype=np.uint8)
+        part = np.zeros(inside.shape, dtype=np.int64)
+        part[inside] = self.inner[raw]
+        part[np.arange(len(words)), size - 1] = self.last[raw[np.cumsum(size) - 1]]
+        rank = np.full(part.shape, self.no_merge)  # of each part with the next one
+        pair = inside[:, 1:]
+        rank[:, :-1][pair] = self.ranks(part[:, :-1][pair], part[:, 1:][pair])
+        going = np.arange(len(words))
+        while len(going):
+            at = rank[going].argmin(axis=1)
+            low = rank[going, at]
+            going, at, low = (x[low < self.no_merge] for x in (going, at, low))
+            part[going, at] = self.merged[low]
+            # Delete the boundary: what stands behind it moves up.
+            source = np.minimum(column + (column > at[:, None]), column[-1])
+            part[going] = np.take_along_axis(part[going], source, axis=1)
+            rank[going] = np.take_along_axis(rank[going], source, axis=1)
+            size[going] -= 1
+            for i in (at - 1, at):
+                fits = (i >= 0) & (i + 1 < size[going])
+                rank[going[fits], i[fits]] = self.ranks(part[going[fits], i[fits]], part[going[fits], i[fits] + 1])
+            end = at + 1 >= size[going]
+            rank[going[end], at[end]] = self.no_merge
+        return [tuple(p[:n]) for p, n in zip(part.tolist(), size.tolist())]
+
+    def merge_long(self, word: bytes) -> tuple[int, ...]:
+        """Token ids of one long word: a heap of pairs over linked parts."""
+        part = [*self.inner[list(word[:-1])].tolist(), int(self.last[word[-1]])]
+        n = len(part)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heap: list[tuple[int, int, int, int]] = []
 
-        def offer(a: int) -> None:
-            b = end[a]
-            if b < n and (r := self.ranks.get((text[a:b], text[b:end[b]]))) is not None:
-                heapq.heappush(heap, (r, a, b, end[b]))
+        def offer(at: list[int]) -> None:
+            left, right = (np.array([part[i] for i in x], dtype=np.int64) for x in (at, [after[i] for i in at]))
+            for i, r, a, b in zip(at, self.ranks(left, right).tolist(), left.tolist(), right.tolist()):
+                if r < self.no_merge:
+                    heapq.heappush(heap, (r, i, a, b))
 
-        for a in range(n - 1):
-            offer(a)
-        gone = bytearray(n)
+        offer(list(range(n - 1)))
         while heap:
-            _, a, b, c = heapq.heappop(heap)
-            if gone[a] or end[a] != b or gone[b] or end[b] != c:
-                continue
-            end[a], gone[b] = c, 1
-            if c < n:
-                before[c] = a
-            offer(a)
-            if before[a] >= 0:
-                offer(before[a])
-        out, a = [], 0
-        while a < n:
-            out.append(self.ids[text[a:end[a]]])
-            a = end[a]
-        return out
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a whole text; names of special tokens in it become their ids."""
-        out: list[int] = []
+            r, i, a, b = heapq.heappop(heap)
+            j = after[i]
+            if part[i] != a or j >= n or part[j] != b:
+                continue  # one of the two has merged since
+            part[i], part[j], after[i] = int(self.merged[r]), -1, after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            offer([x for x in (before[i], i) if x >= 0 and after[x] < n])
+        return tuple(p for p in part if p >= 0)
+
+    def stretches(self, text: str) -> list[str]:
+        """The lower-cased text between spaces and line feeds, which no token spans.
+
+        Special tokens' names stay whole.
+        """
+        out: list[str] = []
         for piece in self.split_special(text) if self.split_special else [text]:
             if piece in self.special:
-                out.append(self.special[piece])
-                continue
-            # Letter by letter, so a capital sigma at a word's end has no form of its own.
-            plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-            out += chain.from_iterable(map(self.known.__getitem__, self.words(plain)))
+                out.append(piece)
+            else:
+                # Letter by letter, so a capital sigma at a word's end has no form of its own.
+                plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
+                out += plain.replace("\n", " ").split(" ")
+        return out
+
+    def encode_new(self, stretches: list[str]) -> dict[str, tuple[int, ...]]:
+        """Token ids of distinct stretches of text; their words are merged together."""
+        found = {s: [s] if s in self.special else self.find_words(s) for s in stretches}
+        raw = {w: w.encode("utf-8", "replace") for w in set().union(*found.values())}
+        ids = {w: (i,) for w, i in self.special.items()}
+        for least, most in ((1, 8), (9, 16), (17, SHORT_WORD)):
+            some = [w for w, b in raw.items() if least <= len(b) <= most and w not in ids]
+            if some:
+                ids |= zip(some, self.merge_short([raw[w] for w in some]))
+        ids |= {w: self.merge_long(b) for w, b in raw.items() if len(b) > SHORT_WORD}
+        return {s: ids[w[0]] if len(w) == 1 else tuple(chain.from_iterable(map(ids.__getitem__, w)))
+                for s, w in found.items()}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of whole texts."""
+        out: list[np.ndarray] = []
+        for i in range(0, len(texts), TEXTS):
+            found = [self.stretches(t) for t in texts[i:i + TEXTS]]
+            seen = set().union(*found)
+            if len(self.known) > CACHED:  # forget the older half
+                self.known = dict(islice(self.known.items(), CACHED // 2, None))
+            new = [s for s in seen if s not in self.known]
+            self.known |= self.encode_new(new)
+            ids = self.known.__getitem__
+            out += [np.fromiter(chain.from_iterable(map(ids, x)), dtype=np.int32) for x in found]
         return out
 
     def decode(self, ids) -> str:
@@ -139,7 +190,7 @@ def codec(spark: SparkSession, path: str):
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         bpe = model.value
-        return pd.Series([bpe.encode(t) if t else [] for t in texts], dtype=object)
+        return pd.Series(bpe.encode([t or "" for t in texts]), dtype=object)
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
