@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from collections.abc import Iterator
 from itertools import chain, islice
 
 import numpy as np
@@ -23,8 +24,8 @@ from tarmac.llm.frames import share
 
 SHORT_WORD = 48
 #: Distinct stretches of text that a Python worker remembers.
-CACHED = 500_000
-#: Texts encoded together.
+CACHED = 250_000
+#: Texts encoded together and sent back together, which bounds a worker's memory.
 TEXTS = 128
 WORD_END = "</w>"
 
@@ -156,17 +157,12 @@ class WordBpe:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts."""
-        out: list[np.ndarray] = []
-        for i in range(0, len(texts), TEXTS):
-            found = [self.stretches(t) for t in texts[i:i + TEXTS]]
-            seen = set().union(*found)
-            if len(self.known) > CACHED:  # forget the older half
-                self.known = dict(islice(self.known.items(), CACHED // 2, None))
-            new = [s for s in seen if s not in self.known]
-            self.known |= self.encode_new(new)
-            ids = self.known.__getitem__
-            out += [np.fromiter(chain.from_iterable(map(ids, x)), dtype=np.int32) for x in found]
-        return out
+        found = [self.stretches(t) for t in texts]
+        if len(self.known) > CACHED:  # forget the older half
+            self.known = dict(islice(self.known.items(), CACHED // 2, None))
+        self.known |= self.encode_new([s for s in set().union(*found) if s not in self.known])
+        ids = self.known.__getitem__
+        return [np.fromiter(chain.from_iterable(map(ids, x)), dtype=np.int32) for x in found]
 
     def decode(self, ids) -> str:
         """The tokens joined by spaces, as the vocabulary has no decoder of its own."""
@@ -188,14 +184,18 @@ def codec(spark: SparkSession, path: str):
     model = share(spark, load(path))
 
     @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        bpe = model.value
-        return pd.Series(bpe.encode([t or "" for t in texts]), dtype=object)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            for i in range(0, len(texts), TEXTS):
+                some = model.value.encode([t or "" for t in texts[i:i + TEXTS]])
+                yield pd.Series(some, dtype=object)
 
     @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        bpe = model.value
-        return pd.Series(["" if x is None else bpe.decode(x.tolist()) for x in ids], dtype=object)
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for ids in batches:
+            for i in range(0, len(ids), TEXTS):
+                yield pd.Series(["" if x is None else model.value.decode(x.tolist()) for x in ids[i:i + TEXTS]],
+                                dtype=object)
 
     return encode.asNondeterministic(), decode
 
