@@ -105,40 +105,39 @@ def fixed_text(x: Column | str, digits: int) -> Column:
     """Decimal text of a double with ``digits`` places, like Python's ``f"{x:.{d}f}"``.
 
     Rounding is decided on the exact binary value of x, ties to even, so 0.25
-    gives "0.2" and 0.35 (stored just below 0.35) gives "0.3".  The product
-    x * 10^d is split into its rounded value and exact error (Dekker's
-    two-product), which tells on which side of a half the exact value lies.
-    NULL and NaN give "nan"; negative values keep their sign, even at zero.
-    Values with x * 10^d from 2^50 up, far beyond any delay or percentage, fall
-    back to Java's formatting, where the split no longer decides halves exactly.
+    gives "0.2" and 0.35 (stored just below 0.35) gives "0.3".  Only the part
+    after the point is scaled: its product with 10^d is split into a rounded
+    value and an exact error (Dekker's two-product), which tells on which side
+    of a half the exact value lies.  NULL and NaN give "nan"; negative values
+    keep their sign, even at zero.  From 2^63 up a double has no fraction left,
+    and Java writes its shortest digits followed by zeros.
     """
     v = col_(x)
-    scale = float(10 ** digits)
-    y = v * F.lit(scale)
-    split = F.lit(134217729.0) * v
-    hi = split - (split - v)
-    lo = v - hi
-    err = (hi * F.lit(scale) - y) + lo * F.lit(scale)
-    base = F.floor(y).cast("double")
-    d = y - (base + F.lit(0.5))
-    base_even = F.pmod(base, F.lit(2.0)) == 0
-    up = (d > 0) | ((d == 0) & (err > 0)) | ((d == 0) & (err == 0) & ~base_even)
-    units = (base + F.when(up, F.lit(1.0)).otherwise(F.lit(0.0))).cast("long")
-    mag = F.abs(units)
-    negative = v.cast("string").startswith("-")
-    sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
-    if digits == 0:
-        body = mag.cast("string")
+    p = 10 ** digits
+    scale = F.lit(float(p))
+    size = F.abs(v)
+    whole = F.floor(size).cast("long")
+    part = size - whole.cast("double")
+    y = part * scale
+    split = F.lit(134217729.0) * part
+    hi = split - (split - part)
+    err = (hi * scale - y) + (part - hi) * scale
+    base = F.floor(y).cast("long")
+    d = y - (base.cast("double") + F.lit(0.5))
+    odd = F.pmod(base if digits else whole, F.lit(2)) == 1
+    up = (d > 0) | ((d == 0) & (err > 0)) | ((d == 0) & (err == 0) & odd)
+    units = base + F.when(up, 1).otherwise(0)
+    body = (whole + F.when(units == p, 1).otherwise(0)).cast("string")
+    if digits:
+        body = F.concat(body, F.lit("."), F.lpad(F.pmod(units, F.lit(p)).cast("string"), digits, "0"))
     else:
-        p = 10 ** digits
-        body = F.concat((mag / F.lit(p)).cast("long").cast("string"), F.lit("."),
-                        F.lpad(F.pmod(mag, F.lit(p)).cast("string"), digits, "0"))
-    text = F.concat(sign, body)
+        body = (whole + units).cast("string")
+    sign = F.when(v.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
     return (F.when(v.isNull() | F.isnan(v), F.lit("nan"))
             .when(v == F.lit(float("inf")), F.lit("inf"))
             .when(v == F.lit(float("-inf")), F.lit("-inf"))
-            .when(F.abs(y) >= F.lit(float(2 ** 50)), F.format_string(f"%.{digits}f", v))
-            .otherwise(text))
+            .when(size >= F.lit(float(2 ** 63)), F.format_string(f"%.{digits}f", v))
+            .otherwise(F.concat(sign, body)))
 
 
 def file_year(path: Column | str) -> Column:

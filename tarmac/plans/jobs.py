@@ -16,11 +16,18 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import DataFrame
+
 from tarmac.session import build_session
 from tarmac.sources import summary_store, warehouse
 from tarmac.streaming import landing_stream
 
 
+def show_all(report: DataFrame) -> None:
+    """Print every row of a report; it has one for each file or year."""
+    report.show(max(1, report.count()), truncate=False)
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="tarmac")
     sub = p.add_subparsers(dest="job", required=True)
@@ -64,10 +71,9 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             audit.write.mode("overwrite").parquet(args.out)
         else:
-            audit.orderBy("path").show(1000, truncate=False)
+            show_all(audit.orderBy("path"))
     elif args.job == "report":
-        (warehouse.partition_report(spark, args.warehouse).orderBy("year")
-         .show(100, truncate=False))
+        show_all(warehouse.partition_report(spark, args.warehouse).orderBy("year"))
     elif args.job == "summaries":
         fact = warehouse.read_fact_table(spark, args.warehouse)
         summary_store.compute_all(spark, fact, args.store,

@@ -2,7 +2,8 @@
 -- committed files and their bytes; plus a total row with year NULL.
 WITH files AS (
   SELECT CAST(regexp_extract(path, '(^|/)year=(\d+)/part-[^/]*$', 2) AS INTEGER) AS year, size_bytes
-  FROM fact_files WHERE regexp_matches(path, '(^|/)year=\d+/part-[^/]*$')),
+  FROM fact_files WHERE regexp_matches(path, '(^|/)year=\d+/part-[^/]*$')
+    AND NOT regexp_matches(path, '(^|/)(_temporary|\.spark-staging[^/]*)/') AND NOT path LIKE '%.crc'),
 per_year AS (
   SELECT f.year, coalesce(r.n_rows, 0) AS n_rows, f.n_files, f.n_bytes
   FROM (SELECT year, count(*) AS n_files, sum(size_bytes) AS n_bytes FROM files GROUP BY year) f

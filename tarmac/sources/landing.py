@@ -54,16 +54,33 @@ def fact_rows(raw_lines: DataFrame, years=None) -> DataFrame:
     return parse_lines(lines)
 
 
+def drop_first_lines(text: DataFrame) -> DataFrame:
+    """(line, year) of all lines but the first of each file; blank lines stay.
+
+    ``text`` comes straight from a text read, batch or stream, so each split's lines are in file
+    order and the first line of a file is the first one of its split at position 0.
+    """
+    def run(batches):
+        last = None
+        for b in batches:
+            split = b["path"] + "|" + b["block"].astype(str)
+            begins = split != split.shift(fill_value=last)
+            last = split.iloc[-1] if len(split) else last
+            yield b.loc[~(begins & (b["block"] == 0)), ["line", "path"]]
+
+    lines = text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
+                        F.col("_metadata.file_block_start").alias("block"))
+    return (lines.mapInPandas(run, "line string, path string")
+            .select("line", file_year("path").alias("year")))
+
+
 def read_csv_files(spark: SparkSession, paths: list[str] | str, **options) -> DataFrame:
     """Fact rows from landing CSV files on storage (``{yyyy}.csv`` names only).
 
-    The schema is fixed, so no inference pass runs; the header line of each file
-    is skipped and the year is taken from the file name.
+    Exactly the first line of each file is left out and every other line gives a row, as with
+    a table of lines.  The year is taken from the file name.
     """
-    opts = {**schema.CSV_OPTIONS, "header": "true", **options}
-    df = spark.read.schema(schema.CSV_SCHEMA).options(**opts).csv(paths)
-    year = file_year(F.col("_metadata.file_name")).alias("year")
-    return df.select(*[n for n, _ in schema.DATA_FIELDS], year)
+    return parse_lines(drop_first_lines(spark.read.options(**options).text(paths)))
 
 
 def parse_audit(raw_files: DataFrame, raw_lines: DataFrame) -> DataFrame:

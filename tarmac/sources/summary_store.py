@@ -1,7 +1,7 @@
 """A folder of named summary tables, each a Parquet dataset partitioned by ``year``.
 
-Summaries are small (their size follows the key space, not the flights), so
-each year is written as one file.  Partitioning by year lets a reload of one
+Summaries are small (their size follows the key space, not the flights), so a
+year is mostly one file; adaptive execution splits one that grows large.  Partitioning by year lets a reload of one
 year rewrite only that year's folder in every summary and leave the others
 untouched.
 """
@@ -24,7 +24,7 @@ def summary_path(root: str, name: str) -> str:
 
 def save_summary(df: DataFrame, root: str, name: str) -> None:
     """Store a summary under its name, replacing any earlier copy (every year of it)."""
-    (df.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (df.hint("rebalance", F.col("year")).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("year").parquet(summary_path(root, name)))
 
 
@@ -149,7 +149,7 @@ def refresh_years(spark: SparkSession, flights: DataFrame, root: str, years) ->
     def write(name: str, df: DataFrame) -> None:
         seen = Observation(f"refresh_{name}_{'_'.join(map(str, years))}")
         counts = [F.count_if(F.col("year") == y).alias(str(y)) for y in years]
-        (df.observe(seen, *counts).repartition(1)
+        (df.observe(seen, *counts).hint("rebalance", F.col("year"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(summary_path(root, name)))
         for y in years:

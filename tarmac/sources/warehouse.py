@@ -18,8 +18,10 @@ from tarmac import schema
 from tarmac.session import path_exists
 from tarmac.sources import landing
 
-# A committed data file: directly inside a year=YYYY folder, named part-*.
-COMMITTED_FILE = r"(?:^|/)year=(\d+)/part-[^/]*$"
+# A committed data file: directly inside a year=YYYY folder, named part-*, no checksum.
+COMMITTED_FILE = r"(?:^|/)year=(\d+)/part-[^/]*(?<!\.crc)$"
+# Folders that hold the attempts of writes that have not committed.
+UNCOMMITTED_FOLDER = r"(?:^|/)(?:_temporary|\.spark-staging[^/]*)/"
 
 
 def read_fact_table(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +49,8 @@ def storage_listing(spark: SparkSession, root: str, glob: str | None = None) ->
 def committed_files(listing: DataFrame) -> DataFrame:
     """Listing rows that are committed data files, with the ``year`` of their folder."""
     y = F.regexp_extract("path", COMMITTED_FILE, 1)
-    return (listing.withColumn("year", F.when(y != "", y.cast("int")))
+    committed = (y != "") & ~F.col("path").rlike(UNCOMMITTED_FOLDER)
+    return (listing.withColumn("year", F.when(committed, y.cast("int")))
             .where(F.col("year").isNotNull()))
 
 
@@ -73,6 +76,21 @@ def write_one_year(rows: DataFrame, root: str, year: int) -> None:
      .write.mode("overwrite").parquet(f"{root.rstrip('/')}/year={int(year)}"))
 
 
+def replace_years(rows: DataFrame, root: str, years: Iterable[int]) -> dict[int, int]:
+    """Replace the given years with ``rows``; a year without rows is committed as an empty one.
+
+    Returns the number of rows of each year, counted while writing.
+    """
+    years = sorted({int(y) for y in years})
+    seen = Observation(f"load_{'_'.join(map(str, years))}")
+    write_years(rows.observe(seen, *(F.count_if(F.col("year") == y).alias(str(y)) for y in years)), root)
+    loaded = {y: int(seen.get[str(y)]) for y in years}
+    for y in years:
+        if not loaded[y]:
+            write_one_year(rows, root, y)
+    return loaded
+
+
 def _landing_years(raw_files: DataFrame) -> DataFrame:
     return landing.year_files(raw_files).select("year").distinct()
 
@@ -90,13 +108,7 @@ def ingest_year(spark: SparkSession, raw_files: DataFrame, raw_lines: DataFrame,
     year = int(year)
     if landing.year_files(raw_files).where(F.col("year") == year).isEmpty():
         raise ValueError(f"no landing file named {year}.csv")
-    rows = landing.fact_rows(raw_lines, [year])
-    seen = Observation(f"ingest_{year}")
-    write_years(rows.observe(seen, F.count(F.lit(1)).alias("rows")), root)
-    loaded = int(seen.get["rows"])
-    if loaded == 0:
-        write_one_year(rows, root, year)
-    return loaded
+    return replace_years(landing.fact_rows(raw_lines, [year]), root, [year])[year]
 
 
 def years_to_load(raw_files: DataFrame, listing: DataFrame) -> list[int]:
@@ -120,7 +132,7 @@ def ingest_new_years(spark: SparkSession, raw_files: DataFrame, raw_lines: DataF
     """
     years = years_to_load(raw_files, listing)
     if years:
-        write_years(landing.fact_rows(raw_lines, years), root)
+        replace_years(landing.fact_rows(raw_lines, years), root, years)
     return years
 
 
@@ -137,10 +149,18 @@ def ingest_csv_files(spark: SparkSession, paths: Iterable[str], root: str) -> li
             raise ValueError(f"landing file name is not {{year}}.csv: {p}")
         years.append(int(m.group(1)))
     if paths:
-        write_years(landing.read_csv_files(spark, paths), root)
+        replace_years(landing.read_csv_files(spark, paths), root, years)
     return sorted(set(years))
 
 
+def with_total(per_year: DataFrame) -> DataFrame:
+    """The rows of each year and one with year NULL that sums them, also when there are none."""
+    counts = ("n_rows", "n_files", "n_bytes")
+    total = per_year.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts))
+    both = per_year.select("year", *counts).union(total.select(F.lit(None).cast("int"), *counts))
+    return both.select("year", *(F.col(c).cast("long").alias(c) for c in counts))
+
+
 def load_report(flights: DataFrame, listing: DataFrame) -> DataFrame:
     """Rows, committed data files and bytes per committed year, plus a total row (year NULL).
 
@@ -153,9 +173,7 @@ def load_report(flights: DataFrame, listing: DataFrame) -> DataFrame:
     per_year = (files.join(rows, "year", "left")
                 .select("year", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
                         "n_files", "n_bytes"))
-    return (per_year.rollup("year")
-            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
-                   for c in ("n_rows", "n_files", "n_bytes")]))
+    return with_total(per_year)
 
 
 LANDING_GLOB = "[0-9][0-9][0-9][0-9].csv"
@@ -179,7 +197,7 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, root: str) -> list[i
     if years:
         rows = landing.read_csv_files(spark, landing_dir, recursiveFileLookup="true",
                                       pathGlobFilter=LANDING_GLOB)
-        write_years(rows.where(F.col("year").isin(years)), root)
+        replace_years(rows.where(F.col("year").isin(years)), root, years)
     return years
 
 
@@ -202,9 +220,7 @@ def read_files_report(fact: DataFrame) -> DataFrame:
     per_year = per_file.groupBy("year").agg(
         F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_files"),
         F.sum("size").alias("n_bytes"))
-    return (per_year.rollup("year")
-            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
-                   for c in ("n_rows", "n_files", "n_bytes")]))
+    return with_total(per_year)
 
 
 def partition_report(spark: SparkSession, root: str) -> DataFrame:

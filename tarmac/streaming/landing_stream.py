@@ -11,11 +11,10 @@ never opened.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac import schema
-from tarmac.functions.expressions import file_year
+from tarmac.sources import landing
 
 YEAR_FILE_GLOB = "[0-9][0-9][0-9][0-9].csv"
 
@@ -28,17 +27,13 @@ MAX_FILE_AGE = "36500d"
 def landing_rows(spark: SparkSession, landing_dir: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming fact rows parsed from every ``{yyyy}.csv`` file under ``landing_dir``."""
-    reader = (spark.readStream.schema(schema.CSV_SCHEMA)
-              .options(**schema.CSV_OPTIONS)
-              .option("header", "true")
+    reader = (spark.readStream
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", YEAR_FILE_GLOB)
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    rows = reader.csv(landing_dir)
-    return rows.select(*[n for n, _ in schema.DATA_FIELDS],
-                       file_year(F.col("_metadata.file_name")).alias("year"))
+    return landing.parse_lines(landing.drop_first_lines(reader.text(landing_dir)))
 
 
 def start_landing_stream(spark: SparkSession, landing_dir: str, fact_root: str,

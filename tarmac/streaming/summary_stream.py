@@ -37,7 +37,7 @@ def running_summary(flights: DataFrame, name: str) -> DataFrame:
 def _write_changes(changes_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .repartition(1).write.mode("overwrite")
+         .hint("rebalance").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(changes_dir))
     return write
@@ -108,6 +108,6 @@ def compact(spark: SparkSession, name: str, out_dir: str) -> int | None:
     if upto is None:
         return None
     state = current_summary(spark, name, out_dir)
-    (state.repartition(1).write.mode("overwrite")
+    (state.hint("rebalance").write.mode("overwrite")
      .parquet(f"{out_dir.rstrip('/')}/snapshots/upto={int(upto)}"))
     return int(upto)

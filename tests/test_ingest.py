@@ -303,3 +303,44 @@ def test_command_line_ingest_files(spark, tmp, capsys):
     assert "loaded years: [2016, 2017]" in capsys.readouterr().out
     counts = dict(warehouse.read_fact_table(spark, root).groupBy("year").count().collect())
     assert counts == {2016: 1, 2017: 2}
+
+
+def test_blank_lines_give_rows_by_every_route(spark, tmp):
+    """Only the first line of a file is left out, whether files, lines or a stream are read."""
+    from tarmac.streaming import landing_stream
+
+    lines = [HEADER, GOOD, "", GOOD, "   ", GOOD]
+    write_csv(tmp, "land/2017.csv", lines)
+    read = landing.read_csv_files(spark, f"{tmp}/land")
+    table = spark.createDataFrame([("land/2017.csv", i + 1, x) for i, x in enumerate(lines)],
+                                  "path string, line_no long, line string")
+    landing_stream.start_landing_stream(spark, f"{tmp}/land", f"{tmp}/fact", f"{tmp}/check").awaitTermination()
+    want = sorted(map(str, landing.fact_rows(table).collect()))
+    assert len(want) == 5
+    assert sorted(map(str, read.collect())) == want
+    assert sorted(map(str, warehouse.read_fact_table(spark, f"{tmp}/fact").collect())) == want
+
+
+def test_header_only_redelivery_empties_its_year(spark, tmp):
+    root = f"{tmp}/fact"
+    path = write_csv(tmp, "a/2016.csv", [HEADER, GOOD])
+    warehouse.ingest_csv_files(spark, [path], root)
+    assert warehouse.read_fact_table(spark, root).count() == 1
+    warehouse.ingest_csv_files(spark, [write_csv(tmp, "b/2016.csv", [HEADER])], root)
+    assert warehouse.read_fact_table(spark, root).count() == 0
+
+
+def test_header_only_year_is_loaded_once(spark, tmp):
+    write_csv(tmp, "land/2017.csv", [HEADER, GOOD])
+    write_csv(tmp, "land/2018.csv", [HEADER])
+    assert warehouse.ingest_new_files(spark, f"{tmp}/land", f"{tmp}/fact") == [2017, 2018]
+    assert warehouse.ingest_new_files(spark, f"{tmp}/land", f"{tmp}/fact") == []
+
+
+def test_attempts_and_checksums_are_not_committed(spark):
+    paths = ["flights/_temporary/0/a/year=2017/part-0.parquet", "year=2018/part-0.parquet.crc",
+             ".spark-staging-1/_temporary/0/year=2016/part-0.parquet"]
+    listing = spark.createDataFrame([(p, 1) for p in paths], "path string, size_bytes long")
+    flights = spark.createDataFrame([(2017,)], "year int")
+    assert warehouse.committed_years(listing).count() == 0
+    assert [tuple(r) for r in warehouse.load_report(flights, listing).collect()] == [(None, 0, 0, 0)]
