@@ -112,6 +112,7 @@ def draw_slots(spark, sources: list[Source], seed: int = SEED) -> DataFrame:
     """shard, place, source_key and block: what stands where in the mix.
 
     The driver draws one number for each shard and source; the slots are made by the tasks.
+    Spark takes the slots to be as few as those numbers, so joins with them ask for a merge.
     """
     blocks = np.array([-(-s.size // BLOCK_WORDS) for s in sources], dtype=np.int64)
     wanted = np.array([round(s.target * b / s.size) if s.size else 0 for s, b in zip(sources, blocks)],
@@ -152,7 +153,7 @@ def pieces(placed: DataFrame) -> DataFrame:
 def words_taken(placed: DataFrame, slots: DataFrame) -> DataFrame:
     """doc_id, copy and taken: the words that the mix takes of each document, repeats counted."""
     times = slots.groupBy("source_key", "block").agg(F.count("*").alias("times"))
-    return (pieces(placed).join(times, ["source_key", "block"])
+    return (pieces(placed).join(times.hint("merge"), ["source_key", "block"])
             .groupBy("doc_id", "copy").agg(F.sum(F.col("n_words") * F.col("times")).alias("taken")))
 
 
@@ -172,11 +173,12 @@ def mix(docs: DataFrame, placed: DataFrame, slots: DataFrame) -> DataFrame:
     ``text`` is the piece and ``n_chars`` its length; the other columns are the document's.
     Sorting by shard and place gives the training order, and those columns come last.
     """
-    taken = (pieces(placed).join(slots, ["source_key", "block"]).groupBy("doc_id", "copy")
+    taken = (pieces(placed).join(slots.hint("merge"), ["source_key", "block"]).groupBy("doc_id", "copy")
              .agg(F.sort_array(F.collect_list(F.struct("shard", "place", "from_word", "n_words"))).alias("parts")))
+    # The documents' own columns stay inside a struct, where no name can clash.
     same_id = Window.partitionBy("doc_id").orderBy("size", "text_hash")
-    numbered = (docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)))
-                .withColumn("text_hash", F.xxhash64("text", "source"))
+    numbered = (docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text", "source").alias("text_hash"),
+                            F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).alias("size"))
                 .withColumn("copy", F.row_number().over(same_id)).drop("size", "text_hash"))
 
     @F.pandas_udf("array<string>")
@@ -184,7 +186,7 @@ def mix(docs: DataFrame, placed: DataFrame, slots: DataFrame) -> DataFrame:
         return pd.Series([cut_words(t, p) for t, p in zip(texts, parts)], dtype=object)
 
     rows = (numbered.join(taken, ["doc_id", "copy"])
-            .withColumn("piece", F.explode(F.arrays_zip(cut("text", "parts").alias("text"), F.col("parts").alias("at")))))
+            .withColumn("piece", F.explode(F.arrays_zip(cut("doc.text", "parts").alias("text"), F.col("parts").alias("at")))))
     values = {"text": F.col("piece.text"), "n_chars": F.length("piece.text").cast("long")}
-    return rows.select(*(values.get(c, F.col(c)).alias(c) for c in docs.columns),
+    return rows.select(*(values.get(c, F.col("doc")[c]).alias(c) for c in docs.columns),
                        F.col("piece.at.shard").alias("shard"), F.col("piece.at.place").alias("place"))

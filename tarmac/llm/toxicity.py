@@ -35,7 +35,7 @@ FIT_ROWS = 12_000
 MAX_STEMS = 300
 MAX_CLEAN_SHARE = 0.2
 TOXIC_SCORE = 0.3
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 
 def levels(times: int, n_words: int) -> int:

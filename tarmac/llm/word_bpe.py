@@ -24,7 +24,7 @@ from tarmac.llm.frames import share
 
 SHORT_WORD = 48
 #: Distinct stretches of text that a Python worker remembers.
-CACHED = 250_000
+CACHED = 200_000
 #: Texts encoded together and sent back together, which bounds a worker's memory.
 TEXTS = 128
 WORD_END = "</w>"
