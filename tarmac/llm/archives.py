@@ -45,15 +45,16 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, min_revisit_by
 
     A null html is an empty payload.  Of pages with equal payloads the one with the smallest
     page_id is the response and the others revisit it; rows that repeat that page_id are
-    responses too.  Payloads below ``min_revisit_bytes`` are always responses.
+    responses too, and rows without a page_id never stand for others.  Payloads below
+    ``min_revisit_bytes`` are always responses.
     """
     # Line breaks would end a header early.
     uri = F.regexp_replace("url", "[\r\n]+", " ")
     captured = (pages.select("page_id", uri.alias("uri"), F.coalesce("html", F.lit("")).alias("payload"))
                 .withColumn("size", F.octet_length("payload")).withColumn("digest", base32_sha1(F.col("payload"))))
-    first = (captured.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
+    first = (captured.where((F.col("size") >= min_revisit_bytes) & F.col("page_id").isNotNull()).groupBy("digest")
              .agg(F.min(F.struct("page_id", "uri")).alias("first")))
-    again = F.coalesce(F.col("first.page_id") != F.col("page_id"), F.lit(False))
+    again = F.col("first").isNotNull() & ~F.col("first.page_id").eqNullSafe(F.col("page_id"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.col("size").cast("string"), F.lit(RECORD_END))
     urn = lambda: F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))
@@ -70,7 +71,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, min_revisit_by
     request = _record("request", F.col("request_id"), "application/http; msgtype=request",
                       F.concat(F.lit("GET "), F.coalesce("uri", F.lit("/")), F.lit(" HTTP/1.1" + RECORD_END)),
                       Date=date, Target_URI=F.col("uri"), Concurrent_To=F.col("response_id"))
-    about = F.concat(F.lit("page: "), F.col("page_id").cast("string"), F.lit("\r\n"),
+    about = F.concat(F.lit("page: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("\r\n"),
                      F.when(F.col("again"), F.concat(F.lit("same-as-page: "), F.col("first.page_id").cast("string"),
                                                      F.lit("\r\n"))).otherwise(""))
     metadata = _record("metadata", F.col("metadata_id"), "application/warc-fields", about,

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import regex
 import sentencepiece
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tarmac.llm.frames import held_out, share, written
 
@@ -139,24 +139,40 @@ class PieceModel:
         return logs, sizes
 
 
+def even_shares(sizes: dict[str, int], max_rows: int) -> dict[str, float]:
+    """The part of each language's documents that makes all languages give equally many.
+
+    Small languages give all they have, and the others make up for them.
+    """
+    shares, left = {}, float(max_rows)
+    for i, (language, n) in enumerate(sorted(sizes.items(), key=lambda x: x[1])):
+        quota = min(n, left / (len(sizes) - i))
+        shares[language], left = quota / n, left - quota
+    return shares
+
+
 def fit(docs: DataFrame, pieces: list[str], max_rows: int = FIT_ROWS, rounds: int = FIT_ROUNDS) -> PieceModel:
-    """Piece probabilities from at most ``max_rows`` documents with a language, as many from each.
+    """Piece probabilities from at most ``max_rows`` documents with a language, about as many from each.
 
-    Held-out documents take no part.  What reaches this process is one number for each piece
-    and language.
+    Held-out documents take no part.  What reaches this process is one number for each language,
+    and for each piece and language.
     """
     spark = docs.sparkSession
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (docs.where(F.col("lang").isNotNull() & ~held_out("doc_id")).select("doc_id", "lang")
-              .withColumn("turn", turn).where(F.col("turn") <= max_rows)
-              .orderBy("turn", "lang").limit(max_rows).drop("turn"))
+    known = docs.where(F.col("lang").isNotNull() & ~held_out("doc_id")).select("doc_id", "lang")
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not sizes:
+        return PieceModel(pieces, [])
+    share_of = F.create_map(*map(F.lit, chain.from_iterable(even_shares(sizes, max_rows).items())))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    chosen = (known.where(draw < share_of[F.col("lang")])
+              .orderBy(F.xxhash64("doc_id", "lang"), "doc_id").limit(max_rows))
     words = written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                     .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS),
                                                                    F.lit(0))).alias("word"))
                     .groupBy("lang", "word").agg(F.count("*").cast("double").alias("n")), "word-counts")
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
     model = PieceModel(pieces, languages)
-    for _ in range(rounds if languages else 0):
+    for _ in range(rounds):
         current = share(spark, model)
 
         def expect(batches):

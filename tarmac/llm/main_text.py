@@ -99,8 +99,9 @@ def parse(page: str) -> Element:
             ended = ENDS_ITSELF.get(tag, ()) + ("p",)
             up = here
             while up.parent is not None and (up.tag in INLINE or up.tag in ended):
+                if up.tag in ended:
+                    here = up.parent
                 up = up.parent
-                here = up
         child = Element(tag, here, _skipped(tag, token["attributes"], here))
         here.children.append(child)
         if not token["attributes"].endswith("/") and child.depth < DEEPEST:

@@ -81,13 +81,13 @@ def best_scores(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, da
 def search(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIVOTS) -> DataFrame:
     """query_id, rank, vec_id and score of the k highest inner products of every query.
 
-    ``vectors`` has vec_id and ``vector``, an array of whole numbers; rows with a null one take
-    no part.  ``is_query`` picks the queries, which are searched against every row but their own.
+    ``vectors`` has vec_id and ``vector``, an array of whole numbers; rows where either is
+    null take no part.  ``is_query`` picks the queries, which are searched against every row but their own.
     Rows that repeat a vec_id count once, with the smallest vector.  Of shorter vectors the
     missing components count as zero.
     """
     spark = vectors.sparkSession
-    vectors = written(vectors.where("vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
+    vectors = written(vectors.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     width, reach = vectors.agg(F.max(F.size("vector")), F.max(square)).first()
     schema = "query_id long, rank int, vec_id long, score long"
@@ -132,7 +132,7 @@ def search(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIVOTS) -
     def send_queries(batches):
         _, blocks, slices = plan.value
         for b in batches:
-            block = [f"{c}.{i % blocks[c]}" for c, i in zip(b["cell"], b["vec_id"] // 50)]
+            block = [f"{c}.{h % blocks[c]}" for c, h in zip(b["cell"], pd.util.hash_array(b["vec_id"].to_numpy()).tolist())]
             b = b.assign(task=[[f"{x}.{s}" for s in range(slices[c])] for c, x in zip(b["cell"], block)])
             yield b[["vec_id", "vector", "task"]].explode("task")
 

@@ -149,6 +149,11 @@ def test_forward_algorithm_sums_every_segmentation():
     assert np.exp(model.word_logs(["ab"])[0, 0]) == pytest.approx(0.1 * 0.3 + 0.15 + 0.2 * 0.2 * 0.3 + 0.2 * 0.05)
 
 
+def test_languages_share_the_sample_evenly():
+    assert language_id.even_shares({"a": 1000, "b": 10, "c": 500}, 210) == {"b": 1.0, "c": 0.2, "a": 0.1}
+    assert language_id.even_shares({"a": 3, "b": 4}, 100) == {"a": 1.0, "b": 1.0}
+
+
 def test_languages_of_held_out_texts(spark, docs, no_docs):
     # Made-up sentences from the everyday words of two languages.
     words = {"en": "the house and garden with water over there this thing", "de": "das haus und der garten mit wasser über dort dieses ding"}

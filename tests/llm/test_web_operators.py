@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -36,6 +37,12 @@ def test_archives_give_back_every_payload(spark, pages):
         stored = first[r["html"] or ""] == r["page_id"]
         assert g["record_type"] == ("response" if stored else "revisit")
         assert bytes(g["payload"]) == (payload if stored else b"")
+    path = scratch_path(spark, "archive-test")
+    archives.write_archives(spark.createDataFrame([(None, "u", "same"), (4, "u", "same"), (9, "u", "same")],
+                                                  "page_id long, url string, html string"), path, "2024-01-01T00:00:00Z")
+    same = archives.metadata_field("same-as-page").alias("same")
+    assert Counter((r["record_type"], r["same"]) for r in archives.read_captures(spark, path).select(
+        "response.record_type", same).collect()) == {("response", None): 1, ("revisit", "4"): 2}
     none = scratch_path(spark, "archive-test")
     archives.write_archives(pages.where("page_id < 0"), none, "2024-01-01T00:00:00Z")
     assert archives.read_captures(spark, none).count() == 0
@@ -66,7 +73,7 @@ def test_search_equals_brute_force(spark, vectors, monkeypatch):
     if vectors == "huge":
         data *= 1e7
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(data)]
-    odd = [(600, None), (650, [None] * 8), (700, [float("nan")] * 8)]
+    odd = [(600, None), (650, [None] * 8), (700, [float("nan")] * 8), (None, [1e3] * 8)]
     frame = spark.createDataFrame(rows + odd + rows[:1], "vec_id long, embedding array<double>")
     whole = frame.select("vec_id", voronoi_knn.whole_numbers(F.col("embedding")).alias("vector"))
     got = sorted(map(tuple, voronoi_knn.search(whole, F.col("vec_id") % 50 == 0, 5).collect()))
@@ -87,6 +94,7 @@ def test_main_text_leaves_out_what_surrounds_it(pages):
       <div class="comments"><p>nice, post, this</p></div><form><p>mail</p></form></div></div><footer>f</footer>"""
     assert main_text.extract(page) == "Fish & chips\n\nFirst, part with a link goes on.\n\nSecond é part ends"
     assert main_text.extract("<div>" * 5000 + "deep") == "deep"
+    assert main_text.extract("<div><p>Text</p><span class=ad><div>Buy</div></span></div>") == "Text"
     assert [main_text.extract(x) for x in (None, "", "<div", "<!-- x")] == [""] * 4
     got = {r["page_id"]: r["digest"] for r in main_text.extract_pages(pages, "digest").collect()}
     assert got[1] == "one" and got[3] == "" and len(got[5]) == 50_000
