@@ -1,26 +1 @@
 """Built-in column expressions: flags, bands, labels, rates, scores and formatting."""
-
-from tarmac.functions.expressions import (
-    carrier_label,
-    cancellation_cause,
-    distance_band,
-    file_year,
-    fixed_text,
-    floor_at_zero,
-    is_delayed,
-    is_known_carrier,
-    lookup,
-    month_name,
-    ratio,
-    risk_score,
-    round_display,
-    route_label,
-    weekday_name,
-    weekday_rank,
-)
-
-__all__ = [
-    "carrier_label", "cancellation_cause", "distance_band", "file_year", "fixed_text",
-    "floor_at_zero", "is_delayed", "is_known_carrier", "lookup", "month_name", "ratio",
-    "risk_score", "round_display", "route_label", "weekday_name", "weekday_rank",
-]

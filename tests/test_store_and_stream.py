@@ -11,7 +11,7 @@ from tarmac import schema
 from tarmac.operators import summaries as S
 from tarmac.plans.catalog import flights as read_flights, read_table
 from tarmac.sources import summary_store, warehouse
-from tarmac.streaming import landing_stream, route_carrier_stream
+from tarmac.streaming import landing_stream, summary_stream
 
 from support import assert_same_rows
 
@@ -97,22 +97,22 @@ def test_refresh_of_a_year_without_flights_empties_it(spark, flights):
 def test_route_carrier_stream_survives_restarts(spark, flights):
     base = tempfile.mkdtemp(prefix="tarmac-stream-")
     src, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
-    assert route_carrier_stream.current_stats(spark, out).count() == 0
-    assert route_carrier_stream.compact(spark, out) is None
+    assert summary_stream.current_summary(spark, "route_carrier_stats", out).count() == 0
+    assert summary_stream.compact(spark, "route_carrier_stats", out) is None
     waves = flights.randomSplit([0.3, 0.3, 0.4], seed=11)
     for i, wave in enumerate(waves):
         wave.repartition(3).write.mode("append").parquet(src)
-        q = route_carrier_stream.start_route_carrier_stream(spark, src, out, ckpt,
-                                                            max_files_per_trigger=2)
+        q = summary_stream.start_summary_stream(spark, "route_carrier_stats", src, out, ckpt,
+                                                max_files_per_trigger=2)
         q.awaitTermination()
         if i == 1:
-            assert route_carrier_stream.compact(spark, out) is not None
+            assert summary_stream.compact(spark, "route_carrier_stats", out) is not None
     # A run with nothing new changes nothing.
-    route_carrier_stream.start_route_carrier_stream(spark, src, out, ckpt).awaitTermination()
-    got = route_carrier_stream.current_stats(spark, out).toPandas()
+    summary_stream.start_summary_stream(spark, "route_carrier_stats", src, out, ckpt).awaitTermination()
+    got = summary_stream.current_summary(spark, "route_carrier_stats", out).toPandas()
     assert_same_rows(got, S.summarize(flights, "route_carrier_stats").toPandas())
-    route_carrier_stream.compact(spark, out)
-    again = route_carrier_stream.current_stats(spark, out).toPandas()
+    summary_stream.compact(spark, "route_carrier_stats", out)
+    again = summary_stream.current_summary(spark, "route_carrier_stats", out).toPandas()
     assert_same_rows(again, S.summarize(flights, "route_carrier_stats").toPandas())
 
 
