@@ -62,6 +62,21 @@ def test_rules_then_trust(spark, pages):
     assert url_trust.judge(pages.where("page_id < 0"), rules).count() == 0
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_a_blocked_section_leaves_the_rest_of_its_host(spark, copies):
+    rules = [url_trust.rule("block", "net/es/"), url_trust.rule("block", "bad.org/"), url_trust.rule("allow", "good.com/")]
+    link = '<a href="http://{}/p">l</a>'.format
+    rows = []
+    for i in range(copies):
+        rows += [(1, f"http://a{i}.net/es/1", ""), (2, f"http://a{i}.net/en/1", ""), (3, f"http://a{i}.net/de/1", ""),
+                 (4, f"http://bad.org/{i}", ""), (5, f"http://spam{i}.org/", link("bad.org")), (6, f"http://good.com/{i}", ""),
+                 (7, f"http://fan{i}.org/", link(f"a{i}.net") + link("good.com") * 9)]
+    got = url_trust.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()
+    assert {(r["page_id"], r["verdict"]) for r in got} == {
+        (1, "block"), (2, "allow"), (3, "allow"), (4, "block"), (5, "block"), (6, "allow"), (7, "allow")}
+    assert all(abs(r["distrust"] - 1 / 3) < 1e-9 for r in got if r["page_id"] == 2)
+
+
 @pytest.mark.parametrize("vectors", ["spread", "one vector", "huge"])
 def test_search_equals_brute_force(spark, vectors, monkeypatch):
     monkeypatch.setattr(voronoi_knn, "QUERY_BLOCK", 3)
