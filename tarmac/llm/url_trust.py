@@ -21,7 +21,7 @@ ROUNDS = 12
 SAVE_EVERY = 4
 #: A host is blocked if distrust - trust, as shares of what reaches it over links, is above this.
 MARGIN = 0.25
-LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
+LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 
 
 @dataclass(frozen=True)
@@ -63,9 +63,10 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Links between different hosts (source, target, n), from the anchors in ``html``."""
+    """Links between different hosts (source, target, n), from the anchors in ``html``, with or without a scheme."""
+    url = F.when(F.col("url").startswith("//"), F.concat(F.lit(":"), "url")).otherwise(F.col("url"))
     return (pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("url"))
-            .select("source", url_host(F.col("url")).alias("target"))
+            .select("source", url_host(url).alias("target"))
             .where("source != '' and target != '' and source != target")
             .groupBy("source", "target").agg(F.count("*").cast("double").alias("n")))
 

@@ -77,6 +77,12 @@ def test_a_blocked_section_leaves_the_rest_of_its_host(spark, copies):
     assert all(abs(r["distrust"] - 1 / 3) < 1e-9 for r in got if r["page_id"] == 2)
 
 
+def test_links_without_a_scheme_count(spark):
+    html = """<a href="//Other.org/x">1</a><a href=//other.org>2</a><a href='https://third.org/?u=//x'>3</a><a href="/own//x">4</a>"""
+    links = url_trust.host_links(spark.createDataFrame([("a.org", html)], "host string, html string")).collect()
+    assert {(r["target"], r["n"]) for r in links} == {("other.org", 2.0), ("third.org", 1.0)}
+
+
 @pytest.mark.parametrize("vectors", ["spread", "one vector", "huge"])
 def test_search_equals_brute_force(spark, vectors, monkeypatch):
     monkeypatch.setattr(voronoi_knn, "QUERY_BLOCK", 3)
