@@ -2,7 +2,8 @@
 
 Every paragraph earns points for its length and its commas.  They pass to the elements around
 it, less with each level, and an element's total is discounted by the share of its text that
-lies in links.  The best container is kept, with those of its siblings that score well too.
+lies in links.  The best container is kept.  If it lies in an article or main element, so is all
+else in there that is not mostly links; if not, so is what stands beside it, by the same measure.
 Menus, forms, adverts, notices, reader comments and the like are left out before that.
 """
 
@@ -39,7 +40,7 @@ NOT_ARTICLE = frozenset(
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 #: Elements nested deeper than this stand beside each other instead.
 DEEPEST = 250
-#: The share of the best container's score from which a sibling is kept.
+#: The share of the best container's score from which a sibling is kept even if it is mostly links.
 SIBLING_SHARE = 0.2
 
 
@@ -167,19 +168,29 @@ def extract(page: str | None) -> str:
             up, level = up.parent, level * 2
     score = {e: e.points * max(0.0, 1 - links[e] / size[e]) for e in size}
     best = max(score, key=score.__getitem__)  # of equals, the first on the page
+    whole, up = None, best
+    while up is not None:
+        whole, up = up if up.tag in ("article", "main") else whole, up.parent
     kept = {best}
     for e in best.parent.children if best.parent else ():
         if isinstance(e, Element) and e in size and (
                 score[e] >= SIBLING_SHARE * score[best]
-                or e.tag == "p" and size[e] > 80 and links[e] < size[e] / 4):
+                or e.tag == "p" and size[e] > 80 and links[e] < size[e] / 4
+                or whole is None and links[e] <= size[e] / 2):
             kept.add(e)
 
-    def within(e: Element | None) -> bool:
-        while e is not None and e not in kept:
+    def within(e: Element | None, some: set[Element]) -> bool:
+        while e is not None and e not in some:
             e = e.parent
         return e is not None
 
-    return "\n\n".join(text for owner, text, _ in found if within(owner))
+    def beside(owner: Element, text: str, linked: int) -> bool:
+        # A title often links to its own page.
+        return (linked <= len(text) / 2 or owner.tag == "h1") and (
+            within(owner, {whole}) if whole else owner is best.parent)
+
+    return "\n\n".join(text for owner, text, linked in found
+                       if within(owner, kept) or beside(owner, text, linked))
 
 
 def extract_pages(pages: DataFrame, into: str = "text") -> DataFrame:

@@ -119,3 +119,14 @@ def test_main_text_leaves_out_what_surrounds_it(pages):
     assert [main_text.extract(x) for x in (None, "", "<div", "<!-- x")] == [""] * 4
     got = {r["page_id"]: r["digest"] for r in main_text.extract_pages(pages, "digest").collect()}
     assert got[1] == "one" and got[3] == "" and len(got[5]) == 50_000
+
+
+def test_main_text_keeps_the_whole_article():
+    long = "A long paragraph, with commas, that tells most of the story. " * 5
+    body = f"<div><p>{long}</p><p>{long}</p></div>"
+    want = ["Title", "By someone", long.strip(), long.strip(), "Short end."]
+    inside = f"<h1>Title</h1><p>By someone</p>{body}<section><p>Short end.</p></section><ul><li><a href=x>Other story</a></ul>"
+    for page in (f"<article>{inside}</article>", f"<main><div>{inside}</div></main>", f"<body><div>{inside}</div></body>",
+                 f"<main><h1><a href=x>Title</a></h1>By someone<article>{body}</article><p>Short end.</p></main>",
+                 f"<div><h2>Title</h2>By someone{body}<p>Short end.</p></div>"):
+        assert main_text.extract(page).split("\n\n") == want
