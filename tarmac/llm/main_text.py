@@ -4,7 +4,8 @@ Every paragraph earns points for its length and its commas.  They pass to the el
 it, less with each level, and an element's total is discounted by the share of its text that
 lies in links.  The best container is kept.  If it lies in an article or main element, so is all
 else in there that is not mostly links; if not, so is what stands beside it, by the same measure.
-Menus, forms, adverts, notices, reader comments and the like are left out before that.
+Menus, forms, adverts, notices, reader comments and the like are left out before that, but not an
+element that holds the article and only has such a word in its class or id.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ NOT_ARTICLE = frozenset(
     "subscription signup login comment comments reply replies disqus share sharing social related recommended "
     "breadcrumb breadcrumbs popup modal overlay pagination pager widget toolbar complementary contentinfo "
     "search masthead hidden".split())
+#: Those of them that mark what follows an article, and may be longer or hold articles of its own.
+AFTERWARDS = frozenset("comment comments reply replies disqus related recommended".split())
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 #: Elements nested deeper than this stand beside each other instead.
 DEEPEST = 250
@@ -45,33 +48,36 @@ SIBLING_SHARE = 0.2
 
 
 class Element:
-    __slots__ = ("tag", "inside", "parent", "children", "skipped", "points", "depth")
+    __slots__ = ("tag", "inside", "parent", "children", "skipped", "words", "points", "depth")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, words: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.skipped, self.words = tag, parent, skipped, words
         self.inside = parent is not None and (parent.inside or parent.tag in ("article", "main"))
         self.children: list[Element | str] = []
         self.points = 0.0
         self.depth = parent.depth + 1 if parent is not None else 0
 
 
-def _skipped(tag: str, attributes: str, parent: Element) -> bool:
+def _marks(tag: str, attributes: str, parent: Element) -> tuple[bool, frozenset[str]]:
+    """Whether to skip an element, and the words in its class and id that speak against it."""
     if parent.skipped or tag in NEVER_TEXT:
-        return True
+        return True, frozenset()
     if tag == "header" and not (parent.inside or parent.tag in ("article", "main")):
-        return True
+        return True, frozenset()
+    words: frozenset[str] = frozenset()
     if not attributes or tag in ("body", "html", "article", "main"):
-        return False
+        return False, words
     for name, a, b, c, hidden in ATTRIBUTES.findall(attributes):
         value, name = a or b or c, name.lower()
         if hidden or (name == "aria-hidden" and value == "true") or (
                 name == "style" and "display:none" in value.replace(" ", "")):
-            return True
+            return True, words
         if name in ("class", "id", "role"):
-            parts = {p.lower() for p in NAME_PARTS.findall(value)}
-            if parts & NOT_ARTICLE:
-                return True
-    return False
+            found = NOT_ARTICLE.intersection(p.lower() for p in NAME_PARTS.findall(value))
+            if found and name == "role":
+                return True, words
+            words |= found
+    return False, words
 
 
 def parse(page: str) -> Element:
@@ -103,7 +109,7 @@ def parse(page: str) -> Element:
                 if up.tag in ended:
                     here = up.parent
                 up = up.parent
-        child = Element(tag, here, _skipped(tag, token["attributes"], here))
+        child = Element(tag, here, *_marks(tag, token["attributes"], here))
         here.children.append(child)
         if not token["attributes"].endswith("/") and child.depth < DEEPEST:
             here = child
@@ -112,8 +118,11 @@ def parse(page: str) -> Element:
     return root
 
 
-def blocks(element: Element) -> list[tuple[Element, str, int]]:
-    """(element, text, characters in links) of every block of text, in page order."""
+def blocks(element: Element, wrappers: set[Element] | None = None) -> list[tuple[Element, str, int]]:
+    """(element, text, characters in links) of every block of text, in page order.
+
+    Of the elements with words that speak against them, only ``wrappers`` count, or all if it is None.
+    """
     found: list[tuple[Element, str, int]] = []
     text: list[str] = []
     linked = 0
@@ -132,7 +141,7 @@ def blocks(element: Element) -> list[tuple[Element, str, int]]:
             if isinstance(child, str):
                 text.append(child)
                 linked += len(child) if in_link else 0
-            elif child.skipped:
+            elif child.skipped or (child.words and wrappers is not None and child not in wrappers):
                 continue
             elif child.tag in INLINE:
                 walk(child, owner, in_link or child.tag == "a")
@@ -146,11 +155,44 @@ def blocks(element: Element) -> list[tuple[Element, str, int]]:
     return found
 
 
+def find_wrappers(root: Element) -> set[Element]:
+    """Elements that hold an article or most of the paragraphs, whatever their class and id say.
+
+    What follows an article may do so too; it must also hold the first block of the article.
+    """
+    found = blocks(root)
+    paragraphs = any(owner.tag == "p" for owner, _, _ in found)
+    held: dict[Element, int] = {}
+    around_article: set[Element] = set()
+    first, first_in_article, total = None, False, 0
+    for owner, text, _ in found:
+        n = len(text) if owner.tag == "p" or not paragraphs else 0
+        total += n
+        up, in_article = owner, False
+        while up is not None:
+            if up.words:
+                held[up] = held.get(up, 0) + n
+                if in_article:
+                    around_article.add(up)
+            in_article = in_article or up.tag in ("article", "main")
+            up = up.parent
+        if first is None and n or in_article and not first_in_article:
+            first, first_in_article = owner, in_article
+    around_first = set()
+    while first is not None:
+        around_first.add(first)
+        first = first.parent
+    return {e for e, n in held.items()
+            if (e in around_article or 2 * n > total and (e.inside or not first_in_article))
+            and (e in around_first or not e.words & AFTERWARDS)}
+
+
 def extract(page: str | None) -> str:
     """The main text: blocks in page order, joined by an empty line; empty if there is none."""
     if not page:
         return ""
-    found = blocks(parse(page))
+    root = parse(page)
+    found = blocks(root, find_wrappers(root))
     if not found:
         return ""
     size: dict[Element, int] = {}

@@ -130,3 +130,14 @@ def test_main_text_keeps_the_whole_article():
                  f"<main><h1><a href=x>Title</a></h1>By someone<article>{body}</article><p>Short end.</p></main>",
                  f"<div><h2>Title</h2>By someone{body}<p>Short end.</p></div>"):
         assert main_text.extract(page).split("\n\n") == want
+
+
+@pytest.mark.parametrize("name", ["layout has-sidebar", "comments-open", "no-banner"])
+def test_main_text_survives_the_names_of_its_wrappers(name):
+    text, other = "<p>Some text, and more of it.</p>", "<p>Quite another thing, and far longer than the text. It goes on.</p>"
+    for page in (f"<div class='{name}'><article>{text}</article></div>", f"<main><div id='{name}'>{text}</div></main>",
+                 f"<div class='{name}'><div>{text}</div></div>",
+                 f"<div class='{name}'><article>{text}</article><div class=sidebar>{other}</div></div>",
+                 f"<div class='{name}'><div>{text}</div><div class=comments>{other}</div></div>",
+                 f"<main class='{name}'><article>{text}</article><div class=comments><article>{other}</article></div></main>"):
+        assert main_text.extract(page) == "Some text, and more of it."
