@@ -7,7 +7,7 @@ reads it, so a lost executor never costs more than the current stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tarmac.llm import language_id, quality, simhash, source_mix, word_bpe
 from tarmac.llm.frames import read_table, written
@@ -31,10 +31,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates, in one row."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    row = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return docs.join(first, "doc_id").withColumn("row_", row).where("row_ = 1").select(docs.columns)
+    """The document with the smallest id of every group of near-duplicates, in one row.
+
+    Rows are told apart by a key of their own, so texts that share an id, or have none, are kept
+    like others.  A document without an id stands for its group only if no other has one.
+    """
+    keyed = written(docs.withColumn("row_", F.monotonically_increasing_id()), "keyed-documents")
+    groups = (simhash.near_duplicates(keyed.select(F.col("row_").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("row_"), "component_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "row_")
+    first = (keyed.select("row_", "doc_id", F.xxhash64("text").alias("text_hash")).join(groups, "row_")
+             .groupBy("component_id").agg(F.min_by("row_", order).alias("row_")).select("row_"))
+    return keyed.join(first, "row_").select(docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

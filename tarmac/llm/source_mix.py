@@ -185,7 +185,8 @@ def mix(docs: DataFrame, placed: DataFrame, slots: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, parts: pd.Series) -> pd.Series:
         return pd.Series([cut_words(t, p) for t, p in zip(texts, parts)], dtype=object)
 
-    rows = (numbered.join(taken, ["doc_id", "copy"])
+    same = F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("d.copy") == F.col("t.copy"))
+    rows = (numbered.alias("d").join(taken.alias("t"), same)
             .withColumn("piece", F.explode(F.arrays_zip(cut("doc.text", "parts").alias("text"), F.col("parts").alias("at")))))
     values = {"text": F.col("piece.text"), "n_chars": F.length("piece.text").cast("long")}
     return rows.select(*(values.get(c, F.col("doc")[c]).alias(c) for c in docs.columns),

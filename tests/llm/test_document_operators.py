@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from conftest import sentence
 from tarmac.llm import boosted_trees, components, language_id, quality, simhash, source_mix, toxicity, word_bpe
 
@@ -180,3 +181,12 @@ def test_toxic_texts_of_held_out_rows(spark, docs, no_docs):
     assert all(0 <= r["toxicity"] < toxicity.TOXIC_SCORE for r in toxicity.rate(docs, model).collect())
     bare = toxicity.fit(no_docs, labels.where("doc_id < 0"))
     assert bare.score("what an idiot") > 0.5 > bare.score(None)
+
+
+def test_each_group_keeps_one_row_whatever_its_ids(spark):
+    rows = [(None, sentence(1)), (None, sentence(2)), (7, sentence(3)), (7, sentence(4)), (5, sentence(4)), (None, sentence(4))]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    want = Counter([(None, sentence(1)), (None, sentence(2)), (7, sentence(3)), (5, sentence(4))])
+    one = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert Counter((r["doc_id"], r["text"]) for r in one.collect()) == want
+    assert Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.mix_by_weight(spark, one, "").collect()).keys() == want.keys()
