@@ -46,11 +46,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of documents that the mix takes, each as often as it takes it."""
+    """The pieces of documents that the mix takes, each as often as it takes it, in training order."""
     placed = written(source_mix.place_documents(docs), "mix-places")
     sizes = source_mix.source_sizes(placed)
     slots = source_mix.draw_slots(spark, source_mix.set_targets(sizes, repeating_weights(sizes)))
-    return source_mix.mix(docs, placed, slots).select(docs.columns)
+    return source_mix.mix(docs, placed, slots).orderBy("shard", "place", "doc_id").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

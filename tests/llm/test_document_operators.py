@@ -190,3 +190,14 @@ def test_each_group_keeps_one_row_whatever_its_ids(spark):
     one = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert Counter((r["doc_id"], r["text"]) for r in one.collect()) == want
     assert Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.mix_by_weight(spark, one, "").collect()).keys() == want.keys()
+
+
+def test_the_mix_is_in_training_order(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SHARD_SLOTS", 8)
+    docs = spark.createDataFrame([(i, sentence(i, 200), f"s{i % 3}") for i in range(40)], "doc_id long, text string, source string")
+    placed = source_mix.place_documents(docs)
+    sizes = source_mix.source_sizes(placed)
+    slots = source_mix.draw_slots(spark, source_mix.set_targets(sizes, corpus_pipeline.repeating_weights(sizes)))
+    want = sorted((r["shard"], r["place"], r["doc_id"], r["text"]) for r in source_mix.mix(docs, placed, slots).collect())
+    got = [(r["doc_id"], r["text"]) for r in corpus_pipeline.mix_by_weight(spark, docs, "").collect()]
+    assert want[-1][0] > 1 and got == [r[2:] for r in want]
