@@ -13,8 +13,8 @@ from tarmac.llm import language_id, quality, simhash, source_mix, word_bpe
 from tarmac.llm.frames import read_table, written
 from tarmac.llm.queries import repeating_weights, vocabulary
 
-#: A text whose language is less certain than this is a jumble of several.
-LEAST_LANGUAGE_SCORE = 0.5
+#: A text with a smaller share of words that favour its language is a jumble of several.
+LEAST_WORD_SHARE = 0.5
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,9 +24,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that the documents themselves teach, with a clear score."""
+    """Documents in a language that the documents themselves teach, and in which most words are."""
     model = language_id.fit(docs, language_id.read_pieces(vocabulary("piece_bpe_32k.model")))
-    sure = (F.col("language_.lang_pred") != language_id.UNDETERMINED) & (F.col("language_.score") >= LEAST_LANGUAGE_SCORE)
+    sure = (F.col("language_.lang_pred") != language_id.UNDETERMINED) & (F.col("language_.word_share") >= LEAST_WORD_SHARE)
     return language_id.identify(docs, model, "language_").where(sure).drop("language_")
 
 

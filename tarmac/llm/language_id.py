@@ -120,8 +120,9 @@ class PieceModel:
             backward[end - size, :n] += after
         return total.reshape(-1, len(self.languages))[:len(self.pieces)]
 
-    def text_logs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Log-probabilities of whole texts (texts, languages), and their numbers of words."""
+    def text_logs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log-probabilities of whole texts (texts, languages), their numbers of words, and how many
+        of these are at least as likely in the text's best language as in any other."""
         found = [regex.findall(LETTERS, t.lower()) if t else [] for t in texts]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         words = list(chain.from_iterable(found))
@@ -136,7 +137,11 @@ class PieceModel:
         text = np.repeat(np.arange(len(texts)), sizes)
         logs = np.stack([np.bincount(text, self.scores[rows, k], len(texts))
                          for k in range(len(self.languages))], axis=1)
-        return logs, sizes
+        if not self.languages:
+            return logs, sizes, np.zeros(len(texts))
+        scores = self.scores[rows]
+        agree = scores[np.arange(len(rows)), logs.argmax(axis=1)[text]] >= scores.max(axis=1)
+        return logs, sizes, np.bincount(text, agree, len(texts))
 
 
 def even_shares(sizes: dict[str, int], max_rows: int) -> dict[str, float]:
@@ -194,24 +199,28 @@ def fit(docs: DataFrame, pieces: list[str], max_rows: int = FIT_ROWS, rounds: in
 
 
 def identify(docs: DataFrame, model: PieceModel, into: str = "language") -> DataFrame:
-    """``docs`` with a struct column ``into``: ``lang_pred`` and ``score``, its posterior probability.
+    """``docs`` with a struct column ``into``: ``lang_pred``, ``score``, its posterior probability,
+    and ``word_share``, the share of words that no other language makes likelier.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text when the
+    The score of a long text is close to one even if the text mixes languages; the share is not.
+    A text that is null or has no letter is ``und`` with score and share 0, as is every text when the
     model has no language.  A column named ``into`` is replaced; all others stay.
     """
     shared = share(docs.sparkSession, model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, word_share double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        m, names, scores = shared.value, [], []
+        m, names, scores, shares = shared.value, [], [], []
         texts = texts.tolist()
         for i in range(0, len(texts) if m.languages else 0, TEXTS):
-            logs, sizes = m.text_logs(texts[i:i + TEXTS])
+            logs, sizes, agree = m.text_logs(texts[i:i + TEXTS])
             best = logs.argmax(axis=1)
             share_of_best = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
             names += [m.languages[b] if n else UNDETERMINED for b, n in zip(best, sizes)]
             scores += np.where(sizes > 0, share_of_best, 0.0).tolist()
+            shares += (agree / np.maximum(sizes, 1)).tolist()
         return pd.DataFrame({"lang_pred": names or [UNDETERMINED] * len(texts),
-                             "score": scores or [0.0] * len(texts)})
+                             "score": scores or [0.0] * len(texts),
+                             "word_share": shares or [0.0] * len(texts)})
 
     return docs.withColumn(into, predict.asNondeterministic()("text"))

@@ -46,7 +46,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = language_id.fit(docs, language_id.read_pieces(vocabulary("piece_bpe_32k.model")))
     return (language_id.identify(docs.select("doc_id", "text"), model)
-            .select("doc_id", held_out("doc_id").alias("held_out"), "language.*"))
+            .select("doc_id", held_out("doc_id").alias("held_out"), "language.lang_pred", "language.score"))
 
 
 def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

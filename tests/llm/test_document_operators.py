@@ -201,3 +201,13 @@ def test_the_mix_is_in_training_order(spark, monkeypatch):
     want = sorted((r["shard"], r["place"], r["doc_id"], r["text"]) for r in source_mix.mix(docs, placed, slots).collect())
     got = [(r["doc_id"], r["text"]) for r in corpus_pipeline.mix_by_weight(spark, docs, "").collect()]
     assert want[-1][0] > 1 and got == [r[2:] for r in want]
+
+
+def test_jumbles_of_languages_are_left_out(spark):
+    # Made-up sentences from the everyday words of three languages.
+    words = {"en": "the house and garden with water over there this thing", "de": "das haus und der garten mit wasser über dort dieses",
+             "fr": "la maison et le jardin avec eau sur cette chose"}
+    rows = [(3 * i + n, " ".join(words[k].split()[(i * j) % 10] for j in range(1, 12)), k) for i in range(80) for n, k in enumerate(words)]
+    docs = spark.createDataFrame([*rows, (999, " ".join(words.values()), None)], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert 999 not in kept and len(kept) >= 0.95 * len(rows)
