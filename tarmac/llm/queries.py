@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tarmac.llm import (archives, language_id, main_text, quality, simhash, source_mix, toxicity, url_trust,
-                        voronoi_knn, word_bpe)
+from tarmac.llm import (archives, language_id, main_text, merkle, quality, simhash, source_mix, toxicity, url_trust,
+                        voronoi_knn, whitening, word_bpe)
 from tarmac.llm.frames import held_out, read_table, written
 from tarmac.session import scratch_path
 
@@ -120,3 +120,26 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").select(
         "vec_id", voronoi_knn.whole_numbers(F.col("embedding")).alias("vector"))
     return voronoi_knn.search(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the four directions in which the vectors vary most, at unit variance."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return whitening.whiten(vectors.select("vec_id", voronoi_knn.whole_numbers(F.col("embedding")).alias("vector")))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A digest of all documents, a proof for each, and whether changed rows are found out.
+
+    One document in seven gets a changed length before it is checked against the root.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    checked = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    told = [merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text"))
+            for n in (F.col("n_chars"), checked)]
+    rows = docs.select("doc_id", "lang", told[0].alias("leaf"),
+                       F.when(checked != F.col("n_chars"), told[1]).alias("changed"))
+    return (merkle.manifest(rows, "lang", "doc_id")
+            .select("row.doc_id", "row.leaf", "subroot", "root", merkle.proof_digest("steps").alias("proof_sha256"),
+                    merkle.fold(F.coalesce("row.changed", "row.leaf"), "steps").alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
