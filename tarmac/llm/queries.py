@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tarmac.llm import (archives, language_id, main_text, merkle, quality, simhash, source_mix, toxicity, url_trust,
-                        voronoi_knn, whitening, word_bpe)
+from tarmac.llm import (archives, language_id, main_text, merkle, minhash, quality, simhash, source_mix, toxicity,
+                        url_trust, voronoi_knn, whitening, word_bpe)
 from tarmac.llm.frames import held_out, read_table, written
 from tarmac.session import scratch_path
 
@@ -64,6 +64,11 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest document of every group whose two-word shingles overlap by 80 % or more."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), words=2)
+
+
 def repeating_weights(sources) -> dict[str | None, float]:
     """Weights 1, 2, 3, 1, 2, 3 and so on, in the order of the sources."""
     return {s: float(i % 3 + 1) for i, s in enumerate(sources)}
