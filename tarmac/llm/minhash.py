@@ -13,6 +13,7 @@ tried that still lie in different groups.
 from __future__ import annotations
 
 from math import exp, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,15 +27,16 @@ from tarmac.llm.frames import written
 SHINGLE_WORDS = 5
 #: Least shared part of two sets' union, in percent.
 SIMILARITY = 80
-#: A pair at 80 % shares none of 40 bands of five samples once in ten million times.
-BANDS, BAND_SAMPLES, SAMPLES = 40, 5, 256
-SKETCH_BITS = 1024
+#: A pair at 80 % shares none of 32 bands of five samples three times in a million; others rarer still.
+BANDS, BAND_SAMPLES = 32, 5
+SAMPLES = BANDS * BAND_SAMPLES
+SKETCH_BITS = 512
 #: Sets in one side of a comparison, and in a part of a crowded band.
-TILE, PART = 512, 8192
-#: Texts, and products of shingles and samples, held at once.
-TEXTS, PRODUCTS = 64, 1 << 20
+TILE, PART = 256, 8192
+#: Texts, and shingles of a text, worked on at once.
+TEXTS, SHINGLES = 64, 1024
 UPPER_TO_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-_NUMBERS = np.random.default_rng(20).integers(0, 2 ** 64, (3, SAMPLES), dtype=np.uint64) | np.uint64(1)
+_ORDERS = np.random.default_rng(20).integers(0, 2 ** 32, (2, SAMPLES, 1), dtype=np.uint32) | np.uint32(1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,18 +62,19 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
 
 def samples(hashes: np.ndarray) -> np.ndarray:
-    """The smallest element of a set in each of ``SAMPLES`` random orders."""
-    least = np.full(SAMPLES, 2 ** 64 - 1, dtype=np.uint64)
-    step = PRODUCTS // SAMPLES
-    for i in range(0, len(hashes), step):
-        ranks = (hashes[i:i + step, None] ^ _NUMBERS[0]) * _NUMBERS[1]
-        np.minimum(least, ranks.min(axis=0), out=least)
+    """The rank of the first element of a set in each of ``SAMPLES`` random orders."""
+    least = np.full(SAMPLES, 2 ** 32 - 1, dtype=np.uint32)
+    upper = (hashes >> np.uint64(32)).astype(np.uint32)
+    for i in range(0, len(upper), SHINGLES):
+        ranks = upper[i:i + SHINGLES] ^ _ORDERS[0]
+        ranks *= _ORDERS[1]
+        np.minimum(least, ranks.min(axis=1), out=least)
     return least
 
 
 def odd_sketch(least: np.ndarray) -> bytes:
     """One bit per hash value of the samples: set if an odd number of them fell there."""
-    places = _mixed(least ^ _NUMBERS[2]) % np.uint64(SKETCH_BITS)
+    places = _mixed(least + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))) % np.uint64(SKETCH_BITS)
     return np.packbits((np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(bool)).tobytes()
 
 
@@ -92,7 +95,7 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 hashes = shingles(text, words)
                 least = samples(hashes)
-                bands = (least[:BANDS * BAND_SAMPLES].reshape(BANDS, -1) * weights).sum(axis=1, dtype=np.uint64)
+                bands = (least.reshape(BANDS, -1) * weights).sum(axis=1, dtype=np.uint64)
                 rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()),
                              _mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64), odd_sketch(least)))
             yield pa.RecordBatch.from_arrays(
@@ -102,7 +105,7 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
 
 
 def crowds(sets: DataFrame) -> DataFrame:
-    """Sets that share a band: ``cell``, ``node``, ``size`` and ``sketch``.
+    """Sets that share a band: ``cell``, ``members`` of the band, ``node``, ``size`` and ``sketch``.
 
     Bands with the same members count once.  A crowded band is split into parts, and every two
     parts meet in a cell of their own.
@@ -112,61 +115,96 @@ def crowds(sets: DataFrame) -> DataFrame:
     bands = (by_band.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(mark).alias("x"),
                                          F.sum(F.shiftright(mark, 24)).alias("s"))
              .where("n > 1").groupBy("n", "x", "s").agg(F.min("band").alias("band"))
-             .select("band", F.ceil(F.col("n") / PART).cast("int").alias("parts")))
+             .select("band", F.col("n").alias("members"), F.ceil(F.col("n") / PART).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).cast("int")
     mates = F.transform(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p != part),
                         lambda p: F.least(p, part) * F.col("parts") + F.greatest(p, part))
     meets = (by_band.join(bands, "band")
-             .select("node", "band", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(mates)).alias("pair")))
+             .select("node", "band", "members", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(mates)).alias("pair")))
     return (meets.join(sets.select("node", F.col("n_shingles").alias("size"), "sketch"), "node")
-            .select(F.xxhash64("band", "pair").alias("cell"), "node", "size", "sketch"))
+            .select(F.xxhash64("band", "pair").alias("cell"), "members", "node", "size", "sketch"))
 
 
-def similar_pairs(cell: pd.DataFrame, similarity: int, every: bool) -> pd.DataFrame:
-    """Pairs of a cell that may be similar and have different labels.
+class Sets(NamedTuple):
+    """Columns of the sets in one or more cells."""
+
+    node: np.ndarray
+    label: np.ndarray
+    size: np.ndarray
+    sketch: np.ndarray
+
+    def take(self, at) -> Sets:
+        return Sets(*(c[at] for c in self))
+
+    def near(self, other: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray]:
+        """Differing bits, and whether two sets may be similar and have different labels."""
+        bits = np.bitwise_count(self.sketch ^ other.sketch).sum(axis=-1, dtype=np.int64)
+        least, most = np.minimum(self.size, other.size), np.maximum(self.size, other.size)
+        return bits, ((bits <= most_bits(similarity)) & (self.label != other.label)
+                      & (100 * least >= similarity * most))
+
+
+def similar_pairs(cell: Sets, similarity: int, every: bool) -> np.ndarray:
+    """Pairs of places in a cell that may be similar and have different labels.
 
     Each set with the most similar one before it, or all pairs if ``every`` is set.
     """
-    cell = cell.sort_values("node")
-    node, label, size = (cell[c].to_numpy() for c in ("node", "label", "size"))
     found = []
-    if (label != label[0]).any():
-        sketch = np.frombuffer(b"".join(cell["sketch"]), dtype=np.uint64).reshape(len(cell), -1)
-        limit = most_bits(similarity)
-        for b in range(0, len(cell), TILE):
-            right = slice(b, b + TILE)
-            nearest = np.full(len(node[right]), limit + 1)
-            mate = np.zeros(len(nearest), dtype=np.int64)
-            for a in range(0, b + 1, TILE):
-                left = slice(a, a + TILE)
-                bits = np.zeros((len(nearest), len(node[left])), dtype=np.int64)
-                for word in range(sketch.shape[1]):
-                    bits += np.bitwise_count(sketch[right, word][:, None] ^ sketch[left, word][None, :])
-                one, other = size[right][:, None], size[left][None, :]
-                near = ((bits <= limit) & (label[right][:, None] != label[left][None, :])
-                        & (100 * np.minimum(one, other) >= similarity * np.maximum(one, other)))
-                if a == b:
-                    near &= np.tri(len(nearest), k=-1, dtype=bool)
-                if every:
-                    found.append(np.argwhere(near) + [b, a])
-                    continue
-                bits[~near] = limit + 1
-                best = bits.argmin(axis=1)
-                least = bits[np.arange(len(best)), best]
-                mate = np.where(least < nearest, best + a, mate)
-                nearest = np.minimum(nearest, least)
-            if not every:
-                has = np.flatnonzero(nearest <= limit)
-                found.append(np.stack([has + b, mate[has]], axis=1))
-    pairs = np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64)
-    return pd.DataFrame({"one": node[pairs[:, 0]], "other": node[pairs[:, 1]]}, dtype="int64")
+    for b in range(0, len(cell.node), TILE):
+        right = cell.take(np.s_[b:b + TILE, None])
+        nearest = np.full(len(right.node), SKETCH_BITS + 1)
+        mate = np.zeros(len(nearest), dtype=np.int64)
+        for a in range(0, b + 1, TILE):
+            bits, near = right.near(cell.take(np.s_[None, a:a + TILE]), similarity)
+            if a == b:
+                near &= np.tri(len(nearest), k=-1, dtype=bool)
+            if every:
+                found.append(np.argwhere(near) + [b, a])
+                continue
+            bits[~near] = SKETCH_BITS + 1
+            best = bits.argmin(axis=1)
+            least = bits[np.arange(len(best)), best]
+            mate = np.where(least < nearest, best + a, mate)
+            nearest = np.minimum(nearest, least)
+        has = np.flatnonzero(nearest <= SKETCH_BITS)
+        found.append(np.stack([has + b, mate[has]], axis=1))
+    return np.concatenate(found)
+
+
+def pairs_of_cells(frame: pd.DataFrame, similarity: int, every: bool) -> pd.DataFrame:
+    """``similar_pairs`` of whole cells, whose rows come sorted; the many cells of two go at once."""
+    sets = Sets(*(frame[c].to_numpy() for c in ("node", "label", "size")),
+                np.frombuffer(b"".join(frame["sketch"]), dtype=np.uint64).reshape(len(frame), -1))
+    cells = frame["cell"].to_numpy()
+    starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
+    counts = np.diff(np.append(starts, len(cells)))
+    twos = starts[counts == 2]
+    twos = twos[sets.take(twos).near(sets.take(twos + 1), similarity)[1]]
+    found = [np.stack([twos + 1, twos], axis=1)]
+    mixed = np.minimum.reduceat(sets.label, starts) < np.maximum.reduceat(sets.label, starts)
+    for start, count in zip(starts[mixed & (counts > 2)], counts[mixed & (counts > 2)]):
+        found.append(similar_pairs(sets.take(slice(start, start + count)), similarity, every) + start)
+    one, other = np.concatenate(found).T
+    return pd.DataFrame({"one": sets.node[one], "other": sets.node[other]})
 
 
 def link_candidates(cells: DataFrame, similarity: int, every: bool) -> DataFrame:
-    """``similar_pairs`` of all cells, each pair once."""
-    def pairs(cell: pd.DataFrame) -> pd.DataFrame:
-        return similar_pairs(cell, similarity, every)
-    return cells.groupBy("cell").applyInPandas(pairs, "one long, other long").distinct()
+    """Similar pairs of nodes in all cells, each pair once."""
+    def run(frames):
+        held: list[pd.DataFrame] = []
+        for frame in frames:
+            if len(frame):
+                whole = frame["cell"] != frame["cell"].iloc[-1]
+                if held and (whole.any() or held[-1]["cell"].iloc[-1] != frame["cell"].iloc[-1]):
+                    frame, held = pd.concat([*held, frame]), []
+                    whole = frame["cell"] != frame["cell"].iloc[-1]
+                if whole.any():
+                    yield pairs_of_cells(frame[whole], similarity, every)
+                held.append(frame[~whole])
+        if held:
+            yield pairs_of_cells(pd.concat(held), similarity, every)
+    return (cells.repartition("cell").sortWithinPartitions("cell", "node")
+            .mapInPandas(run, "one long, other long").distinct())
 
 
 def confirm(pairs: DataFrame, full: DataFrame, similarity: int) -> DataFrame:
@@ -180,11 +218,12 @@ def confirm(pairs: DataFrame, full: DataFrame, similarity: int) -> DataFrame:
 
 def full_sets(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
     """The whole shingle sets of ``sets`` (``node``, ``first_id``, ``digest``), read from the texts again."""
-    @F.pandas_udf("digest binary, shingles array<long>")
     def whole(texts: pd.Series) -> pd.DataFrame:
         found = [shingles(t, words) for t in texts]
         return pd.DataFrame({"digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in found],
                              "shingles": [s.view(np.int64) for s in found]})
+    # Marked as not deterministic, or Spark would run it on all texts to filter on its result first.
+    whole = F.pandas_udf(whole, "digest binary, shingles array<long>").asNondeterministic()
     ids = sets.select("first_id").distinct()
     read = docs.join(ids, docs["doc_id"].eqNullSafe(ids["first_id"]), "left_semi").select(whole("text").alias("s"))
     return (read.select("s.digest", "s.shingles").join(sets.select("node", "digest"), "digest")
@@ -209,13 +248,15 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     cells = written(crowds(sets), "similar-sets")
     full = written(full_sets(docs.select("doc_id", "text"),
                              sets.join(cells.select("node").distinct(), "node", "left_semi"), words), "full-sets")
-    links, labels = None, None
-    for every in (False, False, True):
-        label = F.col("node") if labels is None else F.coalesce("root", "node")
-        labelled = cells if labels is None else cells.join(labels, "node", "left")
-        labelled = labelled.select("cell", "node", label.alias("label"), "size", "sketch")
-        new = written(confirm(link_candidates(labelled, similarity, every), full, similarity), "confirmed-links")
-        links = new if links is None else links.union(new)
+    links = written(confirm(link_candidates(cells.withColumn("label", F.col("node")), similarity, False),
+                            full, similarity), "confirmed-links")
+    labels = connected(links)
+    for every in (False, True):
+        # Cells of two have nothing left to try.
+        labelled = (cells.where("members > 2").join(labels, "node", "left")
+                    .withColumn("label", F.coalesce("root", "node")))
+        links = links.union(written(confirm(link_candidates(labelled, similarity, every), full, similarity),
+                                    "confirmed-links"))
         labels = connected(links)
     grouped = sets.join(labels, "node", "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
     lowest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))

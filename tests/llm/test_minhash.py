@@ -1,7 +1,6 @@
 """MinHash near-duplicates against a comparison of all pairs."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from conftest import sentence
@@ -67,11 +66,24 @@ def test_tiles_find_the_same_pairs_as_one_comparison(monkeypatch):
     rng = np.random.default_rng(2)
     texts = [edited(i % 3, rng, i % 5) for i in range(90)]
     sets = [minhash.shingles(t, 2) for t in texts]
-    cell = pd.DataFrame({"cell": 1, "node": rng.permutation(90), "label": np.arange(90) // 2, "size": list(map(len, sets)),
-                         "sketch": [minhash.odd_sketch(minhash.samples(s)) for s in sets]})
-    whole = [set(map(tuple, minhash.similar_pairs(cell, 80, every).to_numpy())) for every in (False, True)]
+    cell = minhash.Sets(rng.permutation(90), np.arange(90) // 2, np.array(list(map(len, sets))),
+                        np.array([np.frombuffer(minhash.odd_sketch(minhash.samples(s)), np.uint64) for s in sets]))
+    whole = [set(map(tuple, minhash.similar_pairs(cell, 80, every).tolist())) for every in (False, True)]
     assert whole[0] < whole[1] and len({one for one, _ in whole[1]}) == len(whole[0])
     monkeypatch.setattr(minhash, "TILE", 7)
-    every = set(map(tuple, minhash.similar_pairs(cell, 80, True).to_numpy()))
-    nearest = minhash.similar_pairs(cell, 80, False)
-    assert every == whole[1] and len(nearest) == len(whole[0]) and set(map(tuple, nearest.to_numpy())) <= every
+    for every in (False, True):
+        assert set(map(tuple, minhash.similar_pairs(cell, 80, every).tolist())) == whole[every]
+
+
+def test_cells_that_span_batches_stay_whole(spark):
+    rng = np.random.default_rng(3)
+    texts = [edited(0, rng, i % 3) for i in range(40)]
+    sketches = [bytes(minhash.odd_sketch(minhash.samples(minhash.shingles(t, 2)))) for t in texts]
+    rows = [(i % 7 if i < 30 else 9, i, i, 50, sketches[i]) for i in range(40)]
+    cells = spark.createDataFrame(rows, "cell long, node long, label long, size long, sketch binary")
+    found = []
+    for size in ("3", "10000"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        found.append(sorted(minhash.link_candidates(cells, 80, True).collect()))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found[0] == found[1] and len(found[0]) > 40
