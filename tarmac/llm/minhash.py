@@ -3,7 +3,8 @@
 Every distinct set of shingles gets MinHash samples.  Bands of them bring similar sets together,
 and an odd sketch, which keeps one parity bit for each value that the samples hash to, tells how
 similar two sets are: the more samples differ, the more bits of the sketches do.  Pairs that look
-similar enough are confirmed on their full sets.
+similar enough are confirmed on their full sets.  A parity bitmap of the whole set goes along: two sets differ
+in at least as many shingles as their bitmaps do in bits, which rules most other pairs out for certain.
 
 A group of thousands of similar texts has millions of similar pairs, but few are needed to connect
 it.  So each set first tries the most similar one before it, twice, and only then are all pairs
@@ -30,7 +31,7 @@ SIMILARITY = 80
 #: A pair at 80 % shares none of 32 bands of five samples three times in a million; others rarer still.
 BANDS, BAND_SAMPLES = 32, 5
 SAMPLES = BANDS * BAND_SAMPLES
-SKETCH_BITS = 512
+SKETCH_BITS, SET_BITS = 512, 1024
 #: Sets in one side of a comparison, and in a part of a crowded band.
 TILE, PART = 256, 8192
 #: Texts, and shingles of a text, worked on at once.
@@ -72,10 +73,15 @@ def samples(hashes: np.ndarray) -> np.ndarray:
     return least
 
 
+def parity(hashes: np.ndarray, bits: int) -> bytes:
+    """A bitmap in which a bit is set if an odd number of the hashes fall on it."""
+    places = (hashes % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(bool)).tobytes()
+
+
 def odd_sketch(least: np.ndarray) -> bytes:
-    """One bit per hash value of the samples: set if an odd number of them fell there."""
-    places = _mixed(least + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))) % np.uint64(SKETCH_BITS)
-    return np.packbits((np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(bool)).tobytes()
+    """The parity bitmap of the samples, each told apart from equal ranks in other orders."""
+    return parity(_mixed(least + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))), SKETCH_BITS)
 
 
 def most_bits(similarity: int = SIMILARITY) -> int:
@@ -86,7 +92,7 @@ def most_bits(similarity: int = SIMILARITY) -> int:
 
 
 def describe(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, number of shingles, a digest of the whole set, bands and odd sketch of every document."""
+    """Of every document: number of shingles, a digest and a parity bitmap of the set, bands and odd sketch."""
     weights = _ODD ** np.arange(1, BAND_SAMPLES + 1, dtype=np.uint64)
 
     def run(batches):
@@ -97,15 +103,17 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
                 least = samples(hashes)
                 bands = (least.reshape(BANDS, -1) * weights).sum(axis=1, dtype=np.uint64)
                 rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()),
-                             _mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64), odd_sketch(least)))
+                             _mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64), odd_sketch(least), parity(hashes, SET_BITS)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, zip(*rows))], ["doc_id", "n_shingles", "digest", "bands", "sketch"])
+                [batch.column("doc_id"), *map(pa.array, zip(*rows))],
+                ["doc_id", "n_shingles", "digest", "bands", "sketch", "parity"])
     return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(run, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"))
+            .mapInArrow(run, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary, "
+                             "parity binary"))
 
 
 def crowds(sets: DataFrame) -> DataFrame:
-    """Sets that share a band: ``cell``, ``members`` of the band, ``node``, ``size`` and ``sketch``.
+    """Sets that share a band: ``cell``, ``members`` of the band, ``node``, ``size``, ``sketch`` and ``parity``.
 
     Bands with the same members count once.  A crowded band is split into parts, and every two
     parts meet in a cell of their own.
@@ -121,8 +129,8 @@ def crowds(sets: DataFrame) -> DataFrame:
                         lambda p: F.least(p, part) * F.col("parts") + F.greatest(p, part))
     meets = (by_band.join(bands, "band")
              .select("node", "band", "members", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(mates)).alias("pair")))
-    return (meets.join(sets.select("node", F.col("n_shingles").alias("size"), "sketch"), "node")
-            .select(F.xxhash64("band", "pair").alias("cell"), "members", "node", "size", "sketch"))
+    return (meets.join(sets.select("node", F.col("n_shingles").alias("size"), "sketch", "parity"), "node")
+            .select(F.xxhash64("band", "pair").alias("cell"), "members", "node", "size", "sketch", "parity"))
 
 
 class Sets(NamedTuple):
@@ -132,16 +140,18 @@ class Sets(NamedTuple):
     label: np.ndarray
     size: np.ndarray
     sketch: np.ndarray
+    parity: np.ndarray
 
     def take(self, at) -> Sets:
         return Sets(*(c[at] for c in self))
 
     def near(self, other: Sets, similarity: int) -> tuple[np.ndarray, np.ndarray]:
         """Differing bits, and whether two sets may be similar and have different labels."""
-        bits = np.bitwise_count(self.sketch ^ other.sketch).sum(axis=-1, dtype=np.int64)
-        least, most = np.minimum(self.size, other.size), np.maximum(self.size, other.size)
+        bits, unlike = (np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64)
+                        for a, b in ((self.sketch, other.sketch), (self.parity, other.parity)))
+        unlike = np.maximum(unlike, np.abs(self.size - other.size))
         return bits, ((bits <= most_bits(similarity)) & (self.label != other.label)
-                      & (100 * least >= similarity * most))
+                      & ((100 + similarity) * unlike <= (100 - similarity) * (self.size + other.size)))
 
 
 def similar_pairs(cell: Sets, similarity: int, every: bool) -> np.ndarray:
@@ -174,7 +184,8 @@ def similar_pairs(cell: Sets, similarity: int, every: bool) -> np.ndarray:
 def pairs_of_cells(frame: pd.DataFrame, similarity: int, every: bool) -> pd.DataFrame:
     """``similar_pairs`` of whole cells, whose rows come sorted; the many cells of two go at once."""
     sets = Sets(*(frame[c].to_numpy() for c in ("node", "label", "size")),
-                np.frombuffer(b"".join(frame["sketch"]), dtype=np.uint64).reshape(len(frame), -1))
+                *(np.frombuffer(b"".join(frame[c]), dtype=np.uint64).reshape(len(frame), -1)
+                  for c in ("sketch", "parity")))
     cells = frame["cell"].to_numpy()
     starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
     counts = np.diff(np.append(starts, len(cells)))
@@ -243,7 +254,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     marked = written(describe(docs, words), "shingle-sketches")
     some = marked.where("n_shingles > 0")
     sets = written(some.groupBy("digest").agg(F.min("doc_id").alias("first_id"), *(
-        F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch")))
+        F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch", "parity")))
         .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
     cells = written(crowds(sets), "similar-sets")
     full = written(full_sets(docs.select("doc_id", "text"),

@@ -116,7 +116,8 @@ def summed_products(vectors: DataFrame, width: int, columns: Callable[[np.ndarra
         for frame in frames:
             for line, cells in zip(frame["line"].tolist(), frame["cells"]):
                 lines[line] = lines.get(line, 0) + np.asarray(cells)
-        yield pd.DataFrame({"line": list(lines), "cells": list(lines.values())})
+        if lines:
+            yield pd.DataFrame({"line": list(lines), "cells": list(lines.values())})
     shape = "line long, cells array<double>"
     rows = (vectors.select("vector").mapInArrow(products, shape).repartition("line")
             .mapInPandas(add, shape).orderBy("line").collect())

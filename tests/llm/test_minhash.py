@@ -58,16 +58,20 @@ def test_sketches_estimate_high_similarities():
     for _ in range(200):
         pool = rng.integers(0, 2 ** 64, 500, dtype=np.uint64)
         a, b, far = pool[:450], pool[50:], pool[300:]  # share 80 % and 30 % of their unions
-        bits = [int.from_bytes(minhash.odd_sketch(minhash.samples(s))) for s in (a, b, far)]
+        bits = [int.from_bytes(sketches(s)[0]) for s in (a, b, far)]
         assert (bits[0] ^ bits[1]).bit_count() <= minhash.most_bits() < (bits[0] ^ bits[2]).bit_count()
 
 
+def sketches(hashes):
+    return minhash.odd_sketch(minhash.samples(hashes)), minhash.parity(hashes, minhash.SET_BITS)
+
+
 def test_tiles_find_the_same_pairs_as_one_comparison(monkeypatch):
     rng = np.random.default_rng(2)
     texts = [edited(i % 3, rng, i % 5) for i in range(90)]
     sets = [minhash.shingles(t, 2) for t in texts]
     cell = minhash.Sets(rng.permutation(90), np.arange(90) // 2, np.array(list(map(len, sets))),
-                        np.array([np.frombuffer(minhash.odd_sketch(minhash.samples(s)), np.uint64) for s in sets]))
+                        *(np.array([np.frombuffer(b, np.uint64) for b in bitmaps]) for bitmaps in zip(*map(sketches, sets))))
     whole = [set(map(tuple, minhash.similar_pairs(cell, 80, every).tolist())) for every in (False, True)]
     assert whole[0] < whole[1] and len({one for one, _ in whole[1]}) == len(whole[0])
     monkeypatch.setattr(minhash, "TILE", 7)
@@ -78,9 +82,8 @@ def test_tiles_find_the_same_pairs_as_one_comparison(monkeypatch):
 def test_cells_that_span_batches_stay_whole(spark):
     rng = np.random.default_rng(3)
     texts = [edited(0, rng, i % 3) for i in range(40)]
-    sketches = [bytes(minhash.odd_sketch(minhash.samples(minhash.shingles(t, 2)))) for t in texts]
-    rows = [(i % 7 if i < 30 else 9, i, i, 50, sketches[i]) for i in range(40)]
-    cells = spark.createDataFrame(rows, "cell long, node long, label long, size long, sketch binary")
+    rows = [(i % 7 if i < 30 else 9, i, i, 59, *sketches(minhash.shingles(t, 2))) for i, t in enumerate(texts)]
+    cells = spark.createDataFrame(rows, "cell long, node long, label long, size long, sketch binary, parity binary")
     found = []
     for size in ("3", "10000"):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
