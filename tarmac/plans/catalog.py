@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import analyses as A
+from tarmac.operators import analyses as A, audits, connections
 from tarmac.operators import summaries as S
 from tarmac.sources import landing, warehouse
 
@@ -232,6 +232,23 @@ def flight_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.flight_calendar(flights(spark, data_dir))
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport and carrier: same-day connections of 45 to 180 minutes, and how many broke."""
+    return connections.missed_connections(flights(spark, data_dir))
+
+
+# The saved summaries --------------------------------------------------------------
+
+def one_stop_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to change, and with which carriers, between airports without a recommended direct carrier."""
+    return connections.one_stop_recommendations(read_table(spark, data_dir, "stored_route_carrier_stats"))
+
+
+def summary_store_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and saved summary: rows and flights, and whether the summaries agree on them."""
+    return audits.summary_store_check({name: read_table(spark, data_dir, f"stored_{name}") for name in S.SUMMARIES})
+
+
 # Landing files -------------------------------------------------------------------
 
 def raw_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,3 +261,8 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, committed data files and bytes per loaded year of the fact table, and in total."""
     return warehouse.load_report(flights(spark, data_dir), read_table(spark, data_dir,
                                                                       "fact_files"))
+
+
+def loaded_flights_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of the fact table: repeated rows, and rows that contradict themselves."""
+    return audits.loaded_flights_audit(flights(spark, data_dir))

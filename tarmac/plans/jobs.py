@@ -18,6 +18,7 @@ import sys
 
 from pyspark.sql import DataFrame
 
+from tarmac.plans import batch
 from tarmac.session import build_session
 from tarmac.sources import summary_store, warehouse
 from tarmac.streaming import landing_stream
@@ -34,6 +35,10 @@ def main(argv: list[str] | None = None) -> int:
     a = sub.add_parser("ingest-new", help="load landing years not yet committed")
     a.add_argument("--landing", required=True)
     a.add_argument("--warehouse", required=True)
+    a = sub.add_parser("run", help="load landing years not yet committed, then store the eight summaries")
+    a.add_argument("--landing", required=True)
+    a.add_argument("--warehouse", required=True)
+    a.add_argument("--store", required=True)
     a = sub.add_parser("ingest-files", help="load these {year}.csv files, replacing their years")
     a.add_argument("--warehouse", required=True)
     a.add_argument("files", nargs="+")
@@ -64,6 +69,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"tarmac-{args.job}")
     if args.job == "ingest-new":
         print("loaded years:", warehouse.ingest_new_files(spark, args.landing, args.warehouse))
+    elif args.job == "run":
+        show_all(batch.run_on_files(spark, args.landing, args.warehouse, args.store).orderBy("summary", "year"))
     elif args.job == "ingest-files":
         print("loaded years:", warehouse.ingest_csv_files(spark, args.files, args.warehouse))
     elif args.job == "audit":

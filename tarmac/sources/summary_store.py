@@ -9,6 +9,7 @@ untouched.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -81,6 +82,15 @@ def manifest(spark: SparkSession, root: str, names=None) -> DataFrame:
     return out
 
 
+def yearly_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """One row per stored summary and year: its stored rows, and the flights they cover."""
+    parts = (load_summary(spark, root, name).groupBy("year").agg(
+        F.lit(name).alias("summary"), F.count(F.lit(1)).alias("n_rows"),
+        F.coalesce(F.sum("n_cancelled" if name == "cancellation_causes" else "n_flights"), F.lit(0)).cast("long")
+        .alias("n_flights")) for name in S.SUMMARIES)
+    return reduce(DataFrame.unionByName, parts).select("summary", "year", "n_rows", "n_flights")
+
+
 def _persisted_bases(flights: DataFrame) -> dict[str, DataFrame]:
     return {b: S.base_table(flights, b).persist(StorageLevel.MEMORY_AND_DISK)
             for b in ("legs", "calendar")}

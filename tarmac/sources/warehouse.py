@@ -179,25 +179,33 @@ def load_report(flights: DataFrame, listing: DataFrame) -> DataFrame:
 LANDING_GLOB = "[0-9][0-9][0-9][0-9].csv"
 
 
+def new_file_years(spark: SparkSession, landing_dir: str, root: str) -> list[int]:
+    """Years of the ``{yyyy}.csv`` files under ``landing_dir`` that are not committed in ``root``.
+
+    The listings read file metadata only, and at most one entry per calendar year comes back to
+    the driver.
+    """
+    files = storage_listing(spark, landing_dir, LANDING_GLOB)
+    committed = storage_listing(spark, root) if path_exists(spark, root) else files.limit(0)
+    return years_to_load(files, committed)
+
+
+def ingest_file_years(spark: SparkSession, landing_dir: str, years: Iterable[int], root: str) -> dict[int, int]:
+    """Load the landing files of the given years, and open no others; returns each year's rows."""
+    names = ",".join(f"{int(y):04d}" for y in years)
+    rows = landing.read_csv_files(spark, landing_dir, recursiveFileLookup="true", pathGlobFilter=f"{{{names}}}.csv")
+    return replace_years(rows, root, years)
+
+
 def ingest_new_files(spark: SparkSession, landing_dir: str, root: str) -> list[int]:
     """Load every ``{yyyy}.csv`` under ``landing_dir`` whose year is not committed in ``root``.
 
-    The listings read file metadata only, and only the years to load (at most
-    one entry per calendar year) come back to the driver.  The landing folder
-    is then read with the file-name pattern and a filter on the year taken
-    from each file's name, and the new years are written as their own
-    partitions in one job.  Rerunning after a stop loads the uncommitted years
-    again in full; with nothing new, nothing is read or written.
+    The new years are written as their own partitions in one job.  Rerunning after a stop loads the
+    uncommitted years again in full; with nothing new, no file is read or written.
     """
-    files = landing.year_files(storage_listing(spark, landing_dir, LANDING_GLOB))
-    committed = (committed_years(storage_listing(spark, root)) if path_exists(spark, root)
-                 else spark.createDataFrame([], "year int"))
-    new = files.select("year").distinct().join(committed, "year", "left_anti")
-    years = sorted(r["year"] for r in new.collect())
+    years = new_file_years(spark, landing_dir, root)
     if years:
-        rows = landing.read_csv_files(spark, landing_dir, recursiveFileLookup="true",
-                                      pathGlobFilter=LANDING_GLOB)
-        replace_years(rows.where(F.col("year").isin(years)), root, years)
+        ingest_file_years(spark, landing_dir, years, root)
     return years
 
 

@@ -8,9 +8,10 @@ import duckdb
 import pandas as pd
 from pyspark.sql import SparkSession
 
+from tarmac.operators.summaries import SUMMARIES
 from tarmac.session import DEFAULT_CONF, has_checkpoint_root
 
-TABLES = ("flights", "raw_files", "raw_lines", "fact_files")
+TABLES = ("flights", "raw_files", "raw_lines", "fact_files", *(f"stored_{name}" for name in SUMMARIES))
 
 
 def local_session() -> SparkSession:
