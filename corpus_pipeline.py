@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tarmac.llm import language_id, quality, simhash, source_mix, word_bpe
-from tarmac.llm.frames import read_table, written
+from tarmac.llm.frames import free_name, read_table, written
 from tarmac.llm.queries import repeating_weights, vocabulary
 
 #: A text with a smaller share of words that favour its language is a jumble of several.
@@ -20,14 +20,16 @@ LEAST_WORD_SHARE = 0.5
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the fixed limits and the trees fitted to the labelled ones."""
     forest = quality.fit(docs, read_table(spark, data_dir, "labels"))
-    return quality.judge(docs, forest, "quality_").where("quality_.kept").drop("quality_")
+    verdict = free_name(docs, "quality")
+    return quality.judge(docs, forest, verdict).where(F.col(verdict)["kept"]).drop(verdict)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the documents themselves teach, and in which most words are."""
     model = language_id.fit(docs, language_id.read_pieces(vocabulary("piece_bpe_32k.model")))
-    sure = (F.col("language_.lang_pred") != language_id.UNDETERMINED) & (F.col("language_.word_share") >= LEAST_WORD_SHARE)
-    return language_id.identify(docs, model, "language_").where(sure).drop("language_")
+    found = free_name(docs, "language")
+    sure = (F.col(found)["lang_pred"] != language_id.UNDETERMINED) & (F.col(found)["word_share"] >= LEAST_WORD_SHARE)
+    return language_id.identify(docs, model, found).where(sure).drop(found)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,21 +38,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     Rows are told apart by a key of their own, so texts that share an id, or have none, are kept
     like others.  A document without an id stands for its group only if no other has one.
     """
-    keyed = written(docs.withColumn("row_", F.monotonically_increasing_id()), "keyed-documents")
-    groups = (simhash.near_duplicates(keyed.select(F.col("row_").alias("doc_id"), "text"))
-              .select(F.col("doc_id").alias("row_"), "component_id"))
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "row_")
-    first = (keyed.select("row_", "doc_id", F.xxhash64("text").alias("text_hash")).join(groups, "row_")
-             .groupBy("component_id").agg(F.min_by("row_", order).alias("row_")).select("row_"))
-    return keyed.join(first, "row_").select(docs.columns)
+    row = free_name(docs, "row")
+    keyed = written(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    groups = (simhash.near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias(row), "component_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", row)
+    first = (keyed.select(row, "doc_id", F.xxhash64("text").alias("text_hash")).join(groups, row)
+             .groupBy("component_id").agg(F.min_by(row, order).alias(row)).select(row))
+    return keyed.join(first, row).select(docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of documents that the mix takes, each as often as it takes it, in training order."""
     placed = written(source_mix.place_documents(docs), "mix-places")
     sizes = source_mix.source_sizes(placed)
-    slots = source_mix.draw_slots(spark, source_mix.set_targets(sizes, repeating_weights(sizes)))
-    return source_mix.mix(docs, placed, slots).orderBy("shard", "place", "doc_id").select(docs.columns)
+    sources = source_mix.set_targets(sizes, repeating_weights(sizes))
+    mixed = source_mix.mix(docs, placed, source_mix.draw_slots(spark, sources))
+    return source_mix.in_training_order(mixed, sources).select("doc.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

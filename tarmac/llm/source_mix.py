@@ -13,12 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import StructType
 
-from tarmac.llm.frames import WORD_PATTERN, written
+from tarmac.llm.frames import WORD_PATTERN, shuffle_partitions, written
 
 BLOCK_WORDS = 256
 SHARD_SLOTS = 1 << 16
+#: Shards whose slots one task draws and lays out at once, and texts that it cuts at once.
+GROUP_SHARDS, TEXTS = 16, 128
 MAX_PASSES = 3
 #: Documents whose places in a source's sequence one task works out.
 BUCKET_DOCS = 20_000
@@ -108,22 +112,54 @@ def source_sizes(placed: DataFrame) -> dict[str | None, int]:
     return {r["source"]: r["size"] for r in sorted(rows, key=lambda r: (r["source"] is None, r["source"] or ""))}
 
 
+@dataclass
+class Plan:
+    """Shards of even size, in groups that each hold an even share of every source's slots.
+
+    ``wanted`` counts the slots of each source and ``blocks`` the blocks it has.  Tasks draw the
+    slots of one group at a time, so nothing here grows with the sources' sizes.
+    """
+
+    keys: list[str]
+    blocks: list[int]
+    wanted: list[int]
+    groups: int
+    shards: int
+
+    @classmethod
+    def of(cls, sources: list[Source]) -> Plan:
+        blocks = [-(-s.size // BLOCK_WORDS) for s in sources]
+        wanted = [round(s.target * b / s.size) if s.size else 0 for s, b in zip(sources, blocks)]
+        groups = sum(wanted) // (GROUP_SHARDS * SHARD_SLOTS) + 1
+        return cls(["null" if s.name is None else "=" + s.name for s in sources], blocks, wanted, groups,
+                   -(-sum(wanted) // (groups * SHARD_SLOTS)))
+
+    def draw(self, group: int, seed: int) -> pd.DataFrame:
+        """How many slots each source gets in each shard of a group: a multinomial draw, given their sums."""
+        first = [w * group // self.groups for w in self.wanted]
+        left = np.array([w * (group + 1) // self.groups for w in self.wanted]) - first
+        rng, rows = np.random.default_rng([seed, group]), []
+        for k in range(self.shards):
+            drawn = rng.multivariate_hypergeometric(left, -(-int(left.sum()) // (self.shards - k)), method="marginals")
+            rows += [(key, group * self.shards + k, a, int(n), b)
+                     for key, a, n, b in zip(self.keys, first, drawn, self.blocks) if n]
+            left, first = left - drawn, [a + int(n) for a, n in zip(first, drawn)]
+        return pd.DataFrame(rows, columns=["source_key", "shard", "first", "n", "blocks"])
+
+
 def draw_slots(spark, sources: list[Source], seed: int = SEED) -> DataFrame:
     """shard, place, source_key and block: what stands where in the mix.
 
-    The driver draws one number for each shard and source; the slots are made by the tasks.
-    Spark takes the slots to be as few as those numbers, so joins with them ask for a merge.
+    Spark takes the slots to be as few as the groups of shards, so joins with them ask for a merge.
     """
-    blocks = np.array([-(-s.size // BLOCK_WORDS) for s in sources], dtype=np.int64)
-    wanted = np.array([round(s.target * b / s.size) if s.size else 0 for s, b in zip(sources, blocks)],
-                      dtype=np.int64)
-    rng, left, first, plan = np.random.default_rng(seed), wanted.copy(), np.zeros_like(wanted), []
-    shard = 0
-    while left.sum():
-        drawn = rng.multivariate_hypergeometric(left, min(SHARD_SLOTS, int(left.sum())), method="marginals")
-        plan += [("null" if s.name is None else "=" + s.name, shard, int(a), int(k), int(n))
-                 for s, a, k, n in zip(sources, first, drawn, blocks) if k]
-        left, first, shard = left - drawn, first + drawn, shard + 1
+    plan = Plan.of(sources)
+    columns = "source_key string, shard long, first long, n long, blocks long"
+    if not plan.shards:
+        drawn = spark.createDataFrame([], columns)
+    else:
+        tasks = min(plan.groups, shuffle_partitions(spark))
+        drawn = spark.range(0, plan.groups, 1, tasks).mapInPandas(
+            lambda frames: (plan.draw(int(g), seed) for frame in frames for g in frame["id"]), columns)
 
     @F.pandas_udf("long")
     def block_of(index: pd.Series, n: pd.Series, source_key: pd.Series) -> pd.Series:
@@ -131,10 +167,8 @@ def draw_slots(spark, sources: list[Source], seed: int = SEED) -> DataFrame:
         key = pd.util.hash_array(source_key.to_numpy(dtype=object)) + (index // n + seed).astype(np.uint64)
         return pd.Series(permute(index % n, n, key))
 
-    drawn = spark.createDataFrame(plan, "source_key string, shard long, first long, n long, blocks long")
-    return (drawn.repartition(max(1, len(plan)), "source_key", "shard")
-            .select("shard", "source_key", "blocks",
-                    F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("index"))
+    return (drawn.select("shard", "source_key", "blocks",
+                         F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("index"))
             .select("shard", F.xxhash64("shard", "source_key", "index").alias("place"), "source_key",
                     block_of("index", "blocks", "source_key").alias("block")))
 
@@ -157,37 +191,59 @@ def words_taken(placed: DataFrame, slots: DataFrame) -> DataFrame:
             .groupBy("doc_id", "copy").agg(F.sum(F.col("n_words") * F.col("times")).alias("taken")))
 
 
-def cut_words(text: str, parts) -> list[str]:
-    """The stretches (from_word, n_words) of a text, with the white space inside them."""
+def cut_words(text: str, from_word: np.ndarray, n_words: np.ndarray) -> list[str]:
+    """Stretches of a text, with the white space inside them."""
     raw = text.encode("utf-8", "replace")
     code = np.frombuffer(raw, dtype=np.uint8)
     solid = np.concatenate([[False], (code != 32) & ((code < 9) | (code > 13)), [False]])
     edge = np.flatnonzero(solid[1:] != solid[:-1])
-    starts, ends = edge[::2], edge[1::2]
-    return [raw[starts[p["from_word"]]:ends[p["from_word"] + p["n_words"] - 1]].decode("utf-8") for p in parts]
+    starts, ends = edge[::2][from_word], edge[1::2][from_word + n_words - 1]
+    return [raw[a:b].decode("utf-8") for a, b in zip(starts.tolist(), ends.tolist())]
+
+
+def _cut(batches):
+    """A row for every part of every text; few texts at a time, since each may be taken several times."""
+    for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
+        parts, texts = batch.column("parts"), batch.column("text").to_pylist()
+        flat = parts.flatten()
+        counts = parts.value_lengths().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(counts)
+        begin, n = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("from_word", "n_words"))
+        made = [piece for text, a, b in zip(texts, ends - counts, ends) for piece in cut_words(text, begin[a:b], n[a:b])]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("kept").take(pa.array(np.repeat(np.arange(len(counts)), counts))), pa.array(made, pa.string()),
+             flat.field("shard"), flat.field("place")], ["kept", "piece", "shard", "place"])
 
 
 def mix(docs: DataFrame, placed: DataFrame, slots: DataFrame) -> DataFrame:
-    """The mixed text: a row with the columns of ``docs`` for every piece of a document in a slot.
+    """The mixed text: ``doc``, ``shard`` and ``place`` for every piece of a document in a slot.
 
-    ``text`` is the piece and ``n_chars`` its length; the other columns are the document's.
-    Sorting by shard and place gives the training order, and those columns come last.
+    ``doc`` has the columns of ``docs``: ``text`` is the piece and ``n_chars`` its length, and the
+    others are the document's.  Sorting by shard and place gives the training order.
     """
     taken = (pieces(placed).join(slots.hint("merge"), ["source_key", "block"]).groupBy("doc_id", "copy")
              .agg(F.sort_array(F.collect_list(F.struct("shard", "place", "from_word", "n_words"))).alias("parts")))
     # The documents' own columns stay inside a struct, where no name can clash.
     same_id = Window.partitionBy("doc_id").orderBy("size", "text_hash")
-    numbered = (docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text", "source").alias("text_hash"),
+    kept = F.struct(*(c for c in docs.columns if c not in ("text", "n_chars")))
+    numbered = (docs.select(kept.alias("kept"), "doc_id", "text", F.xxhash64("text", "source").alias("text_hash"),
                             F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).alias("size"))
                 .withColumn("copy", F.row_number().over(same_id)).drop("size", "text_hash"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("d.copy") == F.col("t.copy"))
+    joined = numbered.alias("d").join(taken.alias("t"), same).select("kept", "text", "parts")
+    shape = (StructType([joined.schema["kept"]]).add("piece", "string").add("shard", "long").add("place", "long"))
+    made = {"text": F.col("piece"), "n_chars": F.length("piece").cast("long")}
+    doc = F.struct(*(made.get(c, F.col("kept")[c]).alias(c) for c in docs.columns))
+    return joined.mapInArrow(_cut, shape).select(doc.alias("doc"), "shard", "place")
 
-    @F.pandas_udf("array<string>")
-    def cut(texts: pd.Series, parts: pd.Series) -> pd.Series:
-        return pd.Series([cut_words(t, p) for t, p in zip(texts, parts)], dtype=object)
 
-    same = F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("d.copy") == F.col("t.copy"))
-    rows = (numbered.alias("d").join(taken.alias("t"), same)
-            .withColumn("piece", F.explode(F.arrays_zip(cut("doc.text", "parts").alias("text"), F.col("parts").alias("at")))))
-    values = {"text": F.col("piece.text"), "n_chars": F.length("piece.text").cast("long")}
-    return rows.select(*(values.get(c, F.col("doc")[c]).alias(c) for c in docs.columns),
-                       F.col("piece.at.shard").alias("shard"), F.col("piece.at.place").alias("place"))
+def in_training_order(mixed: DataFrame, sources: list[Source]) -> DataFrame:
+    """``mixed`` sorted by shard and place over all its partitions.
+
+    Places are spread evenly over the longs, so a row's partition follows from its shard and place.
+    An ordinary sort would make the whole mix twice, the first time to look for the borders.
+    """
+    plan, parts = Plan.of(sources), shuffle_partitions(mixed.sparkSession)
+    at = (F.col("shard") + F.col("place") / 2.0 ** 64 + 0.5) / max(1, plan.groups * plan.shards)
+    return (mixed.repartitionById(parts, F.least(F.floor(at * parts), F.lit(parts - 1)).cast("int"))
+            .sortWithinPartitions("shard", "place", "doc.doc_id"))

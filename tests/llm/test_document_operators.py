@@ -126,7 +126,7 @@ def test_mix_meets_its_targets(spark, docs, no_docs, monkeypatch):
     assert all(n <= 3 * size[k] for k, n in rows.items())
     assert rows == {(r["doc_id"], r["copy"]): r["taken"] for r in source_mix.words_taken(placed, source_mix.draw_slots(spark, sources)).collect()}
     texts = Counter()
-    for r in source_mix.mix(docs, placed, slots).collect():
+    for r in source_mix.mix(docs, placed, slots).select("doc.*").collect():
         texts[r["doc_id"]] += len(WORD.findall(r["text"]))
         assert r["n_chars"] == len(r["text"]) and r["size"] == "mine"
     want = Counter()
@@ -198,11 +198,36 @@ def test_the_mix_is_in_training_order(spark, monkeypatch):
     placed = source_mix.place_documents(docs)
     sizes = source_mix.source_sizes(placed)
     slots = source_mix.draw_slots(spark, source_mix.set_targets(sizes, corpus_pipeline.repeating_weights(sizes)))
-    want = sorted((r["shard"], r["place"], r["doc_id"], r["text"]) for r in source_mix.mix(docs, placed, slots).collect())
+    want = sorted((r["shard"], r["place"], *r["doc"][:2]) for r in source_mix.mix(docs, placed, slots).collect())
     got = [(r["doc_id"], r["text"]) for r in corpus_pipeline.mix_by_weight(spark, docs, "").collect()]
     assert want[-1][0] > 1 and got == [r[2:] for r in want]
 
 
+def test_draws_of_very_large_sources_stay_small():
+    sources = [source_mix.Source("a", 10 ** 15, 1.5e15), source_mix.Source(None, 4 * 10 ** 14, 2e13)]
+    plan = source_mix.Plan.of(sources)
+    assert sum(plan.wanted) > 5 * 10 ** 12
+    for group in (0, 1, plan.groups - 2):
+        now, after = plan.draw(group, 42), plan.draw(group + 1, 42)
+        assert now.groupby("shard")["n"].sum().between(1, source_mix.SHARD_SLOTS).all() and len(now) <= 2 * plan.shards
+        for key in plan.keys:  # a source's slots go on where the group before stopped
+            mine = now[now["source_key"] == key]
+            assert (mine["first"] + mine["n"]).tolist() == [*mine["first"][1:], after[after["source_key"] == key]["first"].iloc[0]]
+    assert plan.draw(0, 42)["first"].min() == 0
+    last = plan.draw(plan.groups - 1, 42).groupby("source_key", sort=False).last()
+    assert sorted(last["first"] + last["n"]) == sorted(plan.wanted)
+
+
+def test_stages_keep_columns_that_clash_with_their_own(spark):
+    names = ["row", "row_", "copy", "kept", "doc", "shard", "place", "size"]
+    docs = spark.createDataFrame([(i, sentence(i % 50, 60), "s", *names) for i in range(60)],
+                                 ["doc_id", "text", "source", *names])
+    one = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    mixed = corpus_pipeline.mix_by_weight(spark, one, "")
+    assert one.columns == mixed.columns == docs.columns
+    assert {r[3:] for r in one.union(mixed).collect()} == {tuple(names)} and 0 < one.count() <= 50
+
+
 def test_jumbles_of_languages_are_left_out(spark):
     # Made-up sentences from the everyday words of three languages.
     words = {"en": "the house and garden with water over there this thing", "de": "das haus und der garten mit wasser über dort dieses",
