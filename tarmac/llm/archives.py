@@ -133,25 +133,31 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """One nested row per capture: the structs ``response``, ``request`` and ``metadata``.
 
     Request or metadata are null where the archives lack them; of several, the one with the
-    smallest record id counts.  ``response.payload_digest`` and ``payload_bytes`` describe the
-    full payload; for a revisit, whose own payload is empty, they come from its headers.
+    smallest record id counts.  Records that name no response in the archives are left out.
+    ``response.payload_digest`` and ``payload_bytes`` describe the full payload; for a revisit,
+    whose own payload is empty, they come from its headers.
+
+    The archives are read once.  A response joins the others under its own id, which they name as
+    concurrent to them, so all records of a capture meet in one shuffle.
     """
-    stored = F.col("record_type") == "response"
+    stored, kind = F.col("record_type") == "response", F.col("record_type")
     said = F.regexp_extract("http", r"(?i)\r\nContent-Length: (\d+)", 1).try_cast("long")
-    responses = (read_records(spark, path, "response", "revisit")
-                 .withColumn("payload_digest", F.when(stored, base32_sha1(F.col("payload")))
-                             .otherwise(F.regexp_replace("declared_digest", "^sha1:", "")))
-                 .withColumn("payload_bytes", F.when(stored, F.octet_length("payload").cast("long")).otherwise(said)))
-
-    def side(kind: str) -> DataFrame:
-        records = read_records(spark, path, kind).where("concurrent_to is not null")
-        content = F.struct("record_id", "target_uri", "date", "http", F.col("payload").cast("string").alias("fields"))
-        return records.groupBy(F.col("concurrent_to").alias("record_id")).agg(F.min(content).alias(kind))
-
-    response = F.struct("record_id", "record_type", "target_uri", "date", "http", "payload", "payload_digest",
-                        "payload_bytes").alias("response")
-    return (responses.join(side("request"), "record_id", "left").join(side("metadata"), "record_id", "left")
-            .select(response, "request", "metadata"))
+    digest = F.when(stored, base32_sha1(F.col("payload"))).otherwise(F.regexp_replace("declared_digest", "^sha1:", ""))
+    size = F.when(stored, F.octet_length("payload").cast("long")).otherwise(said)
+    is_response = kind.isin("response", "revisit")
+    about = F.struct("record_id", "record_type", "target_uri", "date", "http", digest.alias("payload_digest"),
+                     size.alias("payload_bytes"))
+    beside = F.struct("record_id", "target_uri", "date", "http", F.col("payload").cast("string").alias("fields"))
+    records = (read_records(spark, path, "response", "revisit", "request", "metadata")
+               .select(F.when(is_response, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("capture"),
+                       F.when(is_response, about).alias("about"), F.when(is_response, F.col("payload")).alias("payload"),
+                       *(F.when(kind == k, beside).alias(k) for k in ("request", "metadata")))
+               .where("capture is not null"))
+    return (records.groupBy("capture").agg(F.min("about").alias("about"), F.min("request").alias("request"),
+                                           F.min("metadata").alias("metadata"),
+                                           F.first("payload", ignorenulls=True).alias("payload"))
+            .where("about is not null")
+            .select(F.struct("about.*", "payload").alias("response"), "request", "metadata"))
 
 
 def metadata_field(name: str) -> Column:

@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, functions as F
 
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|svg|iframe|textarea|select|title|math|object)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|template|noscript|svg|iframe|textarea|select|title|annotation)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 ATTRIBUTES = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|\b(hidden)\b", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr object "
+                   "math semantics mrow mi mn mo ms mtext mspace mstyle mpadded msup msub msubsup mfrac msqrt mroot "
+                   "mover munder munderover mtable mtr mtd".split())
 #: Elements that an opening tag of the same kind ends.
 ENDS_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
                "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -40,6 +42,8 @@ NOT_ARTICLE = frozenset(
     "search masthead hidden".split())
 #: Those of them that mark what follows an article, and may be longer or hold articles of its own.
 AFTERWARDS = frozenset("comment comments reply replies disqus related recommended".split())
+#: Elements that hold sentences.  A name speaks against them only if all its words do: not "share-price".
+SENTENCES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption".split())
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 #: Elements nested deeper than this stand beside each other instead.
 DEEPEST = 250
@@ -73,7 +77,8 @@ def _marks(tag: str, attributes: str, parent: Element) -> tuple[bool, frozenset[
                 name == "style" and "display:none" in value.replace(" ", "")):
             return True, words
         if name in ("class", "id", "role"):
-            found = NOT_ARTICLE.intersection(p.lower() for p in NAME_PARTS.findall(value))
+            names = [{p.lower() for p in NAME_PARTS.findall(n)} for n in value.split()]
+            found = NOT_ARTICLE & set().union(*(n for n in names if tag not in SENTENCES or n <= NOT_ARTICLE))
             if found and name == "role":
                 return True, words
             words |= found

@@ -117,7 +117,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     page = archives.metadata_field("page").cast("long")
     return (archives.read_captures(spark, path)
             .select(page.alias("page_id"), "response.payload_bytes", "response.payload_digest",
-                    "response.record_type", archives.metadata_field("same-as-page").cast("long").alias("refers_to")))
+                    "response.record_type", archives.metadata_field("same-as-page").cast("long").alias("refers_to"),
+                    F.regexp_extract("request.http", "^GET (.*) HTTP", 1).alias("requested")))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Many small voters look at a text: public insult words, threatening phrases, and word stems
 that labelled toxic documents have and clean ones lack.  A generative label model estimates
 from the votes how often each voter fires on toxic and on clean texts, and how far voters
-repeat each other.  A linear classifier then learns the label model's posterior.
+repeat each other.  A linear classifier then learns the label model's posterior.  Labels choose the
+stems and tell how good each voter is, but have no vote in what the classifier learns.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ STEM_LENGTHS = (4, 5, 6, 7)
 PUNCTUATION = ".,;:!?\"'()[]{}<>*#$%&|/\\-_~`«»“”¿¡"
 #: A stem has a voter for each level that it reaches: times in the text, and in how many words once.
 LEVELS = ((1, float("inf")), (2, 400), (3, 150))
-#: How often an annotator calls a toxic and a clean text toxic.
-ANNOTATOR = (0.98, 0.002)
 FIT_ROWS = 12_000
 MAX_STEMS = 300
 MAX_CLEAN_SHARE = 0.2
@@ -125,29 +124,22 @@ class LabelModel:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def fit_label_model(votes: np.ndarray, prior: float, rounds: int = 15) -> LabelModel:
-    """Expectation maximisation over 0/1 votes (texts, voters); the last voter is the annotator.
+def fit_label_model(votes: np.ndarray, toxic: np.ndarray, prior: float) -> LabelModel:
+    """Accuracies and correlations of voters over 0/1 votes (texts, voters).
 
-    The annotator is one more fallible voter, whose rates ``ANNOTATOR`` are given.  That ties the
-    latent class to toxicity where texts in a rarer language have voters that never meet others.
+    ``toxic`` is the class of every text while the voters are judged.  Left to find the classes by
+    themselves, voters of one language would outvote those of the others, which they never meet.
     Voters that agree more than the class explains share their weight: each one's log-odds are
     divided by one plus its positive correlations with the others within the classes.
     """
-    p = np.where(votes[:, -1] > 0, 0.95, 0.02)
-    for _ in range(rounds):
-        toxic, clean = p.sum(), (1 - p).sum()
-        on_toxic = (p @ votes + 0.1) / (toxic + 1)
-        on_clean = ((1 - p) @ votes + 0.01) / (clean + 1)
-        expected = np.outer(p, on_toxic) + np.outer(1 - p, on_clean)
-        rest = votes - expected
-        covariance = rest.T @ rest / max(1, len(votes))
-        spread = np.sqrt(np.maximum(np.diag(covariance), 1e-9))
-        correlation = np.clip(covariance / np.outer(spread, spread), 0, 1)
-        own = 1 / (1 + correlation.sum(axis=1) - np.diag(correlation))
-        on_toxic[-1], on_clean[-1], own[-1] = *ANNOTATOR, 1
-        model = LabelModel(prior, on_toxic, on_clean, own)
-        p = model.posterior(votes)
-    return model
+    p = toxic.astype(float)
+    on_toxic = (p @ votes + 0.1) / (p.sum() + 1)
+    on_clean = ((1 - p) @ votes + 0.01) / ((1 - p).sum() + 1)
+    rest = votes - np.outer(p, on_toxic) - np.outer(1 - p, on_clean)
+    covariance = rest.T @ rest / max(1, len(votes))
+    spread = np.sqrt(np.maximum(np.diag(covariance), 1e-9))
+    correlation = np.clip(covariance / np.outer(spread, spread), 0, 1)
+    return LabelModel(prior, on_toxic, on_clean, 1 / (1 + correlation.sum(axis=1) - np.diag(correlation)))
 
 
 def fit_linear(x: np.ndarray, p: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -186,13 +178,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) -> Toxicit
     rows = sample.select("doc_id", "label", vote("text").alias("votes")).toPandas().sort_values("doc_id")
     if rows.empty:
         return ToxicityModel(voters, np.array([6.0] * voters.size + [-4.0]))
-    votes = np.zeros((len(rows), voters.size + 1))
+    votes = np.zeros((len(rows), voters.size))
     for i, fired in enumerate(rows["votes"]):
         votes[i, fired] = 1
-    votes[:, -1] = rows["label"]
     prior = float(np.clip(rows["label"].mean(), 0.01, 0.5))
-    believed = fit_label_model(votes, prior).posterior(votes)
-    return ToxicityModel(voters, fit_linear(votes[:, :-1], believed))
+    believed = fit_label_model(votes, rows["label"].to_numpy() > 0, prior).posterior(votes)
+    return ToxicityModel(voters, fit_linear(votes, believed))
 
 
 def rate(docs: DataFrame, model: ToxicityModel, into: str = "toxicity") -> DataFrame:

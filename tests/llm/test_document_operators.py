@@ -170,6 +170,20 @@ def test_languages_of_held_out_texts(spark, docs, no_docs):
     assert {r["language"]["lang_pred"] for r in language_id.identify(docs, empty).collect()} == {"und"}
 
 
+def test_label_model_learns_how_good_and_how_independent_voters_are():
+    rng = np.random.default_rng(8)
+    toxic = rng.random(20_000) < 0.3
+    rates = [(0.9, 0.05), (0.6, 0.01), (0.5, 0.5)]
+    votes = np.array([np.where(toxic, *(rng.random((2, len(toxic))) < np.array(r)[:, None])) for r in rates]).T.astype(float)
+    model = toxicity.fit_label_model(np.hstack([votes, votes[:, :1]]), toxic, 0.3)  # the last voter repeats the first
+    assert np.abs(np.stack([model.on_toxic, model.on_clean], 1)[:3] - rates).max() < 0.02
+    assert model.own[[0, 3]] == pytest.approx([0.5, 0.5], abs=0.03) and model.own[1:3].min() > 0.9
+    # Bayes' rule over the first three voters, as the repeated one adds nothing.
+    for vote in ((1, 0, 0), (0, 1, 1), (0, 0, 0), (1, 1, 0)):
+        odds = 0.3 / 0.7 * np.prod([(a if v else 1 - a) / (b if v else 1 - b) for v, (a, b) in zip(vote, rates)])
+        assert model.posterior(np.array([[*vote, vote[0]]], float))[0] == pytest.approx(odds / (1 + odds), abs=0.06)
+
+
 def test_toxic_texts_of_held_out_rows(spark, docs, no_docs):
     # Insults are made up for the test.
     rows = [(i, sentence(i) + (" you grumblefink and worthless grumbleton" if i % 3 == 0 else "")) for i in range(400)]

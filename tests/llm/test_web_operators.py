@@ -37,6 +37,9 @@ def test_archives_give_back_every_payload(spark, pages):
         stored = first[r["html"] or ""] == r["page_id"]
         assert g["record_type"] == ("response" if stored else "revisit")
         assert bytes(g["payload"]) == (payload if stored else b"")
+    for r in archives.read_captures(spark, path).select("request", "response", "metadata").collect():
+        assert r["request"]["target_uri"] == r["metadata"]["target_uri"] == r["response"]["target_uri"]
+        assert r["request"]["http"].startswith("GET ")
     path = scratch_path(spark, "archive-test")
     archives.write_archives(spark.createDataFrame([(None, "u", "same"), (4, "u", "same"), (9, "u", "same")],
                                                   "page_id long, url string, html string"), path, "2024-01-01T00:00:00Z")
@@ -48,6 +51,15 @@ def test_archives_give_back_every_payload(spark, pages):
     assert archives.read_captures(spark, none).count() == 0
 
 
+def test_names_of_paragraphs_count_only_as_a_whole():
+    names = ("share-price", "notice-period", "related-work", "social-history", "loginSteps")
+    kept = "".join(f"<p class='{n}'>About {n}</p>" for n in names)
+    page = (f"<article><p>First</p>{kept}<p class='ad'>Buy</p><li class='cookie-notice'>Cookies</li>"
+            "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> <object data=a>holds</object></p>"
+            "<div class='user-comments'><p>Nice</p></div></article>")
+    assert main_text.extract(page).split("\n\n") == ["First", *(f"About {n}" for n in names), "So x=2 holds"]
+
+
 def test_rules_then_trust(spark, pages):
     rules = [url_trust.rule("allow", "good.com/"), url_trust.rule("block", "bad.com/"), url_trust.rule("allow", "bad.com/fine/")]
     link = '<a class="x" href="http://{}/p">l</a>'.format
