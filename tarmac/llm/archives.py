@@ -161,5 +161,5 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
 
 def metadata_field(name: str) -> Column:
-    """A field of a capture's metadata record."""
-    return F.nullif(F.regexp_extract("metadata.fields", rf"(?m)^{name}: (.*?)\r?$", 1), F.lit(""))
+    """A field of a capture's metadata record; null where it is missing or empty."""
+    return F.get(F.regexp_extract_all("metadata.fields", F.lit(rf"(?m)^{name}: (.+?)\r?$"), F.lit(1)), 0)
