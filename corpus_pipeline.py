@@ -3,6 +3,9 @@
 Each stage is a function of ``(spark, docs, data_dir)`` that works on all documents the one before
 it kept.  ``run`` writes every stage's result to the shared scratch folder before the next one
 reads it, so a lost executor never costs more than the current stage.
+
+Columns beyond the documents' own pass through every stage but the last, whatever their names, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,14 +21,20 @@ LEAST_WORD_SHARE = 0.5
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the fixed limits and the trees fitted to the labelled ones."""
+    """Documents that pass the fixed limits and the trees fitted to the labelled ones.
+
+    Texts that are null or have fewer words than the limits ask for go.  Repeated rows are judged alike.
+    """
     forest = quality.fit(docs, read_table(spark, data_dir, "labels"))
     verdict = free_name(docs, "quality")
     return quality.judge(docs, forest, verdict).where(F.col(verdict)["kept"]).drop(verdict)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that the documents themselves teach, and in which most words are."""
+    """Documents in a language that the documents themselves teach, and in which most words are.
+
+    Texts that are null or have no letter go.  Repeated rows are judged alike.
+    """
     model = language_id.fit(docs, language_id.read_pieces(vocabulary("piece_bpe_32k.model")))
     found = free_name(docs, "language")
     sure = (F.col(found)["lang_pred"] != language_id.UNDETERMINED) & (F.col(found)["word_share"] >= LEAST_WORD_SHARE)
@@ -49,7 +58,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of documents that the mix takes, each as often as it takes it, in training order."""
+    """The pieces of documents that the mix takes, each as often as it takes it, in training order.
+
+    A null source is a source of its own.  Texts without words give no piece, and repeated rows are
+    taken like different documents.
+    """
     placed = written(source_mix.place_documents(docs), "mix-places")
     sizes = source_mix.source_sizes(placed)
     sources = source_mix.set_targets(sizes, repeating_weights(sizes))
@@ -58,7 +71,10 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every piece, with the document, source and language they come from."""
+    """Token ids of every piece, with the document, source and language they come from.
+
+    Null and empty texts have no tokens.
+    """
     encode, _ = word_bpe.codec(spark, vocabulary("word_bpe_49k.json"))
     return (docs.select("doc_id", "source", "lang", encode("text").alias("ids"))
             .withColumn("n_tokens", F.size("ids").cast("long")))
