@@ -127,9 +127,10 @@ def crowds(sets: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).cast("int")
     mates = F.transform(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p != part),
                         lambda p: F.least(p, part) * F.col("parts") + F.greatest(p, part))
-    meets = (by_band.join(bands, "band")
+    # Spark takes the exploded bands to be as few as the sets and would broadcast them.
+    meets = (by_band.hint("merge").join(bands, "band")
              .select("node", "band", "members", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(mates)).alias("pair")))
-    return (meets.join(sets.select("node", F.col("n_shingles").alias("size"), "sketch", "parity"), "node")
+    return (meets.join(sets.select("node", F.col("n_shingles").alias("size"), "sketch", "parity").hint("merge"), "node")
             .select(F.xxhash64("band", "pair").alias("cell"), "members", "node", "size", "sketch", "parity"))
 
 
@@ -219,11 +220,15 @@ def link_candidates(cells: DataFrame, similarity: int, every: bool) -> DataFrame
 
 
 def confirm(pairs: DataFrame, full: DataFrame, similarity: int) -> DataFrame:
-    """The pairs whose full sets (``node``, ``shingles``) are similar enough."""
+    """The pairs whose full sets (``node``, ``shingles``) are similar enough.
+
+    Sets of similar texts take far less room on storage than in memory, and Spark would broadcast
+    them by their size on storage; so the joins ask for a merge.
+    """
     one = full.select(F.col("node").alias("one"), F.col("shingles").alias("a"))
     other = full.select(F.col("node").alias("other"), F.col("shingles").alias("b"))
     shared = F.size(F.array_intersect("a", "b"))
-    return (pairs.join(one, "one").join(other, "other")
+    return (pairs.join(one.hint("merge"), "one").join(other.hint("merge"), "other")
             .where(100 * shared >= similarity * (F.size("a") + F.size("b") - shared)).select("one", "other"))
 
 
