@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tarmac.operators import analyses
+from tarmac.session import scratch_path
 
 SHORTEST_LAYOVER, LONGEST_LAYOVER = 45, 180
 #: Parts that the legs through one airport are split into, so that a hub's legs spread over tasks.
@@ -86,3 +87,54 @@ def one_stop_recommendations(route_carrier_stats: DataFrame) -> DataFrame:
     return (trips.join(legs, ["origin", "dest"], "left_anti")
             .select("origin", "dest", "best.via", "best.first_carrier", "best.second_carrier",
                     "best.risk_score", "n_vias"))
+
+
+def busiest_origin(flights: DataFrame) -> str | None:
+    """The origin with most rows, ties by code (None if there is none)."""
+    row = (flights.where(F.col("origin").isNotNull()).groupBy("origin").count()
+           .orderBy(F.desc("count"), "origin").first())
+    return None if row is None else row["origin"]
+
+
+def earliest_arrivals(flights: DataFrame, start: str | None = None, shortest: int = SHORTEST_LAYOVER) -> DataFrame:
+    """Per day and airport: the earliest arrival from ``start`` by any chain of flights as flown.
+
+    A trip changes planes in no less than ``shortest`` minutes and stays within one flight date.
+    ``arrival_min`` counts minutes from that date's midnight, and ``n_flights`` is the fewest flights
+    of a trip that lands then.  ``start`` defaults to the busiest origin.  Cancelled flights and those
+    without the times or delays needed take no part.
+
+    Each round adds one flight to the trips: only airports reached earlier in the last round are
+    joined with the flights that leave them.  The rounds end when no arrival gets earlier.  Every
+    round is written to the shared checkpoint folder, so a lost executor repeats one round at most.
+    """
+    spark = flights.sparkSession
+    start = busiest_origin(flights) if start is None else start
+    lands = (clock_minutes("crs_arr_time") + F.col("arr_delay")
+             + F.when(F.col("crs_arr_time") < F.col("crs_dep_time"), 1440).otherwise(0))
+    usable = F.coalesce(F.col("cancelled") != 1, F.lit(True)) & F.col("fl_date").isNotNull()
+    for c in ("crs_dep_time", "crs_arr_time", "dep_delay", "arr_delay"):
+        usable &= known(c)
+    folder = scratch_path(spark, "earliest-arrivals")
+
+    def save(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    legs = save(flights.where(usable & F.col("origin").isNotNull() & (F.col("dest") != F.lit(start)))
+                .groupBy("fl_date", "origin", "dest",
+                         (clock_minutes("crs_dep_time") + F.col("dep_delay")).alias("leaves"))
+                .agg(F.min(lands).alias("lands")), "legs")
+    landed = F.min("lands").alias("arrival_min")
+    best = save(legs.where(F.col("origin") == F.lit(start)).groupBy("fl_date", F.col("dest").alias("airport"))
+                .agg(landed).withColumn("n_flights", F.lit(1)), "round-1")
+    n = 1
+    while not (latest := best.where(F.col("n_flights") == n)).isEmpty():
+        n += 1
+        onward = (latest.select("fl_date", F.col("airport").alias("origin"), "arrival_min")
+                  .join(legs, ["fl_date", "origin"]).where(F.col("leaves") >= F.col("arrival_min") + shortest)
+                  .groupBy("fl_date", F.col("dest").alias("airport")).agg(landed)
+                  .withColumn("n_flights", F.lit(n)))
+        trip = F.min(F.struct("arrival_min", "n_flights")).alias("trip")
+        best = save(best.unionByName(onward).groupBy("fl_date", "airport").agg(trip)
+                    .select("fl_date", "airport", "trip.*"), f"round-{n}")
+    return best

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import analyses as A, audits, connections
+from tarmac.operators import analyses as A, audits, comparisons, connections, disruptions
 from tarmac.operators import summaries as S
 from tarmac.sources import landing, warehouse
 
@@ -237,6 +237,31 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.missed_connections(flights(spark, data_dir))
 
 
+def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: how early each airport could be reached from the busiest one, by any chain of flights."""
+    return connections.earliest_arrivals(flights(spark, data_dir))
+
+
+def waits_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: how long travellers of cancelled flights waited for the next one that left."""
+    return disruptions.waits_after_cancellation(flights(spark, data_dir))
+
+
+def airport_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days on which an airport lost two or more, and a tenth, of its departures."""
+    return disruptions.airport_disruptions(flights(spark, data_dir))
+
+
+def carrier_delay_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers by how much later they arrive than others on the same routes and months."""
+    return comparisons.carrier_delay_vs_peers(flights(spark, data_dir))
+
+
+def route_delay_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: the month from which its arrival delays shifted most, and by how much."""
+    return comparisons.route_delay_shifts(flights(spark, data_dir))
+
+
 # The saved summaries --------------------------------------------------------------
 
 def one_stop_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
