@@ -13,6 +13,7 @@ tried that still lie in different groups.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from math import exp, sqrt
 from typing import NamedTuple
 
@@ -36,7 +37,11 @@ SKETCH_BITS, SET_BITS = 512, 1024
 TILE, PART = 256, 8192
 #: Texts, and shingles of a text, worked on at once.
 TEXTS, SHINGLES = 64, 1024
-UPPER_TO_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
+#: Words hashed at once.
+WORDS = 8192
+_SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
+_LOWER = np.arange(256, dtype=np.uint64)
+_LOWER[65:91] += np.uint64(32)
 _ORDERS = np.random.default_rng(20).integers(0, 2 ** 32, (2, SAMPLES, 1), dtype=np.uint32) | np.uint32(1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,20 +51,50 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct runs of ``words`` words, A-Z lower-cased.
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts, A-Z lower-cased, and where each text's words begin and end.
+
+    A word's hash is the sum of a random number for each of its bytes and their places.
+    """
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", dtype=np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    inside = ~_SPACE[data]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    begins = ends[ends < len(data)]
+    first[begins] = inside[begins]
+    starts = np.flatnonzero(first)
+    cuts = np.searchsorted(starts, ends)
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    for i in range(0, len(starts), WORDS):
+        own = starts[i:i + WORDS]
+        stop = starts[i + WORDS] if i + WORDS < len(starts) else len(data)
+        piece = slice(own[0], stop)
+        place = np.arange(own[0], stop) - np.repeat(own, np.diff(own, append=stop))
+        numbers = _mixed(_mixed((place.astype(np.uint64) << np.uint64(8)) + _LOWER[data[piece]] + _ODD))
+        hashes[i:i + WORDS] = np.add.reduceat(numbers * inside[piece], own - own[0])
+    return hashes, cuts
+
+
+def shingles(texts: pa.Array, words: int) -> list[np.ndarray]:
+    """For each text, sorted 64-bit hashes of its distinct runs of ``words`` words, A-Z lower-cased.
 
     A shorter text is one run; a text without words has none.
     """
-    found = text.encode("utf-8", "replace").translate(UPPER_TO_LOWER).split() if text else []
-    if not found:
-        return np.zeros(0, dtype=np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
-    width = min(words, len(found))
-    runs = np.full(len(found) - width + 1, width, dtype=np.uint64)
-    for k in range(width):
-        runs = _mixed(runs * _ODD + hashes[k:k + len(runs)])
-    return np.unique(runs)
+    hashes, cuts = word_hashes(texts)
+
+    def runs(found: np.ndarray, width: int) -> np.ndarray:
+        mixed = np.full(max(0, len(found) - width + 1), width, dtype=np.uint64)
+        for k in range(width):
+            mixed = _mixed(mixed * _ODD + found[k:k + len(mixed)])
+        return mixed
+
+    whole = runs(hashes, words)
+    return [np.unique(whole[a:b - words + 1]) if b - a >= words else runs(hashes[a:b], b - a)[:b - a]
+            for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def samples(hashes: np.ndarray) -> np.ndarray:
@@ -73,15 +108,17 @@ def samples(hashes: np.ndarray) -> np.ndarray:
     return least
 
 
-def parity(hashes: np.ndarray, bits: int) -> bytes:
-    """A bitmap in which a bit is set if an odd number of the hashes fall on it."""
-    places = (hashes % np.uint64(bits)).astype(np.int64)
-    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(bool)).tobytes()
+def parities(sets: list[np.ndarray], bits: int) -> list[bytes]:
+    """For each set of hashes, a bitmap in which a bit is set if an odd number of them fall on it."""
+    places = (np.concatenate(sets) % np.uint64(bits)).astype(np.int64)
+    places += np.repeat(np.arange(len(sets)) * bits, [len(s) for s in sets])
+    odd = (np.bincount(places, minlength=len(sets) * bits) & 1).astype(bool).reshape(len(sets), bits)
+    return [row.tobytes() for row in np.packbits(odd, axis=1)]
 
 
-def odd_sketch(least: np.ndarray) -> bytes:
-    """The parity bitmap of the samples, each told apart from equal ranks in other orders."""
-    return parity(_mixed(least + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))), SKETCH_BITS)
+def odd_sketches(least: np.ndarray) -> list[bytes]:
+    """The parity bitmaps of rows of samples, each sample told apart from equal ranks in other orders."""
+    return parities(list(_mixed(least + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)))), SKETCH_BITS)
 
 
 def most_bits(similarity: int = SIMILARITY) -> int:
@@ -91,21 +128,25 @@ def most_bits(similarity: int = SIMILARITY) -> int:
     return int(bits + 5 * sqrt(4 * SAMPLES * unlike * (1 - unlike) + bits / 4))
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, few texts at a time."""
+    return (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS))
+
+
 def describe(docs: DataFrame, words: int) -> DataFrame:
     """Of every document: number of shingles, a digest and a parity bitmap of the set, bands and odd sketch."""
     weights = _ODD ** np.arange(1, BAND_SAMPLES + 1, dtype=np.uint64)
 
     def run(batches):
-        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                hashes = shingles(text, words)
-                least = samples(hashes)
-                bands = (least.reshape(BANDS, -1) * weights).sum(axis=1, dtype=np.uint64)
-                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()),
-                             _mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64), odd_sketch(least), parity(hashes, SET_BITS)))
+        for batch in slices(batches):
+            sets = shingles(batch.column("text"), words)
+            least = np.stack([samples(s) for s in sets])
+            bands = (least.reshape(len(sets), BANDS, -1) * weights).sum(axis=2, dtype=np.uint64)
+            bands = _mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, zip(*rows))],
+                [batch.column("doc_id"), pa.array([len(s) for s in sets]),
+                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets]), pa.array(list(bands)),
+                 pa.array(odd_sketches(least)), pa.array(parities(sets, SET_BITS))],
                 ["doc_id", "n_shingles", "digest", "bands", "sketch", "parity"])
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(run, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary, "
@@ -234,15 +275,15 @@ def confirm(pairs: DataFrame, full: DataFrame, similarity: int) -> DataFrame:
 
 def full_sets(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
     """The whole shingle sets of ``sets`` (``node``, ``first_id``, ``digest``), read from the texts again."""
-    def whole(texts: pd.Series) -> pd.DataFrame:
-        found = [shingles(t, words) for t in texts]
-        return pd.DataFrame({"digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in found],
-                             "shingles": [s.view(np.int64) for s in found]})
-    # Marked as not deterministic, or Spark would run it on all texts to filter on its result first.
-    whole = F.pandas_udf(whole, "digest binary, shingles array<long>").asNondeterministic()
+    def run(batches):
+        for batch in slices(batches):
+            found = shingles(batch.column("text"), words)
+            yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found]),
+                                              pa.array([s.view(np.int64) for s in found])], ["digest", "shingles"])
     ids = sets.select("first_id").distinct()
-    read = docs.join(ids, docs["doc_id"].eqNullSafe(ids["first_id"]), "left_semi").select(whole("text").alias("s"))
-    return (read.select("s.digest", "s.shingles").join(sets.select("node", "digest"), "digest")
+    read = (docs.join(ids, docs["doc_id"].eqNullSafe(ids["first_id"]), "left_semi").select("text")
+            .mapInArrow(run, "digest binary, shingles array<long>"))
+    return (read.join(sets.select("node", "digest"), "digest")
             .groupBy("node").agg(F.first("shingles").alias("shingles")))
 
 

@@ -1,6 +1,7 @@
 """MinHash near-duplicates against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from conftest import sentence
@@ -58,20 +59,34 @@ def test_sketches_estimate_high_similarities():
     for _ in range(200):
         pool = rng.integers(0, 2 ** 64, 500, dtype=np.uint64)
         a, b, far = pool[:450], pool[50:], pool[300:]  # share 80 % and 30 % of their unions
-        bits = [int.from_bytes(sketches(s)[0]) for s in (a, b, far)]
+        bits = [int.from_bytes(sketch) for sketch, _ in sketches([a, b, far])]
         assert (bits[0] ^ bits[1]).bit_count() <= minhash.most_bits() < (bits[0] ^ bits[2]).bit_count()
 
 
-def sketches(hashes):
-    return minhash.odd_sketch(minhash.samples(hashes)), minhash.parity(hashes, minhash.SET_BITS)
+def sketches(sets):
+    least = np.stack([minhash.samples(s) for s in sets])
+    return list(zip(minhash.odd_sketches(least), minhash.parities(sets, minhash.SET_BITS)))
+
+
+def test_words_hash_alike_wherever_they_stand(monkeypatch):
+    texts = [None, "", "one TWO\n\x0bthree", " two  ", "one two three", "x", "Éa b\u00a0c", "éa b", "word" * 9, "ab ba"]
+    whole = pa.array(texts, pa.string())
+    found = [h.tolist() for h in np.split(*minhash.word_hashes(whole))[1:]]
+    assert [len(f) for f in found] == [0, 0, 3, 1, 3, 1, 2, 2, 1, 2, 0]
+    assert found[2] == found[4] and found[3] == found[4][1:2]
+    assert len({h for f in found for h in f}) == 3 + 1 + 2 + 2 + 1 + 2
+    monkeypatch.setattr(minhash, "WORDS", 2)
+    for at in range(len(texts)):
+        hashes, _ = minhash.word_hashes(whole.slice(at, 1))
+        assert hashes.tolist() == found[at]
 
 
 def test_tiles_find_the_same_pairs_as_one_comparison(monkeypatch):
     rng = np.random.default_rng(2)
     texts = [edited(i % 3, rng, i % 5) for i in range(90)]
-    sets = [minhash.shingles(t, 2) for t in texts]
+    sets = minhash.shingles(pa.array(texts), 2)
     cell = minhash.Sets(rng.permutation(90), np.arange(90) // 2, np.array(list(map(len, sets))),
-                        *(np.array([np.frombuffer(b, np.uint64) for b in bitmaps]) for bitmaps in zip(*map(sketches, sets))))
+                        *(np.array([np.frombuffer(b, np.uint64) for b in bitmaps]) for bitmaps in zip(*sketches(sets))))
     whole = [set(map(tuple, minhash.similar_pairs(cell, 80, every).tolist())) for every in (False, True)]
     assert whole[0] < whole[1] and len({one for one, _ in whole[1]}) == len(whole[0])
     monkeypatch.setattr(minhash, "TILE", 7)
@@ -82,7 +97,7 @@ def test_tiles_find_the_same_pairs_as_one_comparison(monkeypatch):
 def test_cells_that_span_batches_stay_whole(spark):
     rng = np.random.default_rng(3)
     texts = [edited(0, rng, i % 3) for i in range(40)]
-    rows = [(i % 7 if i < 30 else 9, i, i, 59, *sketches(minhash.shingles(t, 2))) for i, t in enumerate(texts)]
+    rows = [(i % 7 if i < 30 else 9, i, i, 59, *s) for i, s in enumerate(sketches(minhash.shingles(pa.array(texts), 2)))]
     cells = spark.createDataFrame(rows, "cell long, node long, label long, size long, sketch binary, parity binary")
     found = []
     for size in ("3", "10000"):
