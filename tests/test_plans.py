@@ -1,6 +1,7 @@
 """Physical plans: filters and columns reach the scan, and no Python runs per row."""
 
 import contextlib
+import inspect
 import io
 import os
 import tempfile
@@ -12,9 +13,8 @@ from tarmac.operators import summaries as S
 from tarmac.plans import catalog
 from tarmac.sources import warehouse
 
-JOBS = [n for n in dir(catalog) if not n.startswith("_") and n not in (
-    "read_table", "flights", "DataFrame", "SparkSession", "A", "S", "landing", "warehouse",
-    "annotations")]
+JOBS = [n for n, f in inspect.getmembers(catalog, inspect.isfunction)
+        if f.__module__ == catalog.__name__ and not n.startswith("_") and n not in ("read_table", "flights")]
 
 
 def plan(df) -> str:
