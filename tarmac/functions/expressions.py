@@ -26,6 +26,14 @@ def is_delayed(arr_delay: Column | str = "arr_delay",
     return (col_(arr_delay) >= F.lit(threshold)).cast("long")
 
 
+def finite_or_zero(c: Column | str) -> Column:
+    """The value itself, 0 for NaN and infinities, NULL for NULL.
+
+    Spark orders NaN above every number, so one comparison finds all three.
+    """
+    return F.when(F.abs(col_(c)) >= F.lit(float("inf")), F.lit(0.0)).otherwise(col_(c))
+
+
 def distance_band(distance: Column | str = "distance") -> Column:
     """Short below 500 miles, medium below 1500, long otherwise (NULL included)."""
     d = col_(distance)

@@ -29,7 +29,8 @@ class Measure:
     kind is one of: rows (all rows), nonnull (non-NULL values of column),
     mean (mean of non-NULL values), total (sum of non-NULL values, NULL when
     none), delayed (rows at or above the delay threshold, NULL when no row has
-    an arrival delay), cancelled (sum of the 0/1 cancelled flag).
+    an arrival delay), cancelled (sum of the 0/1 cancelled flag; a flag that is
+    NaN or infinite does not count as a cancellation).
     """
 
     name: str
@@ -50,7 +51,7 @@ class Measure:
         if self.kind == "delayed":
             return F.sum(X.is_delayed(c, threshold)).alias(self.name)
         if self.kind == "cancelled":
-            return F.sum(F.col(c)).cast("long").alias(self.name)
+            return F.sum(X.finite_or_zero(c)).cast("long").alias(self.name)
         raise ValueError(f"unknown measure kind {self.kind!r}")
 
     def states(self, threshold: float) -> dict[str, Column]:
@@ -67,7 +68,7 @@ class Measure:
         if self.kind == "delayed":
             return {f"st_delayed_{c}": F.sum(X.is_delayed(c, threshold))}
         if self.kind == "cancelled":
-            return {f"st_sum_{c}": F.sum(F.col(c))}
+            return {f"st_sum_{c}": F.sum(X.finite_or_zero(c))}
         raise ValueError(f"unknown measure kind {self.kind!r}")
 
     def merge_states(self) -> dict[str, Column]:

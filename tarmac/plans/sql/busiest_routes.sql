@@ -1,7 +1,7 @@
 -- Top 20 directed routes by flights over 2009-2018, all origins; means weighted by yearly flights.
 WITH yearly AS (
   SELECT origin, dest, year, count(*) AS n_flights, avg(arr_delay) AS avg_arr_delay,
-         sum(CAST(arr_delay >= 15 AS INTEGER)) AS n_delayed, sum(cancelled) AS n_cancelled,
+         sum(CAST(arr_delay >= 15 AS INTEGER)) AS n_delayed, sum(CASE WHEN abs(cancelled) >= 'inf' THEN 0 ELSE cancelled END) AS n_cancelled,
          avg(distance) AS avg_distance
   FROM flights WHERE year BETWEEN 2009 AND 2018 AND origin IS NOT NULL AND dest IS NOT NULL
   GROUP BY origin, dest, year),

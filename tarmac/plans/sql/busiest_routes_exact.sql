@@ -2,7 +2,7 @@
 WITH merged AS (
   SELECT origin, dest, count(*) AS n_flights, avg(arr_delay) AS avg_arr_delay,
          CAST(coalesce(sum(CAST(arr_delay >= 15 AS INTEGER)), 0) AS BIGINT) AS n_delayed,
-         CAST(coalesce(sum(cancelled), 0) AS BIGINT) AS n_cancelled,
+         CAST(coalesce(sum(CASE WHEN abs(cancelled) >= 'inf' THEN 0 ELSE cancelled END), 0) AS BIGINT) AS n_cancelled,
          avg(distance) AS avg_distance
   FROM flights WHERE year BETWEEN 2009 AND 2018 AND origin IS NOT NULL AND dest IS NOT NULL
   GROUP BY origin, dest),

@@ -3,7 +3,7 @@
 WITH yearly AS (
   SELECT op_carrier, year, count(*) AS n_flights, count(arr_delay) AS n_with_delay_data,
          avg(dep_delay) AS avg_dep_delay, avg(arr_delay) AS avg_arr_delay,
-         sum(CAST(arr_delay >= 15 AS INTEGER)) AS n_delayed, sum(cancelled) AS n_cancelled
+         sum(CAST(arr_delay >= 15 AS INTEGER)) AS n_delayed, sum(CASE WHEN abs(cancelled) >= 'inf' THEN 0 ELSE cancelled END) AS n_cancelled
   FROM flights WHERE year BETWEEN 2009 AND 2018 AND op_carrier IS NOT NULL
   GROUP BY op_carrier, year),
 merged AS (

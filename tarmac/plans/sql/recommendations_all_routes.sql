@@ -9,7 +9,7 @@ FROM (
 WITH yearly AS (
   SELECT f.origin, f.dest, op_carrier, year, count(*) AS n_flights, count(arr_delay) AS n_with_delay_data,
          avg(arr_delay) AS avg_arr_delay, sum(CAST(arr_delay >= 15 AS INTEGER)) AS n_delayed,
-         sum(cancelled) AS n_cancelled
+         sum(CASE WHEN abs(cancelled) >= 'inf' THEN 0 ELSE cancelled END) AS n_cancelled
   FROM flights f
   WHERE year BETWEEN 2009 AND 2018 AND op_carrier IS NOT NULL AND f.origin IS NOT NULL AND f.dest IS NOT NULL
   GROUP BY f.origin, f.dest, op_carrier, year),

@@ -4,7 +4,7 @@ WITH merged AS (
   SELECT origin, dest, op_carrier, count(*) AS n_flights, count(arr_delay) AS n_with_delay_data,
          avg(arr_delay) AS avg_arr_delay,
          coalesce(sum(CAST(arr_delay >= 15 AS INTEGER)), 0) AS n_delayed,
-         coalesce(sum(cancelled), 0) AS n_cancelled
+         coalesce(sum(CASE WHEN abs(cancelled) >= 'inf' THEN 0 ELSE cancelled END), 0) AS n_cancelled
   FROM flights
   WHERE year BETWEEN 2009 AND 2018 AND origin IS NOT NULL AND dest IS NOT NULL
     AND op_carrier IS NOT NULL

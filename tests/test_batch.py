@@ -4,9 +4,10 @@ import os
 
 import pytest
 
+from tarmac.operators import summaries
 from tarmac.plans import batch
 from tarmac.session import path_exists
-from tarmac.sources import landing, warehouse
+from tarmac.sources import landing, summary_store, warehouse
 
 HEADER = "," * 27
 
@@ -65,3 +66,18 @@ def test_files_of_loaded_years_are_not_opened(spark, tmp_path, monkeypatch):
     assert warehouse.ingest_new_files(spark, folder, root) == [2016]
     assert [os.path.basename(p) for p in opened] == ["2016.csv"]
     assert warehouse.read_fact_table(spark, root).count() == 3
+
+
+def test_a_flag_that_is_no_number_cancels_nothing(spark, tmp_path):
+    folder, root, store = (str(tmp_path / n) for n in ("in", "fact", "store"))
+    os.makedirs(folder)
+    # Made-up landing lines for the test; the 16th field tells whether the flight was cancelled.
+    lines = [f"2016-05-01,{carrier},1,JFK,LAX" + "," * 11 + flag + "," * 12
+             for carrier, flag in (("AA", "NaN"), ("AA", "1.0"), ("DL", "NaN"), ("DL", "Inf"), ("UA", ""))]
+    with open(f"{folder}/2016.csv", "w") as f:
+        f.write("\n".join([HEADER, *lines]) + "\n")
+    stored = {(r["summary"], r["n_flights"]) for r in batch.run_on_files(spark, folder, root, store).collect()}
+    assert ("carrier_delays", 5) in stored and ("cancellation_causes", 1) in stored
+    direct = summaries.summarize(warehouse.read_fact_table(spark, root), "carrier_delays")
+    for table in (summary_store.load_summary(spark, store, "carrier_delays"), direct):
+        assert {r["op_carrier"]: r["n_cancelled"] for r in table.collect()} == {"AA": 1, "DL": 0, "UA": None}
