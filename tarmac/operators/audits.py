@@ -10,6 +10,8 @@ from pyspark.sql.types import DoubleType
 CAUSES = ("carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay")
 #: Minutes by which the causes of a delay may miss the delay itself.
 CAUSE_TOLERANCE = 0.5
+#: Words of 64 bits in the bitmap that marks hashes of repeated rows.
+BITMAP_WORDS = 1 << 19
 
 
 def contradictions() -> dict[str, Column]:
@@ -30,14 +32,20 @@ def contradictions() -> dict[str, Column]:
 def repeated_rows(flights: DataFrame) -> DataFrame:
     """Per year, the rows beyond the first of each group of equal rows (``year``, ``n_repeats``).
 
-    Rows are equal when all columns are, NULL and NaN being equal to themselves.  Only a hash of
-    each row is shuffled to find candidates; whole rows are compared where a hash comes twice.
+    Rows are equal when all columns are, NULL and NaN being equal to themselves.  A hash of each row
+    is shuffled to find those that come twice.  They are marked in a bitmap of bounded size, which
+    every task gets; only rows whose bit is set are shuffled and compared as a whole.
     """
     plain = flights.select(*((F.col(f.name) + 0.0).alias(f.name) if isinstance(f.dataType, DoubleType)
                              else F.col(f.name) for f in flights.schema))  # turns -0.0 into 0.0
-    marked = plain.withColumn("row_hash", F.xxhash64(*plain.columns))
-    twice = marked.groupBy("row_hash").count().where("count > 1").select("row_hash")
-    return (marked.join(twice, "row_hash", "left_semi").groupBy(*plain.columns).count()
+    row_hash = F.xxhash64(*plain.columns)
+    word, bit = F.pmod(F.shiftright("row_hash", 6), F.lit(BITMAP_WORDS)), F.pmod("row_hash", F.lit(64)).cast("int")
+    twice = plain.select(row_hash.alias("row_hash")).groupBy("row_hash").count().where("count > 1")
+    bitmap = (twice.select(word.alias("word"), bit.alias("bit"))
+              .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
+    marked = plain.withColumn("row_hash", row_hash).withColumns({"word": word, "bit": bit})
+    return (marked.join(F.broadcast(bitmap), "word").where(F.getbit("bits", F.col("bit")) == 1)
+            .groupBy(*plain.columns).count()
             .groupBy("year").agg(F.sum(F.col("count") - 1).alias("n_repeats")))
 
 

@@ -87,3 +87,21 @@ def test_repeats_are_told_by_all_columns(spark):
     table = spark.createDataFrame([tuple(r[c] for c in schema.FACT_COLUMNS) for r in rows], schema.FACT_SCHEMA)
     assert {r["year"]: r["n_repeats"] for r in audits.loaded_flights_audit(table).collect()} == {2015: 2, 2016: 0}
     assert audits.loaded_flights_audit(table.where(F.lit(False))).count() == 0
+
+
+def test_only_candidates_for_repeats_are_shuffled_as_whole_rows(spark):
+    """Made-up rows, some of them up to three times, counted where no table is small enough to be sent around by itself."""
+    rng = random.Random(4)
+    rows = [(rng.randrange(400), rng.choice([0.0, -0.0, NAN, None]), rng.choice([2015, 2016])) for _ in range(900)]
+    table = spark.createDataFrame(rows, "n int, x double, year int")
+    seen = {(n, str(x).lstrip("-"), year) for n, x, year in rows}
+    want = {y: sum(r[2] == y for r in rows) - sum(s[2] == y for s in seen) for y in (2015, 2016)}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeats = audits.repeated_rows(table)
+        assert dict(map(tuple, repeats.collect())) == want
+        plan = repeats._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
