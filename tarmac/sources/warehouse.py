@@ -63,9 +63,11 @@ def write_years(rows: DataFrame, root: str) -> None:
     """Replace the years present in ``rows`` and keep every other year as it is.
 
     Dynamic partition overwrite: only the partitions the job writes are
-    replaced, and they are swapped in when the job commits.
+    replaced, and they are swapped in when the job commits.  A writing task sorts
+    its rows by year, so the rows are first dealt out by year in shares of a
+    bounded size; else its memory would follow the size of the input's files.
     """
-    (rows.select(*schema.FACT_COLUMNS).write.mode("overwrite")
+    (rows.select(*schema.FACT_COLUMNS).hint("rebalance", F.col("year")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(root))
 
 

@@ -344,3 +344,22 @@ def test_attempts_and_checksums_are_not_committed(spark):
     flights = spark.createDataFrame([(2017,)], "year int")
     assert warehouse.committed_years(listing).count() == 0
     assert [tuple(r) for r in warehouse.load_report(flights, listing).collect()] == [(None, 0, 0, 0)]
+
+
+def test_years_are_written_in_shares_of_a_bounded_size(spark, tmp):
+    """A writing task gets the rows of a year together, and a large year goes to several tasks."""
+    rows = spark.range(0, 40_000, numPartitions=8).select(
+        *(F.col("id").cast(f.dataType).alias(f.name) if f.name == "op_carrier_fl_num"
+          else (F.col("id") % 2 + 2016).cast("int").alias("year") if f.name == "year"
+          else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.FACT_SCHEMA))
+    warehouse.write_years(rows, f"{tmp}/whole")
+    assert len(tree_digest(f"{tmp}/whole")) == 2
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    old = spark.conf.get(size)
+    spark.conf.set(size, "40k")
+    try:
+        warehouse.write_years(rows, f"{tmp}/shares")
+    finally:
+        spark.conf.set(size, old)
+    assert len(tree_digest(f"{tmp}/shares")) > 2
+    assert warehouse.read_fact_table(spark, f"{tmp}/shares").exceptAll(rows.select(*schema.FACT_COLUMNS)).isEmpty()
