@@ -363,3 +363,9 @@ def test_years_are_written_in_shares_of_a_bounded_size(spark, tmp):
         spark.conf.set(size, old)
     assert len(tree_digest(f"{tmp}/shares")) > 2
     assert warehouse.read_fact_table(spark, f"{tmp}/shares").exceptAll(rows.select(*schema.FACT_COLUMNS)).isEmpty()
+
+
+def test_a_year_from_many_partitions_of_lines_is_written_together(spark, tmp):
+    raw_files, raw_lines = _raw(spark, {"in/2017.csv": [HEADER, *[GOOD] * 40], "in/2016.csv": [HEADER, GOOD]})
+    assert warehouse.ingest_year(spark, raw_files, raw_lines.repartition(8), 2017, f"{tmp}/fact") == 40
+    assert len(tree_digest(f"{tmp}/fact")) == 1
