@@ -59,16 +59,26 @@ def committed_years(listing: DataFrame) -> DataFrame:
     return committed_files(listing).select("year").distinct()
 
 
+def deal_by_year(rows: DataFrame) -> DataFrame:
+    """Fact rows dealt out to tasks by year, in shares of a bounded size.
+
+    A writing task sorts its rows by year; else its memory would follow the size of the input's files.
+    """
+    return rows.select(*schema.FACT_COLUMNS).hint("rebalance", F.col("year"))
+
+
+def _overwrite_years(dealt: DataFrame, root: str) -> None:
+    (dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").parquet(root))
+
+
 def write_years(rows: DataFrame, root: str) -> None:
     """Replace the years present in ``rows`` and keep every other year as it is.
 
     Dynamic partition overwrite: only the partitions the job writes are
-    replaced, and they are swapped in when the job commits.  A writing task sorts
-    its rows by year, so the rows are first dealt out by year in shares of a
-    bounded size; else its memory would follow the size of the input's files.
+    replaced, and they are swapped in when the job commits.
     """
-    (rows.select(*schema.FACT_COLUMNS).hint("rebalance", F.col("year")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(root))
+    _overwrite_years(deal_by_year(rows), root)
 
 
 def write_one_year(rows: DataFrame, root: str, year: int) -> None:
@@ -85,7 +95,9 @@ def replace_years(rows: DataFrame, root: str, years: Iterable[int]) -> dict[int,
     """
     years = sorted({int(y) for y in years})
     seen = Observation(f"load_{'_'.join(map(str, years))}")
-    write_years(rows.observe(seen, *(F.count_if(F.col("year") == y).alias(str(y)) for y in years)), root)
+    # Counted after the shuffle: adaptive execution drops what lies before an empty one.
+    counts = (F.count_if(F.col("year") == y).alias(str(y)) for y in years)
+    _overwrite_years(deal_by_year(rows).observe(seen, *counts), root)
     loaded = {y: int(seen.get[str(y)]) for y in years}
     for y in years:
         if not loaded[y]:
