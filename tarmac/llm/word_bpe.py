@@ -13,7 +13,6 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
-from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -23,8 +22,8 @@ from pyspark.sql import Column, SparkSession, functions as F
 from tarmac.llm.frames import share
 
 SHORT_WORD = 48
-#: Distinct stretches of text that a Python worker remembers.
-CACHED = 200_000
+#: Distinct stretches of text after which a Python worker forgets those it hasn't met lately.
+CACHED = 120_000
 #: Texts encoded together and sent back together, which bounds a worker's memory.
 TEXTS = 128
 WORD_END = "</w>"
@@ -61,7 +60,9 @@ class WordBpe:
         self.pairs, self.pair_ranks = pairs[order], order
         self.no_merge = len(merges)
         self.merged = np.array([vocabulary[a + b] for a, b in merges])
-        self.known: dict[str, tuple[int, ...]] = {}
+        #: Token ids of stretches of text, as the bytes of 32-bit integers: cheap to keep and to join.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __reduce__(self):
         return WordBpe, (self.spec,)
@@ -72,7 +73,7 @@ class WordBpe:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.pair_ranks[at], self.no_merge)
 
-    def merge_short(self, words: list[bytes]) -> list[tuple[int, ...]]:
+    def merge_short(self, words: list[bytes]) -> list[bytes]:
         """Token ids of short words, all of them merged side by side."""
         size = np.fromiter(map(len, words), np.int64, len(words))
         column = np.arange(size.max())
@@ -100,9 +101,11 @@ class WordBpe:
                 rank[going[fits], i[fits]] = self.ranks(part[going[fits], i[fits]], part[going[fits], i[fits] + 1])
             end = at + 1 >= size[going]
             rank[going[end], at[end]] = self.no_merge
-        return [tuple(p[:n]) for p, n in zip(part.tolist(), size.tolist())]
+        ids = part.astype(np.int32)
+        row, raw = ids.strides[0], ids.tobytes()
+        return [raw[i:i + n] for i, n in zip(range(0, len(raw), row), (size * ids.itemsize).tolist())]
 
-    def merge_long(self, word: bytes) -> tuple[int, ...]:
+    def merge_long(self, word: bytes) -> bytes:
         """Token ids of one long word: a heap of pairs over linked parts."""
         part = [*self.inner[list(word[:-1])].tolist(), int(self.last[word[-1]])]
         n = len(part)
@@ -125,7 +128,7 @@ class WordBpe:
             if after[i] < n:
                 before[after[i]] = i
             offer([x for x in (before[i], i) if x >= 0 and after[x] < n])
-        return tuple(p for p in part if p >= 0)
+        return np.array([p for p in part if p >= 0], dtype=np.int32).tobytes()
 
     def stretches(self, text: str) -> list[str]:
         """The lower-cased text between spaces and line feeds, which no token spans.
@@ -142,27 +145,29 @@ class WordBpe:
                 out += plain.replace("\n", " ").split(" ")
         return out
 
-    def encode_new(self, stretches: list[str]) -> dict[str, tuple[int, ...]]:
+    def encode_new(self, stretches: set[str]) -> dict[str, bytes]:
         """Token ids of distinct stretches of text; their words are merged together."""
         found = {s: [s] if s in self.special else self.find_words(s) for s in stretches}
         raw = {w: w.encode("utf-8", "replace") for w in set().union(*found.values())}
-        ids = {w: (i,) for w, i in self.special.items()}
+        ids = {w: np.int32(i).tobytes() for w, i in self.special.items()}
         for least, most in ((1, 8), (9, 16), (17, SHORT_WORD)):
             some = [w for w, b in raw.items() if least <= len(b) <= most and w not in ids]
             if some:
                 ids |= zip(some, self.merge_short([raw[w] for w in some]))
         ids |= {w: self.merge_long(b) for w, b in raw.items() if len(b) > SHORT_WORD}
-        return {s: ids[w[0]] if len(w) == 1 else tuple(chain.from_iterable(map(ids.__getitem__, w)))
-                for s, w in found.items()}
+        return {s: ids[w[0]] if len(w) == 1 else b"".join(map(ids.__getitem__, w)) for s, w in found.items()}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts."""
         found = [self.stretches(t) for t in texts]
-        if len(self.known) > CACHED:  # forget the older half
-            self.known = dict(islice(self.known.items(), CACHED // 2, None))
-        self.known |= self.encode_new([s for s in set().union(*found) if s not in self.known])
+        if len(self.known) > CACHED:
+            self.known, self.older = {}, self.known
+        new = set().union(*found).difference(self.known)
+        again = new & self.older.keys()
+        self.known |= zip(again, map(self.older.__getitem__, again))
+        self.known |= self.encode_new(new - again)
         ids = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(ids, x)), dtype=np.int32) for x in found]
+        return [np.frombuffer(b"".join(map(ids, x)), dtype=np.int32) for x in found]
 
     def decode(self, ids) -> str:
         """The tokens joined by spaces, as the vocabulary has no decoder of its own."""

@@ -32,6 +32,17 @@ def test_encoding_equals_the_public_library(spark, docs, no_docs):
     assert no_docs.select(encode("text")).count() == 0
 
 
+def test_words_in_steady_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(word_bpe, "CACHED", 10)
+    model, encoded = word_bpe.load(VOCABULARY), []
+    encode_new = model.encode_new
+    monkeypatch.setattr(model, "encode_new", lambda some: encoded.extend(some) or encode_new(some))
+    for i in range(40):
+        model.encode([f"common a{i} b{i} c{i}"])  # words made up for the test
+    assert encoded.count("common") == 1
+    assert len(model.known) + len(model.older) <= 2 * (10 + 4)
+
+
 def brute_statistics(text):
     words = WORD.findall(text or "")
     windows = Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
