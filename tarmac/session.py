@@ -22,6 +22,10 @@ DEFAULT_CONF = {
     # key space does not pressure executor memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A file stream lists its logs of files on every batch, so a log that keeps ten minutes of
+    # short batches slows each one down.  Readers of the table retry when a log file is gone.
+    "spark.sql.streaming.fileSource.log.cleanupDelay": "1m",
+    "spark.sql.streaming.fileSink.log.cleanupDelay": "1m",
 }
 
 

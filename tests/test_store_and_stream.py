@@ -233,6 +233,40 @@ def test_landing_stream_reads_a_late_file_with_an_old_timestamp(spark, tmp_path)
     assert counts == {2016: 2, 2017: 1}
 
 
+def test_landing_stream_drops_log_files_after_a_minute(spark, tmp_path):
+    land, fact, ckpt = (str(tmp_path / d) for d in ("in", "fact", "ckpt"))
+    logs = [f"{ckpt}/sources/0", f"{fact}/_spark_metadata"]
+    # Made-up landing files for the test, one flight each.
+    header = ",".join(n.upper() for n, _ in schema.CSV_FIELDS)
+
+    def arrive(names):
+        for name in names:
+            os.makedirs(f"{land}/{name}")
+            with open(f"{land}/{name}/2017.csv", "w") as fh:
+                fh.write(f"{header}\n2017-02-03,AA,1,JFK,LAX{',' * 23}\n")
+        landing_stream.start_landing_stream(spark, land, fact, ckpt, max_files_per_trigger=1).awaitTermination()
+
+    short = {"spark.sql.streaming.minBatchesToRetain": "2",
+             "spark.sql.streaming.fileSource.log.compactInterval": "2",
+             "spark.sql.streaming.fileSink.log.compactInterval": "2"}
+    old = {k: spark.conf.get(k) for k in short}
+    for k, v in short.items():
+        spark.conf.set(k, v)
+    try:
+        arrive(f"b{i}" for i in range(8))
+        for log in logs:
+            for name in os.listdir(log):
+                written = os.path.getmtime(f"{log}/{name}") - 120
+                os.utime(f"{log}/{name}", (written, written))
+        arrive(["late"])
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    for log in logs:
+        assert len([f for f in os.listdir(log) if not f.startswith(".")]) < 8
+    assert warehouse.read_fact_table(spark, fact).count() == 9
+
+
 def test_report_of_a_stream_written_table_counts_committed_files(spark, sf001):
     from _staging import write_landing_files
     base = tempfile.mkdtemp(prefix="tarmac-landing-")
